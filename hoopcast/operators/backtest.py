@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.functions.labels import correct, home_win, predicted_winner
-from hoopcast.operators.features import FEATURES, WINDOW_ORDER, WINDOW_ROWS
+from hoopcast.operators.features import FEATURES, TIEBREAK_SCORES, WINDOW_ROWS
 from hoopcast.operators.joins import bounded_broadcast
 from hoopcast.operators.ranking import numbered
 
@@ -176,11 +176,8 @@ def walk_forward(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFram
     labelled = results.withColumn("day", F.to_date("game_date")) \
         .withColumn("home_win", home_win(F.col("hscore"), F.col("ascore")))
     ascending = [F.col("game_date").asc(), F.col("game_id").asc(),
-                 *[F.col(c).asc_nulls_first() for c in
-                   ["hscore", "ascore", "hq1", "hq2", "hq3", "hq4",
-                    "aq1", "aq2", "aq3", "aq4"]],
+                 *[F.col(c).asc_nulls_first() for c in TIEBREAK_SCORES],
                  F.col("home").desc(), F.col("away").desc()]
-    assert len(ascending) == len(WINDOW_ORDER)
     rows = numbered(labelled, F.unix_date(F.col("day")), ascending, name="g")
 
     by_day = Window.orderBy("day")

@@ -48,11 +48,15 @@ def distinct_rows(scores: DataFrame) -> DataFrame:
     return scores.select(*RESULT_COLUMNS).distinct()
 
 
-WINDOW_ORDER = [F.col("game_date").desc(), F.col("game_id").desc(),
-                *[F.col(c).desc_nulls_last() for c in
-                  ["hscore", "ascore", "hq1", "hq2", "hq3", "hq4",
-                   "aq1", "aq2", "aq3", "aq4"]],
-                F.col("home").asc(), F.col("away").asc()]
+TIEBREAK_SCORES = ["hscore", "ascore", "hq1", "hq2", "hq3", "hq4",
+                   "aq1", "aq2", "aq3", "aq4"]
+
+
+def window_order() -> list:
+    """Newest first: game_date, game_id, then scores (nulls last), then names."""
+    return [F.col("game_date").desc(), F.col("game_id").desc(),
+            *[F.col(c).desc_nulls_last() for c in TIEBREAK_SCORES],
+            F.col("home").asc(), F.col("away").asc()]
 
 
 def training_window(results: DataFrame, n: int | None = WINDOW_ROWS) -> DataFrame:
@@ -65,8 +69,8 @@ def training_window(results: DataFrame, n: int | None = WINDOW_ROWS) -> DataFram
     """
     if n is None:
         return results.select(F.lit(None).cast("int").alias("position"), *RESULT_COLUMNS)
-    top = results.orderBy(*WINDOW_ORDER).limit(n)
-    position = F.row_number().over(Window.orderBy(*WINDOW_ORDER)).cast("int")
+    top = results.orderBy(*window_order()).limit(n)
+    position = F.row_number().over(Window.orderBy(*window_order())).cast("int")
     return top.select(position.alias("position"), *RESULT_COLUMNS)
 
 

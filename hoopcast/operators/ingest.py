@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.functions.time import as_instant, to_day
 from hoopcast.operators import listing as L
-from hoopcast.operators.forecast import FORECAST_COLUMNS, forecast, upcoming
+from hoopcast.operators.forecast import FORECAST_COLUMNS, prepare, score, upcoming
 from hoopcast.operators.ranking import numbered
 from hoopcast.schemas import KEY, SCORE_FIELDS
 from hoopcast.sources.pages import scan_pages
@@ -159,6 +159,7 @@ class NightlyLoad:
         self.report = LoadReport()
         self.scores_written = 0
         self._planned_games = None
+        self._model = None
 
     # -- helpers -------------------------------------------------------
     def _stamp(self, df: DataFrame) -> DataFrame:
@@ -213,6 +214,16 @@ class NightlyLoad:
         return out
 
     # -- forecasts -----------------------------------------------------
+    def model(self):
+        """The model fitted on the stored scores after this load's results.
+
+        Refreshed and new-game forecasts train on the same scores, so the
+        stack is fitted once per load and reused.
+        """
+        if self._model is None:
+            self._model = prepare(self.store.read("scores"))
+        return self._model
+
     def _refresh_gate(self) -> bool:
         if self.scores_written > 0:
             return True
@@ -229,7 +240,7 @@ class NightlyLoad:
             self.report.written["refreshed_forecasts"] = 0
             return empty
         targets = upcoming(self.store.read("games"), self.as_of)
-        out = forecast(self.store.read("scores"), targets, self.as_of) \
+        out = score(self.model(), targets, self.as_of) \
             .select(*FORECAST_COLUMNS).checkpoint(eager=True)
         self.report.outputs["refreshed_forecasts"] = out.where("win_pred IS NOT NULL").count()
         self.report.written["refreshed_forecasts"] = self._append_forecasts(out)
@@ -247,7 +258,7 @@ class NightlyLoad:
         self.report.outputs["new_games_from_schedule"] = new_games.count()
         self.report.written["new_games_from_schedule"] = \
             self._append_new("games", self._stamp(new_games), KEY)
-        out = forecast(self.store.read("scores"), new_games, self.as_of) \
+        out = score(self.model(), new_games, self.as_of) \
             .select("game_id", "game_date", "home", "away", "run_date", "win_pred") \
             .checkpoint(eager=True)
         self.report.outputs["new_game_forecasts"] = out.where("win_pred IS NOT NULL").count()

@@ -39,13 +39,14 @@ def active_source(pages: DataFrame, season_dates: DataFrame,
     return phase_days(season_dates, game_source).join(page_days, "day", "left_semi")
 
 
-_FIRST_ORDER = [F.col("start_date").desc(), F.col("category").asc_nulls_last(),
-                F.col("page").asc_nulls_last(), F.col("results").asc_nulls_last()]
+def _first_order() -> list:
+    return [F.col("start_date").desc(), F.col("category").asc_nulls_last(),
+            F.col("page").asc_nulls_last(), F.col("results").asc_nulls_last()]
 
 
 def first_source(active: DataFrame) -> DataFrame:
     """Per day, the one URL pair to poll: latest start date, then by name."""
-    rank = Window.partitionBy("day").orderBy(*_FIRST_ORDER)
+    rank = Window.partitionBy("day").orderBy(*_first_order())
     return (active.withColumn("_rank", F.row_number().over(rank))
             .where("_rank = 1")
             .select("day", "category", "page", "results"))
