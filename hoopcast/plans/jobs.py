@@ -43,6 +43,90 @@ LOAD_AS_OF = "2024-03-16 06:00:00"
 BACKLOG_FIRST_DAY = dt.date(2024, 3, 16)
 BACKLOG_LAST_DAY = dt.date(2024, 3, 22)
 
+# Pieces of the SQL statements below.  Each ``<NAME>_SQL`` constant states,
+# in DuckDB SQL over views named after the stored tables, what the job of
+# that name returns; tests compare the two.
+_SQL_DISTINCT_RESULTS = """SELECT DISTINCT game_id, game_date, home, hscore, hq1, hq2, hq3, hq4,
+       away, ascore, aq1, aq2, aq3, aq4 FROM scores"""
+_SQL_WINDOW = f"""WITH d AS ({_SQL_DISTINCT_RESULTS}),
+w AS (SELECT CAST(row_number() OVER (ORDER BY game_date DESC, game_id DESC,
+        hscore DESC NULLS LAST, ascore DESC NULLS LAST, hq1 DESC NULLS LAST,
+        hq2 DESC NULLS LAST, hq3 DESC NULLS LAST, hq4 DESC NULLS LAST,
+        aq1 DESC NULLS LAST, aq2 DESC NULLS LAST, aq3 DESC NULLS LAST,
+        aq4 DESC NULLS LAST, home ASC, away ASC) AS INTEGER) AS position, *
+      FROM d)"""
+_SQL_SIDES = """s AS (
+  SELECT 'home' AS side, home AS team, hscore AS pf, ascore AS pa, hq1,
+         CASE WHEN hscore > ascore THEN 1 ELSE 0 END AS y FROM {src}
+  UNION ALL
+  SELECT 'away', away, ascore, hscore, hq1,
+         CASE WHEN hscore > ascore THEN 1 ELSE 0 END FROM {src}),
+t AS (SELECT side, team, CAST(sum(pf) AS BIGINT) AS points_for,
+             CAST(sum(pa) AS BIGINT) AS points_against, count(hq1) AS played,
+             CAST(sum(y) AS BIGINT) AS home_wins,
+             sum(pf) / NULLIF(count(hq1), 0) AS points_for_avg,
+             sum(pa) / NULLIF(count(hq1), 0) AS points_against_avg,
+             sum(y) / NULLIF(count(hq1), 0) AS rate
+      FROM s GROUP BY side, team)"""
+_SQL_TEAM_STATS = f"WITH d AS ({_SQL_DISTINCT_RESULTS}),\n" + _SQL_SIDES.format(src="d")
+_SQL_WINDOW_STATS = _SQL_WINDOW + ",\nwin AS (SELECT * FROM w WHERE position <= 1000),\n" + _SQL_SIDES.format(src="win")
+_SQL_FEATURES_JOIN = """LEFT JOIN t h ON h.side = 'home' AND h.team = {r}.home
+LEFT JOIN t a ON a.side = 'away' AND a.team = {r}.away"""
+_SQL_FEATURE_COLS = """h.points_for_avg AS home_points_for, h.points_against_avg AS home_points_against,
+a.points_for_avg AS away_points_for, a.points_against_avg AS away_points_against,
+h.rate AS home_win_rate, a.rate AS away_loss_rate"""
+_SQL_UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
+_SQL_REPORT_DAY = "DATE '2024-03-15'"
+_SQL_LATEST_PRED = f"""WITH up AS (SELECT game_id, game_date, home, away FROM games
+            WHERE {_SQL_UTC_DAY.format(c='game_date')} >= {_SQL_REPORT_DAY}),
+j AS (SELECT p.game_id, p.run_date, p.win_pred, up.game_date, up.home, up.away,
+             row_number() OVER (PARTITION BY p.game_id
+                                ORDER BY p.run_date DESC, p.win_pred DESC) AS rk
+      FROM predictions p JOIN up ON up.game_id = p.game_id),
+latest AS (SELECT game_id, run_date, {_SQL_UTC_DAY.format(c='run_date')} AS run_day, game_date,
+                  home, away, win_pred FROM j WHERE rk = 1)"""
+_SQL_OUTCOMES = """o AS (
+  SELECT p.run_date AS predict_date, g.game_date, g.game_id, g.home, s.hscore, s.ascore,
+         g.away, p.win_pred,
+         CASE WHEN s.hscore > s.ascore THEN 1 ELSE 0 END AS game_result,
+         CASE WHEN p.win_pred >= 0.5 THEN 1 ELSE 0 END AS predicted_winner,
+         CASE WHEN (CASE WHEN s.hscore > s.ascore THEN 1 ELSE 0 END)
+                 = (CASE WHEN p.win_pred >= 0.5 THEN 1 ELSE 0 END) THEN 1 ELSE 0 END
+           AS correct_prediction
+  FROM games g JOIN predictions p ON p.game_id = g.game_id
+  JOIN scores s ON s.game_id = g.game_id{pre})"""
+_SQL_LATEST_OUT = """lo AS (SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY predict_date DESC,
+         win_pred DESC, hscore DESC, ascore DESC) AS rk FROM o) WHERE rk = 1)"""
+_SQL_RECENT = """ro AS (SELECT CAST(row_number() OVER (ORDER BY game_id DESC) AS INTEGER) AS position,
+  game_id, game_date, win_pred, game_result, predicted_winner, correct_prediction
+  FROM lo ORDER BY game_id DESC LIMIT 1000)"""
+_SQL_TRAILING = """h AS (SELECT * FROM (VALUES (50), (100), (200)) v(n)),
+tr AS (SELECT 'Last ' || h.n || ' Games' AS description, CAST(h.n AS INTEGER) AS game_count,
+  CAST(coalesce(sum(CASE WHEN ro.position <= h.n + 1 THEN ro.correct_prediction END), 0)
+       AS BIGINT) AS hits,
+  coalesce(sum(CASE WHEN ro.position <= h.n + 1 THEN ro.correct_prediction END), 0)
+       / h.n AS accuracy,
+  avg(CASE WHEN ro.position <= h.n THEN ro.correct_prediction END) AS exact_accuracy
+  FROM h LEFT JOIN ro ON true GROUP BY h.n)"""
+_SQL_ACC_TEXT = "CAST(CAST(round_even(accuracy * 100, 0) AS BIGINT) AS VARCHAR) || '%'"
+_SQL_PHASE_DAYS = """pd AS (SELECT CAST(unnest(range(sd.start_date, sd.end_date + INTERVAL 1 DAY,
+                                           INTERVAL 1 DAY)) AS DATE) AS day,
+                   sd.category, sd.start_date, sd.end_date, gs.page, gs.results
+            FROM season_dates sd JOIN game_source gs ON gs.category = sd.category
+            WHERE sd.start_date IS NOT NULL AND sd.end_date IS NOT NULL
+              AND sd.start_date <= sd.end_date)"""
+_SQL_FIRST = """fs AS (SELECT day, category, page, results FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY start_date DESC,
+         category ASC NULLS LAST, page ASC NULLS LAST, results ASC NULLS LAST) AS rk
+  FROM {src}) WHERE rk = 1)"""
+_SQL_PROB_TEXT = """CASE WHEN win_pred IS NULL THEN NULL ELSE
+  CAST(c // 100 AS VARCHAR) || '.' ||
+  CASE WHEN c % 100 % 10 = 0 THEN CAST(c % 100 // 10 AS VARCHAR)
+       ELSE lpad(CAST(c % 100 AS VARCHAR), 2, '0') END || '%' END"""
+
+_SQL_TRAILING_REPORT = "WITH " + _SQL_OUTCOMES.format(pre="{pre}") + ",\n" + _SQL_LATEST_OUT + ",\n" + _SQL_RECENT + ",\n" + _SQL_TRAILING
+
 
 # ---------------------------------------------------------------- pages
 def _all_rows(t: Tables) -> DataFrame:
@@ -101,6 +185,11 @@ def stamp_scrape_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("page_id", C.stamp_scrape_date(F.col("fetched_at")).alias("scrape_date"))
 
 
+STAMP_SCRAPE_DATE_SQL = """SELECT page_id,
+  CAST(strftime(timezone('UTC', fetched_at), '%Y%m%d') AS INTEGER) AS scrape_date
+FROM landed_pages"""
+
+
 def drop_header_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results-page rows after each page's header row."""
     rows = L.drop_header_row(_kind_rows(Tables(spark, tables_dir), P.RESULTS))
@@ -160,18 +249,36 @@ def active_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.active_source(t.landed_pages, t.season_dates, t.game_source)
 
 
+ACTIVE_SOURCE_SQL = "WITH " + _SQL_PHASE_DAYS + """,
+days AS (SELECT DISTINCT CAST(timezone('UTC', fetched_at) AS DATE) AS day FROM landed_pages)
+SELECT pd.* FROM pd WHERE pd.day IN (SELECT day FROM days)"""
+
+
 def first_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day with landed pages, the one URL pair to poll."""
     t = Tables(spark, tables_dir)
     return P.first_source(P.active_source(t.landed_pages, t.season_dates, t.game_source))
 
 
+FIRST_SOURCE_SQL = "WITH " + _SQL_PHASE_DAYS + """,
+days AS (SELECT DISTINCT CAST(timezone('UTC', fetched_at) AS DATE) AS day FROM landed_pages),
+act AS (SELECT pd.* FROM pd WHERE pd.day IN (SELECT day FROM days)),
+""" + _SQL_FIRST.format(src="act") + "\nSELECT * FROM fs"
+
+
 def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages fetched from the URL in force on their own date, with kind and category."""
     t = Tables(spark, tables_dir)
     return P.scan_pages(t.landed_pages, t.season_dates, t.game_source)
 
 
+SCAN_PAGES_SQL = "WITH " + _SQL_PHASE_DAYS + ",\n" + _SQL_FIRST.format(src="pd") + """
+SELECT lp.page_id, lp.url, lp.fetched_at,
+       CASE WHEN lp.url = fs.results THEN 'results' ELSE 'schedule' END AS kind, fs.category
+FROM landed_pages lp JOIN fs ON fs.day = CAST(timezone('UTC', lp.fetched_at) AS DATE)
+WHERE lp.url = fs.results OR lp.url = fs.page"""
+
+
 def _scanned_batch(t: Tables) -> IG.Batch:
     kept = P.scan_pages(t.landed_pages, t.season_dates, t.game_source, extra=("html",))
     return IG.Batch(L.classified_rows(kept))
@@ -202,6 +309,10 @@ def unscored_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IG.unscored_games(t.games, t.scores)
 
 
+UNSCORED_GAMES_SQL = """SELECT game_id, game_date, home, away FROM games g
+WHERE NOT EXISTS (SELECT 1 FROM scores s WHERE s.game_id = g.game_id)"""
+
+
 def new_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed results matched to stored games that still lack a score."""
     t = Tables(spark, tables_dir)
@@ -231,6 +342,9 @@ def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).games
 
 
+SCAN_TABLE_SQL = "SELECT game_id, game_date, home, away, loaded_at FROM games"
+
+
 def natural_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each game's text key: tip-off, home and away run together."""
     g = Tables(spark, tables_dir).games
@@ -238,24 +352,39 @@ def natural_key(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              F.col("away")).alias("natural_key"))
 
 
+NATURAL_KEY_SQL = """SELECT game_id,
+  strftime(timezone('UTC', game_date), '%Y-%m-%d %H:%M:%S') || home || away AS natural_key
+FROM games"""
+
+
 def to_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each game's UTC tip-off date."""
     g = Tables(spark, tables_dir).games
     return g.select("game_id", TM.to_day(F.col("game_date")).alias("game_day"))
 
 
+TO_DAY_SQL = f"SELECT game_id, {_SQL_UTC_DAY.format(c='game_date')} AS game_day FROM games"
+
+
 def to_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each game's US Eastern wall-clock tip-off."""
     g = Tables(spark, tables_dir).games
     return g.select("game_id", TM.to_local_time(F.col("game_date")).alias("local_time"))
 
 
+TO_LOCAL_TIME_SQL = "SELECT game_id, timezone('America/New_York', game_date) AS local_time FROM games"
+
+
 def format_game_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each game's US Eastern tip-off as 'yyyy-MM-dd HH:mm'."""
     g = Tables(spark, tables_dir).games
     return g.select("game_id", TM.format_game_time(F.col("game_date")).alias("game_time"))
 
 
+FORMAT_GAME_TIME_SQL = """SELECT game_id,
+  strftime(timezone('America/New_York', game_date), '%Y-%m-%d %H:%M') AS game_time FROM games"""
+
+
 def format_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored forecast as a percentage text."""
     p = Tables(spark, tables_dir).predictions
@@ -263,6 +392,11 @@ def format_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
                     FMT.format_probability(F.col("win_pred")).alias("win_pred_text"))
 
 
+FORMAT_PROBABILITY_SQL = f"""SELECT game_id, run_date, win_pred, {_SQL_PROB_TEXT} AS win_pred_text
+FROM (SELECT *, CAST(round(round_even(win_pred * 100, 2) * 100) AS BIGINT) AS c
+      FROM predictions)"""
+
+
 def label_home_win(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored result labelled 1 for a home win, else 0."""
     s = Tables(spark, tables_dir).scores
@@ -270,6 +404,10 @@ def label_home_win(spark: SparkSession, tables_dir: str) -> DataFrame:
                     LB.home_win(F.col("hscore"), F.col("ascore")).alias("home_win"))
 
 
+LABEL_HOME_WIN_SQL = """SELECT game_id, hscore, ascore,
+  CASE WHEN hscore > ascore THEN 1 ELSE 0 END AS home_win FROM scores"""
+
+
 def predicted_winner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored forecast as a predicted winner at 0.5."""
     p = Tables(spark, tables_dir).predictions
@@ -277,6 +415,10 @@ def predicted_winner(spark: SparkSession, tables_dir: str) -> DataFrame:
                     LB.predicted_winner(F.col("win_pred")).alias("predicted_winner"))
 
 
+PREDICTED_WINNER_SQL = """SELECT game_id, run_date, win_pred,
+  CASE WHEN win_pred >= 0.5 THEN 1 ELSE 0 END AS predicted_winner FROM predictions"""
+
+
 def correct_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every forecast of a scored game marked right or wrong."""
     t = Tables(spark, tables_dir)
@@ -285,17 +427,28 @@ def correct_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "hscore", "ascore", F.col("correct_prediction").alias("correct"))
 
 
+CORRECT_PREDICTION_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + """
+SELECT game_id, predict_date AS run_date, win_pred, hscore, ascore, correct_prediction AS correct
+FROM o"""
+
+
 # ------------------------------------------------------------- features
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored results with exact repeats collapsed."""
     return FT.distinct_rows(Tables(spark, tables_dir).scores)
 
 
+DISTINCT_ROWS_SQL = _SQL_DISTINCT_RESULTS
+
+
 def training_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest 1,000 distinct results league-wide."""
     return FT.training_window(FT.distinct_rows(Tables(spark, tables_dir).scores))
 
 
+TRAINING_WINDOW_SQL = _SQL_WINDOW + "\nSELECT * FROM w WHERE position <= 1000"
+
+
 def _all_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.team_stats(FT.distinct_rows(Tables(spark, tables_dir).scores))
 
@@ -305,27 +458,43 @@ def team_point_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _all_stats(spark, tables_dir).select("side", "team", "points_for", "points_against")
 
 
+TEAM_POINT_TOTALS_SQL = _SQL_TEAM_STATS + "\nSELECT side, team, points_for, points_against FROM t"
+
+
 def team_games_played(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games per team and side, counted as rows with a first home quarter."""
     return _all_stats(spark, tables_dir).select("side", "team", "played")
 
 
+TEAM_GAMES_PLAYED_SQL = _SQL_TEAM_STATS + "\nSELECT side, team, played FROM t"
+
+
 def team_point_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean points scored and conceded per team and side."""
     return _all_stats(spark, tables_dir).select("side", "team", "points_for_avg",
                                                 "points_against_avg")
 
 
+TEAM_POINT_AVERAGES_SQL = _SQL_TEAM_STATS + \
+    "\nSELECT side, team, points_for_avg, points_against_avg FROM t"
+
+
 def team_home_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home-team wins per team and side."""
     return _all_stats(spark, tables_dir).select("side", "team", "home_wins")
 
 
+TEAM_HOME_WINS_SQL = _SQL_TEAM_STATS + "\nSELECT side, team, home_wins FROM t"
+
+
 def team_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home win rate per home team, away loss rate per away team."""
     return _all_stats(spark, tables_dir).select("side", "team", "rate")
 
 
+TEAM_WIN_RATE_SQL = _SQL_TEAM_STATS + "\nSELECT side, team, rate FROM t"
+
+
 def _window_run(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
     window = FT.training_window(FT.distinct_rows(t.scores)).cache()
@@ -339,6 +508,12 @@ def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.training_matrix(window, stats)
 
 
+TRAINING_MATRIX_SQL = _SQL_WINDOW_STATS + f"""
+SELECT win.position, win.game_id, win.home, win.away,
+       CASE WHEN win.hscore > win.ascore THEN 1 ELSE 0 END AS home_win, {_SQL_FEATURE_COLS}
+FROM win {_SQL_FEATURES_JOIN.format(r='win')}"""
+
+
 def scoring_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six team features of each upcoming game."""
     t, _, stats = _window_run(spark, tables_dir)
@@ -346,6 +521,12 @@ def scoring_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.scoring_matrix(targets, stats).select("game_id", "home", "away", *FT.FEATURES)
 
 
+SCORING_MATRIX_SQL = _SQL_WINDOW_STATS + f""",
+up AS (SELECT * FROM games WHERE {_SQL_UTC_DAY.format(c='game_date')} >= {_SQL_REPORT_DAY})
+SELECT up.game_id, up.home, up.away, {_SQL_FEATURE_COLS}
+FROM up {_SQL_FEATURES_JOIN.format(r='up')}"""
+
+
 # ---------------------------------------------------------------- model
 def _model_run(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
@@ -358,6 +539,22 @@ def fit_gaussian_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.forecaster.nb_parameters(spark)
 
 
+FIT_GAUSSIAN_NB_SQL = _SQL_WINDOW_STATS + f""",
+m AS (SELECT CASE WHEN win.hscore > win.ascore THEN 1 ELSE 0 END AS label, {_SQL_FEATURE_COLS}
+      FROM win {_SQL_FEATURES_JOIN.format(r='win')}),
+tm AS (SELECT * FROM m WHERE home_points_for IS NOT NULL AND home_points_against IS NOT NULL
+       AND away_points_for IS NOT NULL AND away_points_against IS NOT NULL
+       AND home_win_rate IS NOT NULL AND away_loss_rate IS NOT NULL),
+long AS (UNPIVOT tm ON home_points_for, home_points_against, away_points_for,
+         away_points_against, home_win_rate, away_loss_rate INTO NAME feature VALUE x),
+eps AS (SELECT 1e-9 * max(v) AS e FROM (SELECT var_pop(x) AS v FROM long GROUP BY feature)),
+n AS (SELECT count(*) AS total FROM tm)
+SELECT CAST(label AS INTEGER) AS label, feature,
+       (SELECT count(*) FROM tm WHERE tm.label = long.label) / (SELECT total FROM n) AS prior,
+       avg(x) AS mean, var_pop(x) + (SELECT e FROM eps) AS variance
+FROM long GROUP BY label, feature"""
+
+
 def _stacked_rows(spark: SparkSession, tables_dir: str):
     t, run = _model_run(spark, tables_dir)
     train = run.train.where(FT.complete(*FT.FEATURES)).select(
@@ -421,6 +618,10 @@ def stamp_run_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.select("game_id", TM.as_instant(REPORT_AS_OF).alias("run_date"))
 
 
+STAMP_RUN_TIME_SQL = f"""SELECT game_id, TIMESTAMPTZ '2024-03-15 05:30:00+00' AS run_date
+FROM games WHERE {_SQL_UTC_DAY.format(c='game_date')} >= {_SQL_REPORT_DAY}"""
+
+
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's results forecast from results before that day only."""
     return BT.walk_forward(FT.distinct_rows(Tables(spark, tables_dir).scores))
@@ -433,12 +634,20 @@ def predictions_with_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.predictions_with_games(t.predictions, t.games)
 
 
+PREDICTIONS_WITH_GAMES_SQL = """SELECT p.game_id, p.run_date, p.win_pred, g.game_date, g.home, g.away
+FROM predictions p JOIN games g ON g.game_id = p.game_id"""
+
+
 def filter_upcoming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games dated today or later in UTC."""
     g = Tables(spark, tables_dir).games
     return FC.upcoming(g, REPORT_AS_OF).select("game_id", "game_date", "home", "away")
 
 
+FILTER_UPCOMING_SQL = f"""SELECT game_id, game_date, home, away FROM games
+WHERE {_SQL_UTC_DAY.format(c='game_date')} >= {_SQL_REPORT_DAY}"""
+
+
 def filter_upcoming_local(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games whose US Eastern date is today (UTC) or later."""
     g = Tables(spark, tables_dir).games.withColumn("local_day", TM.local_day(F.col("game_date")))
@@ -446,24 +655,46 @@ def filter_upcoming_local(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("game_id", "local_day")
 
 
+FILTER_UPCOMING_LOCAL_SQL = f"""SELECT game_id, CAST(timezone('America/New_York', game_date) AS DATE) AS local_day
+FROM games WHERE CAST(timezone('America/New_York', game_date) AS DATE) >= {_SQL_REPORT_DAY}"""
+
+
 def latest_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest forecast of each upcoming game."""
     t = Tables(spark, tables_dir)
     return R.latest_prediction(t.predictions, t.games, REPORT_AS_OF)
 
 
+LATEST_PREDICTION_SQL = _SQL_LATEST_PRED + "\nSELECT * FROM latest"
+
+
 def board_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upcoming games' newest forecasts ranked by game id."""
     latest = latest_prediction(spark, tables_dir)
     return R.board_order(latest).select("position", "game_id")
 
 
+BOARD_ORDER_SQL = _SQL_LATEST_PRED + """
+SELECT CAST(row_number() OVER (ORDER BY game_id) AS INTEGER) AS position, game_id FROM latest"""
+
+
 def forecast_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecast board in display form."""
     t = Tables(spark, tables_dir)
     return R.forecast_board(t.predictions, t.games, REPORT_AS_OF)
 
 
+FORECAST_BOARD_SQL = _SQL_LATEST_PRED + f""",
+kept AS (SELECT *, CAST(round(round_even(win_pred * 100, 2) * 100) AS BIGINT) AS c FROM latest
+         WHERE CAST(timezone('America/New_York', game_date) AS DATE) >= {_SQL_REPORT_DAY})
+SELECT CAST(row_number() OVER (ORDER BY game_id) AS INTEGER) AS position, game_id,
+       strftime(timezone('America/New_York', game_date), '%Y-%m-%d %H:%M') AS game_date,
+       regexp_replace(regexp_replace(home, '^\\s+', ''), '\\s+$', '') AS home,
+       regexp_replace(regexp_replace(away, '^\\s+', ''), '\\s+$', '') AS away,
+       {_SQL_PROB_TEXT} AS win_pred
+FROM kept"""
+
+
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return R.prediction_outcomes(t.games, t.predictions, t.scores)
@@ -474,39 +705,64 @@ def prediction_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _outcomes(spark, tables_dir)
 
 
+PREDICTION_OUTCOMES_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + "\nSELECT * FROM o"
+
+
 def latest_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest forecast of each scored game with its result."""
     return R.latest_outcome(_outcomes(spark, tables_dir))
 
 
+LATEST_OUTCOME_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + ",\n" + _SQL_LATEST_OUT + \
+    "\nSELECT * FROM lo"
+
+
 def recent_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1,000 scored games with the highest ids."""
     return R.recent_outcomes(R.latest_outcome(_outcomes(spark, tables_dir)))
 
 
+RECENT_OUTCOMES_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + ",\n" + _SQL_LATEST_OUT + ",\n" + \
+    _SQL_RECENT + "\nSELECT * FROM ro"
+
+
 def trailing_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits and rates over the last 50, 100 and 200 outcomes."""
     return R.trailing_accuracy(recent_outcomes(spark, tables_dir))
 
 
+TRAILING_ACCURACY_SQL = _SQL_TRAILING_REPORT.format(pre="") + "\nSELECT * FROM tr"
+
+
 def format_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trailing hit rate as a whole percent."""
     return R.format_accuracy(trailing_accuracy(spark, tables_dir)) \
         .select("description", "accuracy_text")
 
 
+FORMAT_ACCURACY_SQL = _SQL_TRAILING_REPORT.format(pre="") + f"\nSELECT description, {_SQL_ACC_TEXT} AS accuracy_text FROM tr"
+
+
 def accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accuracy report in display form."""
     t = Tables(spark, tables_dir)
     return R.accuracy_report(t.games, t.predictions, t.scores)
 
 
+ACCURACY_REPORT_SQL = _SQL_TRAILING_REPORT.format(pre="") + \
+    f"\nSELECT description, game_count, {_SQL_ACC_TEXT} AS accuracy, exact_accuracy FROM tr"
+
+
 def pregame_accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accuracy report counting only forecasts made before tip-off."""
     t = Tables(spark, tables_dir)
     return R.accuracy_report(t.games, t.predictions, t.scores, pregame_only=True)
 
 
+PREGAME_ACCURACY_REPORT_SQL = _SQL_TRAILING_REPORT.format(pre="\n  WHERE p.run_date < g.game_date") + \
+    f"\nSELECT description, game_count, {_SQL_ACC_TEXT} AS accuracy, exact_accuracy FROM tr"
+
+
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the board and the accuracy report; one row per report."""
     t = Tables(spark, tables_dir)
