@@ -72,20 +72,39 @@ def _nb_predict(x: np.ndarray, params) -> np.ndarray:
     return (joint[1] > joint[0]).astype(float)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 100) -> np.ndarray:
-    """Minimise 0.5*|w|^2 + sum of log-losses (intercept unpenalised) by Newton."""
+def _logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 200) -> np.ndarray:
+    """Minimise 0.5*|w|^2 + sum of log-losses (intercept unpenalised).
+
+    Newton's method with a backtracking line search, so steps never
+    overshoot on unscaled features; it stops when the Newton decrement
+    vanishes, which is the exact optimum to machine precision.
+    """
     a = np.hstack([np.ones((len(x), 1)), x])
-    w = np.zeros(a.shape[1])
     ridge = np.eye(a.shape[1])
     ridge[0, 0] = 0.0
+
+    def objective(w):
+        z = a @ w
+        return 0.5 * w[1:] @ w[1:] + np.sum(np.logaddexp(0.0, z) - y * z)
+
+    w = np.zeros(a.shape[1])
+    f = objective(w)
     for _ in range(max_iter):
-        p = 1.0 / (1.0 + np.exp(-(a @ w)))
+        p = 0.5 * (1.0 + np.tanh(0.5 * (a @ w)))
         grad = a.T @ (p - y) + ridge @ w
         hess = (a * (p * (1.0 - p))[:, None]).T @ a + ridge
-        step = np.linalg.solve(hess, grad)
-        w = w - step
-        if np.max(np.abs(step)) <= 1e-12 * (1.0 + np.max(np.abs(w))):
+        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        decrement = grad @ step
+        if decrement <= 1e-24 * max(1.0, abs(f)):
             break
+        t = 1.0
+        while True:
+            trial = w - t * step
+            f_trial = objective(trial)
+            if f_trial <= f - 1e-4 * t * decrement or t < 1e-12:
+                break
+            t *= 0.5
+        w, f = trial, f_trial
     return w
 
 
