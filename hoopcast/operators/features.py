@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.functions.labels import home_win
-from hoopcast.operators.joins import bounded_broadcast
+from hoopcast.operators.joins import fits_broadcast
 from hoopcast.schemas import RESULT_COLUMNS
 
 FEATURES = ["home_points_for", "home_points_against", "away_points_for",
@@ -107,7 +107,7 @@ def team_stats(history: DataFrame) -> DataFrame:
     )
 
 
-def _side_features(stats: DataFrame):
+def _side_features(stats: DataFrame, small: bool):
     home = stats.where("side = 'home'").select(
         F.col("team").alias("home"),
         F.col("points_for_avg").alias("home_points_for"),
@@ -118,29 +118,36 @@ def _side_features(stats: DataFrame):
         F.col("points_for_avg").alias("away_points_for"),
         F.col("points_against_avg").alias("away_points_against"),
         F.col("rate").alias("away_loss_rate"))
-    return bounded_broadcast(home), bounded_broadcast(away)
+    if small:
+        return F.broadcast(home), F.broadcast(away)
+    return home, away
 
 
-def with_features(rows: DataFrame, stats: DataFrame) -> DataFrame:
+def with_features(rows: DataFrame, stats: DataFrame, small: bool | None = None) -> DataFrame:
     """Attach the six team features to rows with ``home`` and ``away``.
 
-    A team with no statistics on that side gets nulls.
+    A team with no statistics on that side gets nulls.  The statistics
+    (one row per team and side) are broadcast when their size check passes;
+    pass ``small`` to reuse an earlier check.
     """
-    home, away = _side_features(stats)
+    if small is None:
+        small = fits_broadcast(stats)
+    home, away = _side_features(stats, small)
     return rows.join(home, "home", "left").join(away, "away", "left")
 
 
-def training_matrix(window: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def training_matrix(window: DataFrame, stats: DataFrame | None = None,
+                    small: bool | None = None) -> DataFrame:
     """One row per window row: position, ids, label and the six features."""
     stats = team_stats(window) if stats is None else stats
     rows = labelled(window).select("position", "game_id", "home", "away", "home_win")
-    return with_features(rows, stats).select(
+    return with_features(rows, stats, small).select(
         "position", "game_id", "home", "away", "home_win", *FEATURES)
 
 
-def scoring_matrix(targets: DataFrame, stats: DataFrame) -> DataFrame:
+def scoring_matrix(targets: DataFrame, stats: DataFrame, small: bool | None = None) -> DataFrame:
     """The six features of each target game (game_id, home, away, ...)."""
-    return with_features(targets, stats)
+    return with_features(targets, stats, small)
 
 
 def complete(*cols: str) -> F.Column:

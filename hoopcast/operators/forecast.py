@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hoopcast.functions.time import as_instant, to_day
 from hoopcast.operators import features as FT
 from hoopcast.operators import model as M
+from hoopcast.operators.joins import fits_broadcast
 
 FORECAST_COLUMNS = ["run_date", "game_id", "game_date", "home", "away", "win_pred"]
 
@@ -32,6 +33,7 @@ class ModelRun:
     stats: DataFrame
     train: DataFrame
     forecaster: M.Forecaster
+    small_stats: bool = True
 
 
 def prepare(scores: DataFrame, window_rows: int | None = FT.WINDOW_ROWS) -> ModelRun:
@@ -47,18 +49,19 @@ def prepare(scores: DataFrame, window_rows: int | None = FT.WINDOW_ROWS) -> Mode
     if window_rows is not None:
         window = window.cache()
     stats = FT.team_stats(window).cache()
-    train = FT.training_matrix(window, stats)
+    small = fits_broadcast(stats)
+    train = FT.training_matrix(window, stats, small)
     if window_rows is None:
         forecaster = M.fit(M.grouped_training_rows(train), weight_col="weight")
     else:
         forecaster = M.fit(train)
-    return ModelRun(window, stats, train, forecaster)
+    return ModelRun(window, stats, train, forecaster, small)
 
 
 def score(run: ModelRun, targets: DataFrame, as_of: str) -> DataFrame:
     """Forecast rows for ``targets`` (game_id, game_date, home, away)."""
     rows = FT.scoring_matrix(targets.select("game_id", "game_date", "home", "away"),
-                             run.stats)
+                             run.stats, run.small_stats)
     scored = run.forecaster.predict(rows)
     return scored.select(as_instant(as_of).alias("run_date"), "game_id", "game_date",
                          "home", "away", "win_pred")

@@ -561,7 +561,7 @@ def _stacked_rows(spark: SparkSession, tables_dir: str):
         F.lit("train").alias("set"), F.col("position").cast("long").alias("row_id"),
         *FT.FEATURES)
     targets = FC.upcoming(t.games, REPORT_AS_OF).select("game_id", "home", "away")
-    score = FT.scoring_matrix(targets, run.stats).select(
+    score = FT.scoring_matrix(targets, run.stats, run.small_stats).select(
         F.lit("score").alias("set"), F.col("game_id").alias("row_id"), *FT.FEATURES)
     return run, run.forecaster.with_nb_class(train.unionByName(score))
 
