@@ -222,19 +222,22 @@ def filter_not_postponed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.where(~C.is_postponed(F.col("status"))).select("page_id", "row_no", "status")
 
 
-def _classified_by_url(t: Tables) -> DataFrame:
+def _classified_by_url(t: Tables, kind: str | None = None) -> DataFrame:
     pages = P.pages_with_kind(t.landed_pages, t.game_source, extra=("html",))
+    if kind is not None:
+        # Filters do not pass through the parser, so select pages before it.
+        pages = pages.where(F.col("kind") == kind)
     return L.classified_rows(pages)
 
 
 def parse_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed box scores from every results page."""
-    return L.valid_results(_classified_by_url(Tables(spark, tables_dir)))
+    return L.valid_results(_classified_by_url(Tables(spark, tables_dir), P.RESULTS))
 
 
 def parse_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unplayed, not postponed games from every schedule page."""
-    return L.valid_schedule(_classified_by_url(Tables(spark, tables_dir)))
+    return L.valid_schedule(_classified_by_url(Tables(spark, tables_dir), P.SCHEDULE))
 
 
 def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ direct children whose class tokens include ``clear`` is a row.  A row's
 cells are the texts of all its descendant ``div`` elements in document
 order, nested ones included, so a wrapping ``div`` repeats the text of the
 ``div`` elements inside it.  Text keeps its white space and has entities
-decoded; comments and the bodies of ``script`` and ``style`` hold no text.
+decoded; comments and whatever ``script``, ``style``, ``template``, ``rt``
+and ``rp`` elements hold are not part of it.
 
 The page is read leniently, the way a forgiving HTML tree builder reads it:
 void elements such as ``br`` hold nothing, an end tag closes the most
@@ -37,8 +38,9 @@ VOID_ELEMENTS = frozenset([
     "keygen", "param",
 ])
 
-# Elements whose bodies are raw text that is not part of a cell's text.
-RAW_TEXT_ELEMENTS = frozenset(["script", "style"])
+# Elements whose text, at any depth, is not part of a cell's text: scripts,
+# style sheets, templates and ruby annotations.
+HIDDEN_TEXT_ELEMENTS = frozenset(["script", "style", "template", "rt", "rp"])
 
 ROW_CLASS = "clear"
 LISTING_CLASS = "content"
@@ -74,21 +76,38 @@ class ListingParser(HTMLParser):
         self._stack = []
         self._open_rows = []
         self._open_cells = []
-
-    def _refresh(self):
-        self._open_rows = [e.row for e in self._stack if e.row is not None]
-        self._open_cells = [e.cell for e in self._stack if e.cell is not None]
+        self._hidden = 0
+
+    def _push(self, element):
+        self._stack.append(element)
+        if element.row is not None:
+            self._open_rows.append(element.row)
+        if element.cell is not None:
+            self._open_cells.append(element.cell)
+        if element.tag in HIDDEN_TEXT_ELEMENTS:
+            self._hidden += 1
+
+    def _pop_to(self, index):
+        for element in self._stack[index:]:
+            if element.row is not None:
+                self._open_rows.pop()
+            if element.cell is not None:
+                self._open_cells.pop()
+            if element.tag in HIDDEN_TEXT_ELEMENTS:
+                self._hidden -= 1
+        del self._stack[index:]
 
     def _start(self, tag, attrs, push):
-        values = {}
+        classes = ()
+        esd = None
         for name, value in attrs:
-            values[name] = "" if value is None else value
-        classes = values.get("class", "").split()
-        parent = self._stack[-1] if self._stack else None
+            if name == "class":
+                classes = (value or "").split()
+            elif name == "data-esd":
+                esd = "" if value is None else value
         row = None
-        if (ROW_CLASS in classes and parent is not None
-                and LISTING_CLASS in parent.classes):
-            row = [values.get("data-esd"), []]
+        if ROW_CLASS in classes and self._stack and LISTING_CLASS in self._stack[-1].classes:
+            row = [esd, []]
             self.rows.append(row)
         cell = None
         if tag == "div" and self._open_rows:
@@ -96,8 +115,7 @@ class ListingParser(HTMLParser):
             for open_row in self._open_rows:
                 open_row[1].append(cell)
         if push:
-            self._stack.append(_Element(tag, classes, row, cell))
-            self._refresh()
+            self._push(_Element(tag, classes, row, cell))
 
     def handle_starttag(self, tag, attrs):
         self._start(tag, attrs, push=tag not in VOID_ELEMENTS)
@@ -106,16 +124,14 @@ class ListingParser(HTMLParser):
         self._start(tag, attrs, push=False)
 
     def handle_endtag(self, tag):
-        for i in range(len(self._stack) - 1, -1, -1):
-            if self._stack[i].tag == tag:
-                del self._stack[i:]
-                self._refresh()
+        stack = self._stack
+        for i in range(len(stack) - 1, -1, -1):
+            if stack[i].tag == tag:
+                self._pop_to(i)
                 return
 
     def handle_data(self, data):
-        if not self._open_cells:
-            return
-        if self._stack and self._stack[-1].tag in RAW_TEXT_ELEMENTS:
+        if not self._open_cells or self._hidden:
             return
         for cell in self._open_cells:
             cell.append(data)
@@ -164,10 +180,25 @@ def extract_rows(pages: DataFrame, keep=("page_id",)) -> DataFrame:
         T.StructField("esd", T.StringType()),
         T.StructField("cells", T.ArrayType(T.StringType())),
     ])
-    source = pages.select(*dict.fromkeys(keep + ["html"]))
+    source = _spread(pages.select(*dict.fromkeys(keep + ["html"])))
     return source.mapInArrow(lambda it: _row_batches(it, keep), schema)
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Give parsing at least one task per core.
+
+    A large landing area scans as many splits, and is parsed where it is
+    read.  A small one (a few files, a few row groups) would leave most
+    cores idle, so only then are its pages hashed out by ``page_id``.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    if "page_id" in pages.columns:
+        return pages.repartition(cores, "page_id")
+    return pages.repartition(cores)
+
+
 # Executors may not have this package installed, so its functions travel
 # with the tasks that use them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,8 +30,10 @@ def test_nested_cells_repeat_text_and_entities_decode():
 
 def test_whitespace_kept_comments_and_scripts_hold_no_text():
     rows = parse_listing(wrap('<div class="clear"><div>\n  A&nbsp;B <!-- c --></div>'
-                              '<div><script>var x = "<div>";</script>z</div></div>'))
-    assert rows == [(None, ["\n  A B ", "z"])]
+                              '<div><script>var x = "<div>";</script>z</div>'
+                              '<div><template><b>t</b></template>y<ruby>r<rt>x</rt></ruby></div>'
+                              '</div>'))
+    assert rows == [(None, ["\n  A\u00a0B ", "z", "yr"])]
 
 
 def test_unclosed_and_stray_end_tags():
