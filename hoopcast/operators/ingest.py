@@ -18,8 +18,8 @@ a lost executor recomputes nothing that was already written.
 
 A load is safe to repeat with the same ``as_of``: games, scores and
 forecasts are anti-joined against the store before they are appended, and
-the page batch starts after the latest load stamp *before* ``as_of``, so a
-run stopped between two writes picks up the same pages and writes only
+the page batch starts after the last load completed *before* ``as_of``, so
+a run stopped between two writes picks up the same pages and writes only
 what is missing.
 """
 
@@ -93,10 +93,25 @@ def attach_game_ids(rows: DataFrame, games: DataFrame) -> DataFrame:
     return rows.join(games.select("game_id", *KEY), KEY, "left")
 
 
-def load_start(games: DataFrame, as_of: str):
-    """The latest load stamp before ``as_of`` (None for an empty store)."""
-    return games.where(F.col("loaded_at") < as_instant(as_of)) \
-        .agg(F.max("loaded_at")).collect()[0][0]
+def load_start(store: TableStore, as_of: str):
+    """Where the batch of a load at ``as_of`` starts (None for an empty store).
+
+    After the latest completed load before ``as_of`` (logged in ``loads``),
+    or after the latest games stamp before ``as_of`` if that is later, as
+    for a store that earlier systems filled.  A load that stopped midway is
+    not logged, so running it again re-reads the same pages.
+    """
+    before = as_instant(as_of)
+    games = store.read("games").where(F.col("loaded_at") < before) \
+        .select(F.col("loaded_at").alias("stamp"))
+    loads = store.read("loads").where(F.col("as_of") < before) \
+        .select(F.col("as_of").alias("stamp"))
+    return games.unionByName(loads).agg(F.max("stamp")).collect()[0][0]
+
+
+def record_load(store: TableStore, as_of: str) -> None:
+    """Log a completed load, so the next one starts after its ``as_of``."""
+    store.append("loads", store.spark.range(1).select(as_instant(as_of).alias("as_of")))
 
 
 def batch_pages(pages: DataFrame, season_dates: DataFrame, game_source: DataFrame,
@@ -286,5 +301,5 @@ class NightlyLoad:
 def open_batch(pages: DataFrame, season_dates: DataFrame, game_source: DataFrame,
                store: TableStore, as_of: str) -> Batch:
     """The batch a nightly load at ``as_of`` reads: pages since the last load."""
-    after = load_start(store.read("games"), as_of)
+    after = load_start(store, as_of)
     return Batch.parse(batch_pages(pages, season_dates, game_source, after, as_of))

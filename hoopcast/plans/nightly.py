@@ -12,7 +12,9 @@ The nightly cycle at ``as_of``:
 
 Appends go in the order games, scores, predictions, each anti-joined
 against the store first, so a cycle stopped between two writes and run
-again with the same ``as_of`` writes only what is missing.
+again with the same ``as_of`` writes only what is missing.  A finished
+cycle is logged in the store's ``loads`` table; the next cycle reads the
+pages fetched after it.
 """
 
 from __future__ import annotations
@@ -73,6 +75,7 @@ def daily_run(store: TableStore, pages: DataFrame, season_dates: DataFrame,
     counts["board_rows"] = published["board"]
     counts["accuracy_rows"] = published["accuracy"]
     counts["rejects"] = batch.rejects().count()
+    IG.record_load(store, as_of)
     return counts
 
 

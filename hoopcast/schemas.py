@@ -70,6 +70,10 @@ QUARANTINE = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+LOADS = T.StructType([
+    T.StructField("as_of", T.TimestampType()),
+])
+
 TABLES = {
     "landed_pages": LANDED_PAGES,
     "season_dates": SEASON_DATES,
@@ -78,6 +82,7 @@ TABLES = {
     "scores": SCORES,
     "predictions": PREDICTIONS,
     "rejects": QUARANTINE,
+    "loads": LOADS,
 }
 
 RESULT_COLUMNS = [f.name for f in SCORES.fields if f.name != "loaded_at"]
