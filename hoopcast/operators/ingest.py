@@ -186,7 +186,7 @@ class NightlyLoad:
             .checkpoint(eager=True)
         n = fresh.count()
         if n and self.write:
-            self.store.append(name, fresh)
+            self.store.append(name, fresh, rows=n)
         return n
 
     def _append_forecasts(self, forecasts: DataFrame) -> int:

@@ -47,12 +47,12 @@ def publish_reports(store: TableStore, publish_dir: str, as_of: str) -> DataFram
     games, preds, scores = store.read("games"), store.read("predictions"), store.read("scores")
     board = R.forecast_board(preds, games, as_of).checkpoint(eager=True)
     accuracy = R.accuracy_report(games, preds, scores).checkpoint(eager=True)
-    board_rows = board.count()
+    board_rows, accuracy_rows = board.count(), accuracy.count()
     if board_rows:
-        publish(board, f"{publish_dir}/board")
-    publish(accuracy, f"{publish_dir}/accuracy")
+        publish(board, f"{publish_dir}/board", rows=board_rows)
+    publish(accuracy, f"{publish_dir}/accuracy", rows=accuracy_rows)
     return spark.createDataFrame(
-        [("board", board_rows, board_rows > 0), ("accuracy", accuracy.count(), True)],
+        [("board", board_rows, board_rows > 0), ("accuracy", accuracy_rows, True)],
         "report string, row_count bigint, replaced boolean")
 
 

@@ -8,6 +8,7 @@ folder it appends to, so loading on top of existing data never copies it.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,11 @@ def scan_table(spark: SparkSession, path: str | list[str],
                schema: T.StructType) -> DataFrame:
     """Read Parquet with its declared schema, failing on a mismatch.
 
-    Every file's footer is checked before any row is read, so a file with
-    other columns or types makes the read fail instead of being coerced.
+    The schema stored in each path is compared with the declared one before
+    any row is read (for a folder, Spark takes it from one file's footer), so
+    a table with other columns or types makes the read fail instead of being
+    coerced.  Folders this library appends to are always written with the
+    declared schema.
     """
     paths = [path] if isinstance(path, str) else list(path)
     for p in paths:
@@ -66,20 +70,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(s.getPath().getName().endswith(".parquet") for s in statuses)
 
 
-def append_table(df: DataFrame, path: str, schema: T.StructType) -> None:
+ROWS_PER_FILE = 2_000_000
+"""Target rows per appended file when the caller knows the row count."""
+
+
+def _sized(df: DataFrame, rows: int | None) -> DataFrame:
+    if rows is None:
+        return df
+    return df.coalesce(max(1, math.ceil(rows / ROWS_PER_FILE)))
+
+
+def append_table(df: DataFrame, path: str, schema: T.StructType,
+                 rows: int | None = None) -> None:
     """Append rows to a Parquet table by column name, creating it if missing.
 
     Columns are matched by name and cast to the declared types; columns the
     table does not have are dropped.  Appending the same rows twice stores
     them twice; callers anti-join first when a load must be idempotent.
+    Given the row count, the delta is written as few files of a bounded
+    size, so nightly appends do not leave the table in many tiny files.
     """
     columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    df.select(*columns).write.mode("append").parquet(path)
+    _sized(df.select(*columns), rows).write.mode("append").parquet(path)
 
 
-def publish(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def publish(df: DataFrame, path: str, fmt: str = "parquet", rows: int | None = None) -> None:
     """Replace the snapshot at ``path`` (and only there) with ``df``."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    _sized(df, rows).write.mode("overwrite").format(fmt).save(path)
 
 
 class TableStore:
@@ -119,5 +136,5 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return scan_table(self.spark, paths, schema)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        append_table(df, self.path(name), schemas.TABLES[name])
+    def append(self, name: str, df: DataFrame, rows: int | None = None) -> None:
+        append_table(df, self.path(name), schemas.TABLES[name], rows)
