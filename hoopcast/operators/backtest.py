@@ -240,4 +240,21 @@ def walk_forward(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFram
                correct(predicted_winner(F.col("win_pred")), F.col("home_win"))))
 
 
+def backtest_accuracy(backtest: DataFrame) -> DataFrame:
+    """Walk-forward hit rate per UTC month of play and over all days.
+
+    period is 'yyyy-MM' or 'all'; games counts results, forecasts those
+    with a forecast, hits the right ones; hit_rate = hits / forecasts.
+    """
+    month = F.date_format(F.col("day"), "yyyy-MM")
+    rows = backtest.select(month.alias("month"), "win_pred", "correct")
+    out = rows.rollup("month").agg(F.count(F.lit(1)).alias("games"),
+                  F.count("win_pred").alias("forecasts"),
+                  F.coalesce(F.sum("correct"), F.lit(0)).cast("long").alias("hits"))
+    return out.select(F.coalesce(F.col("month"), F.lit("all")).alias("period"),
+                      "games", "forecasts", "hits",
+                      F.try_divide(F.col("hits").cast("double"), F.col("forecasts"))
+                      .alias("hit_rate"))
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

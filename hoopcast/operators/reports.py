@@ -149,3 +149,25 @@ def accuracy_report(games: DataFrame, predictions: DataFrame, scores: DataFrame,
     return trailing.select("description", "game_count",
                            FMT.format_accuracy(F.col("accuracy")).alias("accuracy"),
                            "exact_accuracy")
+
+
+CALIBRATION_BUCKETS = 10
+"""Equal-width probability buckets of the calibration table."""
+
+
+def forecast_calibration(latest: DataFrame, buckets: int = CALIBRATION_BUCKETS) -> DataFrame:
+    """Newest forecasts of scored games bucketed by probability.
+
+    Per bucket ``[low, high)`` (the last one includes 1): the number of
+    games, the mean forecast and the observed home-win share.  A calibrated
+    model has the two close in every bucket.
+    """
+    bucket = F.least(F.floor(F.col("win_pred") * buckets), F.lit(buckets - 1)).cast("int")
+    rows = latest.where(F.col("win_pred").isNotNull()).withColumn("bucket", bucket)
+    return (rows.groupBy("bucket")
+            .agg(F.count(F.lit(1)).alias("games"),
+                 F.avg("win_pred").alias("mean_forecast"),
+                 F.avg(F.col("game_result").cast("double")).alias("home_win_share"))
+            .select("bucket", (F.col("bucket") / buckets).alias("low"),
+                    ((F.col("bucket") + 1) / buckets).alias("high"),
+                    "games", "mean_forecast", "home_win_share"))

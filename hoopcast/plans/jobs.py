@@ -630,6 +630,11 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BT.walk_forward(FT.distinct_rows(Tables(spark, tables_dir).scores))
 
 
+def backtest_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The walk-forward hit rate per month of play and over all days."""
+    return BT.backtest_accuracy(walk_forward_backtest(spark, tables_dir))
+
+
 # -------------------------------------------------------------- reports
 def predictions_with_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every forecast version with its game."""
@@ -756,6 +761,19 @@ ACCURACY_REPORT_SQL = _SQL_TRAILING_REPORT.format(pre="") + \
     f"\nSELECT description, game_count, {_SQL_ACC_TEXT} AS accuracy, exact_accuracy FROM tr"
 
 
+def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest forecasts of scored games by probability bucket against the results."""
+    return R.forecast_calibration(R.latest_outcome(_outcomes(spark, tables_dir)))
+
+
+FORECAST_CALIBRATION_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + ",\n" + _SQL_LATEST_OUT + """
+SELECT CAST(least(floor(win_pred * 10), 9) AS INTEGER) AS bucket,
+       least(floor(win_pred * 10), 9) / 10 AS low, (least(floor(win_pred * 10), 9) + 1) / 10 AS high,
+       count(*) AS games, avg(win_pred) AS mean_forecast,
+       avg(CAST(game_result AS DOUBLE)) AS home_win_share
+FROM lo WHERE win_pred IS NOT NULL GROUP BY least(floor(win_pred * 10), 9)"""
+
+
 def pregame_accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accuracy report counting only forecasts made before tip-off."""
     t = Tables(spark, tables_dir)

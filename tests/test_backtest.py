@@ -79,3 +79,18 @@ def test_walk_forward_matches_brute_force(spark):
         assert r.correct == (None if r.win_pred is None
                              else int((r.win_pred >= 0.5) == bool(r.home_win)))
     assert isinstance(got[0].day, dt.date)
+
+
+def test_backtest_accuracy_adds_up(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    results = FT.distinct_rows(spark.read.parquet(f"{folder}/scores.parquet"))
+    rows = BT.walk_forward(results).toPandas()
+    summary = {r.period: r for r in BT.backtest_accuracy(BT.walk_forward(results)).collect()}
+    total = summary.pop("all")
+    assert total.games == len(rows)
+    assert total.forecasts == rows.win_pred.notna().sum()
+    assert total.hits == rows.correct.sum()
+    assert sum(r.games for r in summary.values()) == total.games
+    assert sum(r.hits for r in summary.values()) == total.hits
+    months = pd.to_datetime(rows.day).dt.strftime("%Y-%m")
+    assert set(summary) == set(months)
