@@ -149,6 +149,15 @@ class Batch:
     def kept_schedule(self) -> DataFrame:
         return first_per_key(self.schedule(), self.order)
 
+    def bounds(self) -> dict:
+        """Smallest and largest tip-off of valid rows and page_id of all rows."""
+        if not hasattr(self, "_bounds"):
+            valid = self.classified.where(F.col("outcome") == "valid")
+            dates = valid.agg(F.min("game_date"), F.max("game_date")).collect()[0]
+            pages = self.classified.agg(F.min("page_id"), F.max("page_id")).collect()[0]
+            self._bounds = {"game_date": (dates[0], dates[1]), "page_id": (pages[0], pages[1])}
+        return self._bounds
+
 
 @dataclass
 class LoadReport:
@@ -180,10 +189,42 @@ class NightlyLoad:
     def _stamp(self, df: DataFrame) -> DataFrame:
         return df.withColumn("loaded_at", as_instant(self.as_of))
 
+    def _within(self, name: str, column: str, bounds) -> DataFrame:
+        """Stored rows of ``name`` with ``column`` inside ``bounds`` (none if empty).
+
+        Appends land in date and id order, so the range filter reaches the
+        Parquet scan and skips the row groups of older loads.
+        """
+        lo, hi = bounds
+        stored = self.store.read(name)
+        if lo is None:
+            return stored.where(F.lit(False))
+        return stored.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+
+    def games_near(self) -> DataFrame:
+        """Stored games whose tip-off lies within this batch's tip-offs.
+
+        A key can only match a game of equal tip-off, so the anti-joins
+        that find new games never need the rest of the table.
+        """
+        return self._within("games", "game_date", self.batch.bounds()["game_date"])
+
+    def _stored_keys(self, name: str, df: DataFrame, key: list[str]) -> DataFrame:
+        if name == "games":
+            return self.games_near()
+        if name == "predictions":
+            return self.store.read(name).where(F.col("run_date") == as_instant(self.as_of))
+        if name == "rejects":
+            return self._within(name, "page_id", self.batch.bounds()["page_id"])
+        if name == "scores":
+            ids = df.agg(F.min("game_id"), F.max("game_id")).collect()[0]
+            return self._within(name, "game_id", (ids[0], ids[1]))
+        return self.store.read(name)
+
     def _append_new(self, name: str, df: DataFrame, key: list[str]) -> int:
         """Append rows the table does not hold on ``key``; return how many."""
-        fresh = df.join(self.store.read(name).select(*key), key, "left_anti") \
-            .checkpoint(eager=True)
+        stored = self._stored_keys(name, df, key).select(*key)
+        fresh = df.join(stored, key, "left_anti").checkpoint(eager=True)
         n = fresh.count()
         if n and self.write:
             self.store.append(name, fresh, rows=n)
@@ -202,10 +243,10 @@ class NightlyLoad:
     # -- results -------------------------------------------------------
     def plan_results(self):
         """New games and new score rows from the results pages, not yet written."""
-        games = self.store.read("games")
+        games = self.games_near()
         kept = self.batch.kept_results()
         fresh = missing_keys(kept.select(*KEY), games)
-        new_games = assign_game_ids(fresh, max_game_id(games) + 1) \
+        new_games = assign_game_ids(fresh, max_game_id(self.store.read("games")) + 1) \
             .select("game_id", *KEY).checkpoint(eager=True)
         all_games = games.select("game_id", *KEY).unionByName(new_games)
         unscored = unscored_games(all_games, self.store.read("scores"))
@@ -267,8 +308,8 @@ class NightlyLoad:
 
     def ingest_schedule(self) -> DataFrame:
         """Store unseen upcoming games and forecast only those."""
-        games = self.store.read("games")
-        new_games = assign_game_ids(self.plan_schedule_keys(games), max_game_id(games) + 1) \
+        fresh = self.plan_schedule_keys(self.games_near())
+        new_games = assign_game_ids(fresh, max_game_id(self.store.read("games")) + 1) \
             .select("game_id", *KEY).checkpoint(eager=True)
         self.report.outputs["new_games_from_schedule"] = new_games.count()
         self.report.written["new_games_from_schedule"] = \
@@ -283,14 +324,14 @@ class NightlyLoad:
     # -- gates ---------------------------------------------------------
     def change_counts(self) -> DataFrame:
         """Rows each step would write, computed before anything is written."""
-        games = self.store.read("games")
         new_games, scores = self.plan_results()
-        with_new = games.select("game_id", *KEY).unionByName(new_games)
+        near = self.games_near().select("game_id", *KEY).unionByName(new_games)
+        stored = upcoming(self.store.read("games"), self.as_of).select("game_id", *KEY)
         counts = [
             ("new_games_from_results", new_games.count()),
             ("new_scores", scores.count()),
-            ("new_games_from_schedule", self.plan_schedule_keys(with_new).count()),
-            ("upcoming_games", upcoming(with_new, self.as_of).count()),
+            ("new_games_from_schedule", self.plan_schedule_keys(near).count()),
+            ("upcoming_games", stored.count() + upcoming(new_games, self.as_of).count()),
             ("rejects", self.batch.rejects().count()),
         ]
         return self.store.spark.createDataFrame(
