@@ -9,9 +9,10 @@ out-of-sample measure.
 
 How it scales:
 
-* Rows are numbered oldest first across the whole table with per-day
-  buckets (:mod:`hoopcast.operators.ranking`); day ``D``'s window is then
-  the positions just before ``D``'s first row.
+* Rows are numbered oldest first across the whole table by range
+  partitions (:func:`hoopcast.operators.ranking.ranked`), so a day holding
+  a large share of all results is still spread over many tasks; day
+  ``D``'s window is then the positions just before ``D``'s first row.
 * Which earlier days reach into a window is worked out on the per-day
   table (bounded by the calendar, not by the data): a window of at most
   1,000 rows can touch at most 1,000 earlier days.  Rows join their
@@ -40,7 +41,7 @@ from pyspark.sql import functions as F
 from hoopcast.functions.labels import correct, home_win, predicted_winner
 from hoopcast.operators.features import FEATURES, TIEBREAK_SCORES, WINDOW_ROWS
 from hoopcast.operators.joins import bounded_broadcast
-from hoopcast.operators.ranking import numbered
+from hoopcast.operators.ranking import ranked
 
 VAR_SMOOTHING = 1e-9
 """Share of the largest feature variance added to every naive Bayes variance."""
@@ -197,7 +198,7 @@ def walk_forward(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFram
     ascending = [F.col("game_date").asc(), F.col("game_id").asc(),
                  *[F.col(c).asc_nulls_first() for c in TIEBREAK_SCORES],
                  F.col("home").desc(), F.col("away").desc()]
-    rows = numbered(labelled, F.unix_date(F.col("day")), ascending, name="g")
+    rows = ranked(labelled, ascending, name="g")
 
     by_day = Window.orderBy("day")
     days = (labelled.groupBy("day").agg(F.count(F.lit(1)).alias("cnt"))

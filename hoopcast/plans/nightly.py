@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators import ingest as IG
 from hoopcast.operators import reports as R
-from hoopcast.operators.ranking import numbered
+from hoopcast.operators.ranking import ranked
 from hoopcast.schemas import KEY, SCORE_FIELDS
 from hoopcast.sources.pages import scan_pages
 from hoopcast.sources.tables import TableStore, publish, table_exists
@@ -127,7 +127,7 @@ def backfill(pages: DataFrame, season_dates: DataFrame, game_source: DataFrame)
     scored = IG.first_per_key(results, IG.BATCH_ORDER, SCORE_FIELDS) \
         .select(*KEY, *SCORE_FIELDS)
     order = [F.col("game_date"), F.col("home"), F.col("away")]
-    games = numbered(seen, F.unix_date(F.to_date("game_date")), order, name="game_id")
+    games = ranked(seen, order, name="game_id")
     games = games.withColumn("game_id", F.col("game_id").cast("long")) \
         .join(scored, KEY, "left")
     return {"games": games.select("game_id", *KEY, "first_seen", *SCORE_FIELDS),

@@ -30,6 +30,7 @@ def test_strip_mojibake(spark):
 @pytest.mark.parametrize("raw,want", [
     ("\tHarbor Owls ", "Harbor Owls"), ("  New  York \n", "New  York"),
     ("Mesa", "Mesa"), ("", ""),
+    ("\u2003R\u00edo\u00a0", "R\u00edo"), ("\u00a0\u3000Zo\u200b", "Zo\u200b"),
 ])
 def test_trim_unicode(spark, raw, want):
     assert one(spark, C.trim_unicode, raw) == want
