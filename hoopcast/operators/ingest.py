@@ -286,18 +286,25 @@ class NightlyLoad:
         stamped = self.store.read("scores").where(F.col("loaded_at") == as_instant(self.as_of))
         return not stamped.isEmpty()
 
+    def _no_forecasts(self, columns: list[str]) -> DataFrame:
+        """An empty forecast frame; no model is fitted when nothing is scored."""
+        types = {"run_date": "timestamp", "game_id": "bigint", "game_date": "timestamp",
+                 "home": "string", "away": "string", "win_pred": "double"}
+        return self.store.spark.createDataFrame(
+            [], ", ".join(f"{c} {types[c]}" for c in columns))
+
     def refresh_forecasts(self) -> DataFrame:
         """When scores arrived, forecast every upcoming game again."""
         if not self._refresh_gate():
-            empty = self.store.spark.createDataFrame(
-                [], "run_date timestamp, game_id bigint, game_date timestamp, "
-                    "home string, away string, win_pred double")
             self.report.outputs["refreshed_forecasts"] = 0
             self.report.written["refreshed_forecasts"] = 0
-            return empty
+            return self._no_forecasts(FORECAST_COLUMNS)
         targets = upcoming(self.store.read("games"), self.as_of)
-        out = score(self.model(), targets, self.as_of) \
-            .select(*FORECAST_COLUMNS).checkpoint(eager=True)
+        if targets.isEmpty():
+            out = self._no_forecasts(FORECAST_COLUMNS)
+        else:
+            out = score(self.model(), targets, self.as_of) \
+                .select(*FORECAST_COLUMNS).checkpoint(eager=True)
         self.report.outputs["refreshed_forecasts"] = out.where("win_pred IS NOT NULL").count()
         self.report.written["refreshed_forecasts"] = self._append_forecasts(out)
         return out
@@ -314,9 +321,12 @@ class NightlyLoad:
         self.report.outputs["new_games_from_schedule"] = new_games.count()
         self.report.written["new_games_from_schedule"] = \
             self._append_new("games", self._stamp(new_games), KEY)
-        out = score(self.model(), new_games, self.as_of) \
-            .select("game_id", "game_date", "home", "away", "run_date", "win_pred") \
-            .checkpoint(eager=True)
+        columns = ["game_id", "game_date", "home", "away", "run_date", "win_pred"]
+        if self.report.outputs["new_games_from_schedule"] == 0:
+            out = self._no_forecasts(columns)
+        else:
+            out = score(self.model(), new_games, self.as_of).select(*columns) \
+                .checkpoint(eager=True)
         self.report.outputs["new_game_forecasts"] = out.where("win_pred IS NOT NULL").count()
         self.report.written["new_game_forecasts"] = self._append_forecasts(out)
         return out
