@@ -26,10 +26,11 @@ from hoopcast.sources.tables import TableStore
 def load_batch(store: TableStore, batch_pages: DataFrame, season_dates: DataFrame,
                game_source: DataFrame) -> dict:
     """Load one micro-batch of landed pages into ``store``."""
-    top = batch_pages.agg(F.max("fetched_at")).collect()[0][0]
-    if top is None:
+    # Formatted by Spark in the UTC session, not by the driver's local clock.
+    as_of = batch_pages.agg(
+        F.date_format(F.max("fetched_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()[0][0]
+    if as_of is None:
         return {}
-    as_of = top.strftime("%Y-%m-%d %H:%M:%S.%f")
     kept = IG.batch_pages(batch_pages, season_dates, game_source, None, as_of)
     batch = IG.Batch.parse(kept, order=IG.STREAM_ORDER)
     load = IG.NightlyLoad(store, batch, as_of)
