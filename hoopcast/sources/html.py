@@ -15,15 +15,21 @@ it, an end tag with no open element of that name is ignored, an element
 left open ends with its parent or at the end of the text, and a tag cut
 off at the end of the text is ignored.
 
-Parsing needs Python on the executors, so :func:`extract_rows` runs the
-standard library parser inside ``mapInArrow``: one pass over each
-partition of pages, no shuffle, Arrow batches in and out.  Only the
-columns the caller asks to keep travel with the rows.
+Parsing needs Python on the executors, so :func:`extract_rows` runs it
+inside ``mapInArrow``: one pass over each partition of pages, no shuffle,
+Arrow batches in and out.  Only the columns the caller asks to keep travel
+with the rows.  Pages written in the plain markup a listing site serves
+(tags, double-quoted attributes, a doctype, scripts and styles) go through
+one compiled regular expression; a page with anything else (comments,
+other quoting, a stray ``<``) is read by the standard-library tokenizer.
+Both feed the same tree rules and give the same rows.
 """
 
 from __future__ import annotations
 
+import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -137,8 +143,128 @@ class ListingParser(HTMLParser):
             cell.append(data)
 
 
+# The plain markup, one token per match: a run of text, an end tag, a start
+# tag whose attributes are bare or double-quoted, or a doctype.
+_PLAIN_TOKEN = re.compile(
+    r"([^<]+)"
+    r"|</([A-Za-z][A-Za-z0-9]*)\s*>"
+    r"|<([A-Za-z][A-Za-z0-9]*)"
+    r"((?:\s+[A-Za-z_][-A-Za-z0-9_:.]*(?:=\"[^\"<>]*\")?)*)\s*(/?)>"
+    r"|<!DOCTYPE[^<>]*>")
+_PLAIN_ATTR = re.compile(r"([A-Za-z_][-A-Za-z0-9_:.]*)(=\"[^\"]*\")?")
+_RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in ("script", "style")}
+
+
+class _NotPlain(Exception):
+    """The page uses markup outside the plain grammar."""
+
+
+def _attr_value(raw: str):
+    """An attribute's value as the standard tokenizer gives it (None if bare)."""
+    if not raw:
+        return None
+    value = raw[2:-1]
+    return unescape(value) if value else value
+
+
+def _rows_plain(text: str) -> list:
+    """The same rows as :class:`ListingParser`, for pages in the plain markup.
+
+    The tree rules are inlined in one loop over the token matches; a page
+    that the grammar does not cover raises :class:`_NotPlain`.
+    """
+    rows = []
+    stack = []            # (tag, classes, row or None, cell or None)
+    open_rows = []
+    open_cells = []
+    hidden = 0
+    pos = 0
+    n = len(text)
+    while pos < n:
+        m = _PLAIN_TOKEN.match(text, pos)
+        if m is None:
+            raise _NotPlain
+        pos = m.end()
+        chunk, end_tag, tag, attrs, slash = m.groups()
+        if chunk is not None:
+            if open_cells and not hidden:
+                if "&" in chunk:
+                    chunk = unescape(chunk)
+                for cell in open_cells:
+                    cell.append(chunk)
+            continue
+        if end_tag is not None:
+            end_tag = end_tag.lower()
+            for i in range(len(stack) - 1, -1, -1):
+                if stack[i][0] == end_tag:
+                    for e_tag, _, e_row, e_cell in stack[i:]:
+                        if e_row is not None:
+                            open_rows.pop()
+                        if e_cell is not None:
+                            open_cells.pop()
+                        if e_tag in HIDDEN_TEXT_ELEMENTS:
+                            hidden -= 1
+                    del stack[i:]
+                    break
+            continue
+        if tag is None:
+            continue
+        tag = tag.lower()
+        classes = ()
+        esd = None
+        if attrs:
+            for name, raw in _PLAIN_ATTR.findall(attrs):
+                name = name.lower()
+                if name == "class":
+                    classes = (_attr_value(raw) or "").split()
+                elif name == "data-esd":
+                    value = _attr_value(raw)
+                    esd = "" if value is None else value
+        row = None
+        if ROW_CLASS in classes and stack and LISTING_CLASS in stack[-1][1]:
+            row = [esd, []]
+            rows.append(row)
+        cell = None
+        if tag == "div" and open_rows:
+            cell = []
+            for open_row in open_rows:
+                open_row[1].append(cell)
+        if slash or tag in VOID_ELEMENTS:
+            continue
+        if tag in _RAW_END:
+            close = _RAW_END[tag].search(text, pos)
+            if close is None:
+                raise _NotPlain
+            # the raw body is never cell text; the element closes at once
+            pos = close.end()
+            continue
+        stack.append((tag, classes, row, cell))
+        if row is not None:
+            open_rows.append(row)
+        if cell is not None:
+            open_cells.append(cell)
+        if tag in HIDDEN_TEXT_ELEMENTS:
+            hidden += 1
+    return rows
+
+
 def parse_listing(html: str | None) -> list[tuple[str | None, list[str]]]:
     """The listing rows of one page: ``(data-esd or None, cell texts)``."""
+    if html is None:
+        return []
+    text = _drop_cut_off_tag(html)
+    try:
+        found = _rows_plain(text)
+    except _NotPlain:
+        parser = ListingParser()
+        parser.feed(text)
+        parser.close()
+        found = parser.rows
+    return [(esd, ["".join(parts) for parts in cells]) for esd, cells in found]
+
+
+def parse_listing_stdlib(html: str | None) -> list[tuple[str | None, list[str]]]:
+    """:func:`parse_listing` through the standard-library tokenizer only."""
     if html is None:
         return []
     parser = ListingParser()

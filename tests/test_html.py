@@ -106,3 +106,22 @@ def test_extract_rows_keeps_requested_columns(spark):
     rows = extract_rows(pages).collect()
     assert [(r.page_id, r.row_no, r.esd, r.cells) for r in rows] == [(7, 0, None, ["x"])]
     assert extract_rows(pages.where(F.col("page_id") == 8)).count() == 0
+
+
+def test_plain_and_stdlib_paths_agree_on_landed_pages():
+    import os
+
+    import pyarrow.parquet as pq
+
+    from hoopcast.sources.html import parse_listing_stdlib
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "landed_pages.parquet")
+        for html in pq.read_table(path, columns=["html"]).column("html").to_pylist():
+            assert parse_listing(html) == parse_listing_stdlib(html)
+
+
+def test_markup_outside_the_plain_grammar_is_still_read():
+    # a comment, single quotes and a bare '<' send the page to the stdlib path
+    html = ("<div class='content'><!-- x --><div class='clear' data-esd=1>"
+            "<div>a < b</div></div></div>")
+    assert parse_listing(html) == [("1", ["a < b"])]
