@@ -16,12 +16,16 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = session.prepare(spark)
         self.folder = folder
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.path(name), schemas.TABLES[name])
+        """The table, its schema checked on first use (the folder is read-only)."""
+        if name not in self._frames:
+            self._frames[name] = scan_table(self.spark, self.path(name), schemas.TABLES[name])
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:

@@ -110,6 +110,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
+        self._seed_paths: dict[str, str | None] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -119,22 +120,33 @@ class TableStore:
             return None
         return os.path.join(self.seed, f"{name}.parquet")
 
-    def _paths(self, name: str) -> list[str]:
-        found = []
-        seed = self.seed_path(name)
-        if seed is not None and table_exists(self.spark, seed):
-            found.append(seed)
-        if table_exists(self.spark, self.path(name)):
-            found.append(self.path(name))
-        return found
+    def _checked_seed(self, name: str) -> str | None:
+        """The seed path of ``name`` if it exists, its schema checked once.
+
+        The seed is read-only, so one check per store is enough.
+        """
+        if name not in self._seed_paths:
+            seed = self.seed_path(name)
+            if seed is not None and table_exists(self.spark, seed):
+                check_schema(self.spark.read.parquet(seed).schema, schemas.TABLES[name], seed)
+            else:
+                seed = None
+            self._seed_paths[name] = seed
+        return self._seed_paths[name]
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows with its declared schema (empty if it has none yet)."""
+        """The table's rows with its declared schema (empty if it has none yet).
+
+        Rows appended here were cast to the declared schema when written, so
+        only the seed is checked against it.
+        """
         schema = schemas.TABLES[name]
-        paths = self._paths(name)
+        paths = [p for p in (self._checked_seed(name),) if p is not None]
+        if table_exists(self.spark, self.path(name)):
+            paths.append(self.path(name))
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return scan_table(self.spark, paths, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def append(self, name: str, df: DataFrame, rows: int | None = None) -> None:
         append_table(df, self.path(name), schemas.TABLES[name], rows)
