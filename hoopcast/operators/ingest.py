@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from hoopcast.functions.time import as_instant, to_day
 from hoopcast.operators import listing as L
 from hoopcast.operators.forecast import FORECAST_COLUMNS, prepare, score, upcoming
+from hoopcast.operators.joins import bounded_broadcast
 from hoopcast.operators.ranking import numbered
 from hoopcast.schemas import KEY, SCORE_FIELDS
 from hoopcast.sources.pages import scan_pages
@@ -79,6 +80,18 @@ def unscored_games(games: DataFrame, scores: DataFrame) -> DataFrame:
         .select("game_id", "game_date", "home", "away")
 
 
+def unscored_among(games: DataFrame, scores: DataFrame) -> DataFrame:
+    """:func:`unscored_games` for a small set of candidate games.
+
+    The candidates' ids are broadcast (after a size check) to filter the
+    scores on the map side, so the large scores table is scanned once and
+    never shuffled; only the scored candidates meet in the anti-join.
+    """
+    ids = bounded_broadcast(games.select("game_id").distinct())
+    scored = scores.select("game_id").join(ids, "game_id", "left_semi")
+    return unscored_games(games, scored)
+
+
 SCORE_ROW = ["game_id", "game_date", "home", "hscore", "hq1", "hq2", "hq3", "hq4",
              "away", "ascore", "aq1", "aq2", "aq3", "aq4"]
 
@@ -249,7 +262,7 @@ class NightlyLoad:
         new_games = assign_game_ids(fresh, max_game_id(self.store.read("games")) + 1) \
             .select("game_id", *KEY).checkpoint(eager=True)
         all_games = games.select("game_id", *KEY).unionByName(new_games)
-        unscored = unscored_games(all_games, self.store.read("scores"))
+        unscored = unscored_among(all_games, self.store.read("scores"))
         scored = match_scores(kept, unscored)
         new_ids = new_games.select("game_id", F.lit(True).alias("is_new_game"))
         out = (scored.join(new_ids, "game_id", "left")
