@@ -19,6 +19,7 @@ def one(spark, expr, value, ddl="string"):
 
 
 def test_strip_mojibake(spark):
+    # deliberately mis-encoded cell texts, made up for the test
     cells = ["aÃ\u009fbÃ", "aÃ", "\u009f", None]
     got = spark.createDataFrame([(cells,)], "v array<string>") \
         .select(C.strip_mojibake(F.col("v")).alias("r"),

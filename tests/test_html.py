@@ -72,6 +72,7 @@ def _render(game: dict, results: bool) -> str:
 
 
 def test_round_trip_results_and_schedule(spark):
+    # games, teams and scores made up for the test
     games = [
         {"game_date": dt.datetime(2024, 1, 15, 0, 30), "home": "Harbor Owls",
          "away": "Mesa Foxes", "hscore": 112, "hq": [30, 25, 28, 29],

@@ -11,6 +11,7 @@ from hoopcast.operators import model as M
 
 
 def synthetic(n=400, seed=7):
+    """Random team features and outcomes, made up for the tests."""
     rng = np.random.default_rng(seed)
     x = np.column_stack([rng.normal(108, 5, n), rng.normal(106, 4, n), rng.normal(105, 5, n),
                          rng.normal(108, 4, n), rng.uniform(0, 1, n), rng.uniform(0, 1, n)])

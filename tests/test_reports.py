@@ -1,4 +1,4 @@
-"""Board and accuracy report rules on small tables built here."""
+"""Board and accuracy report rules on small tables made up for the tests."""
 
 from __future__ import annotations
 
