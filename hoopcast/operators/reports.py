@@ -140,11 +140,43 @@ def format_accuracy(trailing: DataFrame) -> DataFrame:
     return trailing.withColumn("accuracy_text", FMT.format_accuracy(F.col("accuracy")))
 
 
+def recent_outcome_ids(games: DataFrame, predictions: DataFrame, scores: DataFrame,
+                       n: int = RECENT_OUTCOMES, pregame_only: bool = False) -> DataFrame:
+    """The ``n`` highest ids of games with a score and a (pre-game) forecast.
+
+    Only id columns are joined, each made distinct before its shuffle, so
+    the report never pairs every forecast version with every score.
+    """
+    if pregame_only:
+        forecast_ids = predictions.select("game_id", "run_date") \
+            .join(games.select("game_id", "game_date"), "game_id") \
+            .where(F.col("run_date") < F.col("game_date")).select("game_id")
+    else:
+        forecast_ids = predictions.select("game_id")
+    ids = (games.select("game_id").distinct()
+           .join(forecast_ids.distinct(), "game_id", "left_semi")
+           .join(scores.select("game_id").distinct(), "game_id", "left_semi"))
+    return ids.orderBy(F.col("game_id").desc()).limit(n)
+
+
+def recent_from_tables(games: DataFrame, predictions: DataFrame, scores: DataFrame,
+                       n: int = RECENT_OUTCOMES, pregame_only: bool = False) -> DataFrame:
+    """:func:`recent_outcomes` straight from the tables.
+
+    The ``n`` games are picked from id columns first (at most ``n`` rows,
+    broadcast); only their forecasts and scores are joined in full.
+    """
+    ids = F.broadcast(recent_outcome_ids(games, predictions, scores, n, pregame_only))
+    outcomes = prediction_outcomes(games.join(ids, "game_id", "left_semi"),
+                                   predictions.join(ids, "game_id", "left_semi"),
+                                   scores.join(ids, "game_id", "left_semi"))
+    return recent_outcomes(latest_outcome(outcomes, pregame_only), n)
+
+
 def accuracy_report(games: DataFrame, predictions: DataFrame, scores: DataFrame,
                     pregame_only: bool = False) -> DataFrame:
     """description, game_count, accuracy (display text), exact_accuracy."""
-    outcomes = prediction_outcomes(games, predictions, scores)
-    recent = recent_outcomes(latest_outcome(outcomes, pregame_only))
+    recent = recent_from_tables(games, predictions, scores, pregame_only=pregame_only)
     trailing = trailing_accuracy(recent)
     return trailing.select("description", "game_count",
                            FMT.format_accuracy(F.col("accuracy")).alias("accuracy"),

@@ -76,7 +76,7 @@ _SQL_FEATURE_COLS = """h.points_for_avg AS home_points_for, h.points_against_avg
 a.points_for_avg AS away_points_for, a.points_against_avg AS away_points_against,
 h.rate AS home_win_rate, a.rate AS away_loss_rate"""
 _SQL_UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
-_SQL_REPORT_DAY = "DATE '2024-03-15'"
+_SQL_REPORT_DAY = f"DATE '{REPORT_AS_OF[:10]}'"
 _SQL_LATEST_PRED = f"""WITH up AS (SELECT game_id, game_date, home, away FROM games
             WHERE {_SQL_UTC_DAY.format(c='game_date')} >= {_SQL_REPORT_DAY}),
 j AS (SELECT p.game_id, p.run_date, p.win_pred, up.game_date, up.home, up.away,
@@ -621,7 +621,7 @@ def stamp_run_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.select("game_id", TM.as_instant(REPORT_AS_OF).alias("run_date"))
 
 
-STAMP_RUN_TIME_SQL = f"""SELECT game_id, TIMESTAMPTZ '2024-03-15 05:30:00+00' AS run_date
+STAMP_RUN_TIME_SQL = f"""SELECT game_id, TIMESTAMPTZ '{REPORT_AS_OF}+00' AS run_date
 FROM games WHERE {_SQL_UTC_DAY.format(c='game_date')} >= {_SQL_REPORT_DAY}"""
 
 
@@ -727,7 +727,8 @@ LATEST_OUTCOME_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + ",\n" + _SQL_LATES
 
 def recent_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1,000 scored games with the highest ids."""
-    return R.recent_outcomes(R.latest_outcome(_outcomes(spark, tables_dir)))
+    t = Tables(spark, tables_dir)
+    return R.recent_from_tables(t.games, t.predictions, t.scores)
 
 
 RECENT_OUTCOMES_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + ",\n" + _SQL_LATEST_OUT + ",\n" + \
