@@ -12,7 +12,7 @@ the shuffle: a page polled far more often than the rest (one URL may hold
 a tenth of all rows) costs a partial aggregate, not a hot task.  New ids
 are numbered per UTC day of tip-off with a running sum over the small
 per-day counts (see :mod:`hoopcast.operators.ranking`).  Every delta is
-materialised to the shared checkpoint folder before it is appended, so
+checkpointed once to the shared folder before it is appended, so
 reading a table that the same job appends to never changes the delta, and
 a lost executor recomputes nothing that was already written.
 
@@ -37,7 +37,7 @@ from hoopcast.operators.joins import bounded_broadcast
 from hoopcast.operators.ranking import numbered
 from hoopcast.schemas import KEY, SCORE_FIELDS
 from hoopcast.sources.pages import scan_pages
-from hoopcast.sources.tables import TableStore
+from hoopcast.sources.tables import TableStore, materialize
 
 BATCH_ORDER = ("fetched_at", "page_id", "row_no")
 """Which copy of a game wins within a batch: earliest fetch, then landing order."""
@@ -145,7 +145,7 @@ class Batch:
 
     @staticmethod
     def parse(pages_with_kind: DataFrame, order=BATCH_ORDER) -> "Batch":
-        return Batch(L.classified_rows(pages_with_kind).checkpoint(eager=True), order)
+        return Batch(materialize(L.classified_rows(pages_with_kind)), order)
 
     def results(self) -> DataFrame:
         return L.valid_results(self.classified)
@@ -237,7 +237,7 @@ class NightlyLoad:
     def _append_new(self, name: str, df: DataFrame, key: list[str]) -> int:
         """Append rows the table does not hold on ``key``; return how many."""
         stored = self._stored_keys(name, df, key).select(*key)
-        fresh = df.join(stored, key, "left_anti").checkpoint(eager=True)
+        fresh = materialize(df.join(stored, key, "left_anti"))
         n = fresh.count()
         if n and self.write:
             self.store.append(name, fresh, rows=n)
@@ -259,15 +259,16 @@ class NightlyLoad:
         games = self.games_near()
         kept = self.batch.kept_results()
         fresh = missing_keys(kept.select(*KEY), games)
-        new_games = assign_game_ids(fresh, max_game_id(self.store.read("games")) + 1) \
-            .select("game_id", *KEY).checkpoint(eager=True)
+        new_games = materialize(
+            assign_game_ids(fresh, max_game_id(self.store.read("games")) + 1)
+            .select("game_id", *KEY))
         all_games = games.select("game_id", *KEY).unionByName(new_games)
         unscored = unscored_among(all_games, self.store.read("scores"))
         scored = match_scores(kept, unscored)
         new_ids = new_games.select("game_id", F.lit(True).alias("is_new_game"))
-        out = (scored.join(new_ids, "game_id", "left")
-               .withColumn("is_new_game", F.coalesce("is_new_game", F.lit(False)))
-               .checkpoint(eager=True))
+        out = materialize(scored.join(new_ids, "game_id", "left")
+                          .withColumn("is_new_game",
+                                      F.coalesce("is_new_game", F.lit(False))))
         self._planned_games = new_games
         return new_games, out
 
@@ -316,8 +317,8 @@ class NightlyLoad:
         if targets.isEmpty():
             out = self._no_forecasts(FORECAST_COLUMNS)
         else:
-            out = score(self.model(), targets, self.as_of) \
-                .select(*FORECAST_COLUMNS).checkpoint(eager=True)
+            out = materialize(score(self.model(), targets, self.as_of)
+                              .select(*FORECAST_COLUMNS))
         self.report.outputs["refreshed_forecasts"] = out.where("win_pred IS NOT NULL").count()
         self.report.written["refreshed_forecasts"] = self._append_forecasts(out)
         return out
@@ -329,8 +330,9 @@ class NightlyLoad:
     def ingest_schedule(self) -> DataFrame:
         """Store unseen upcoming games and forecast only those."""
         fresh = self.plan_schedule_keys(self.games_near())
-        new_games = assign_game_ids(fresh, max_game_id(self.store.read("games")) + 1) \
-            .select("game_id", *KEY).checkpoint(eager=True)
+        new_games = materialize(
+            assign_game_ids(fresh, max_game_id(self.store.read("games")) + 1)
+            .select("game_id", *KEY))
         self.report.outputs["new_games_from_schedule"] = new_games.count()
         self.report.written["new_games_from_schedule"] = \
             self._append_new("games", self._stamp(new_games), KEY)
@@ -338,8 +340,7 @@ class NightlyLoad:
         if self.report.outputs["new_games_from_schedule"] == 0:
             out = self._no_forecasts(columns)
         else:
-            out = score(self.model(), new_games, self.as_of).select(*columns) \
-                .checkpoint(eager=True)
+            out = materialize(score(self.model(), new_games, self.as_of).select(*columns))
         self.report.outputs["new_game_forecasts"] = out.where("win_pred IS NOT NULL").count()
         self.report.written["new_game_forecasts"] = self._append_forecasts(out)
         return out

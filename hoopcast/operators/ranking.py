@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.operators.joins import bounded_broadcast
+from hoopcast.sources.tables import materialize
 
 
 def numbered(df: DataFrame, bucket: Column, order: list[Column], name: str = "position",
@@ -58,9 +59,8 @@ def ranked(df: DataFrame, order: list[Column], name: str = "position",
     """
     rows = df.count()
     parts = max(1, -(-rows // ROWS_PER_RANGE))
-    split = (df.repartitionByRange(parts, *order)
-             .withColumn("_part", F.spark_partition_id())
-             .checkpoint(eager=True))
+    split = materialize(df.repartitionByRange(parts, *order)
+                        .withColumn("_part", F.spark_partition_id()))
     counts = split.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0))

@@ -35,7 +35,7 @@ from hoopcast.plans.tables import Tables
 from hoopcast.schemas import KEY
 from hoopcast.sources import pages as P
 from hoopcast.sources.html import extract_rows as _extract
-from hoopcast.sources.tables import TableStore
+from hoopcast.sources.tables import TableStore, materialize
 from hoopcast.streaming import refresh as ST
 
 REPORT_AS_OF = "2024-03-15 05:30:00"
@@ -334,7 +334,7 @@ def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scores table after appending the new score rows by column name."""
     t = Tables(spark, tables_dir)
     store = t.store("append")
-    rows = new_scores(spark, tables_dir).checkpoint(eager=True)
+    rows = materialize(new_scores(spark, tables_dir))
     store.append("scores", rows.withColumn("loaded_at", TM.as_instant(LOAD_AS_OF)))
     return store.read("scores")
 
@@ -860,4 +860,4 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = t.store("stream")
     ST.run(spark, tables_dir, store, t.season_dates, t.game_source,
            checkpoint=f"{store.root}/_stream", glob="landed_pages.parquet")
-    return ST.changes(t.games, t.scores, store).checkpoint(eager=True)
+    return materialize(ST.changes(t.games, t.scores, store))

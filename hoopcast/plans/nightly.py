@@ -29,7 +29,7 @@ from hoopcast.operators import reports as R
 from hoopcast.operators.ranking import ranked
 from hoopcast.schemas import KEY, SCORE_FIELDS
 from hoopcast.sources.pages import scan_pages
-from hoopcast.sources.tables import TableStore, publish, table_exists
+from hoopcast.sources.tables import TableStore, materialize, publish, table_exists
 
 DAILY_STEPS = ["new_games_from_results", "new_scores", "refreshed_forecasts",
                "new_games_from_schedule", "new_game_forecasts", "board_rows",
@@ -45,8 +45,8 @@ def publish_reports(store: TableStore, publish_dir: str, as_of: str) -> DataFram
     """
     spark = store.spark
     games, preds, scores = store.read("games"), store.read("predictions"), store.read("scores")
-    board = R.forecast_board(preds, games, as_of).checkpoint(eager=True)
-    accuracy = R.accuracy_report(games, preds, scores).checkpoint(eager=True)
+    board = materialize(R.forecast_board(preds, games, as_of))
+    accuracy = materialize(R.accuracy_report(games, preds, scores))
     board_rows, accuracy_rows = board.count(), accuracy.count()
     if board_rows:
         publish(board, f"{publish_dir}/board", rows=board_rows)
@@ -138,7 +138,7 @@ def backfill_store(store: TableStore, pages: DataFrame, season_dates: DataFrame,
                    game_source: DataFrame, loaded_at: str) -> DataFrame:
     """Rebuild into an empty ``store``: games, scores of scored games, rejects."""
     built = backfill(pages, season_dates, game_source)
-    games = built["games"].checkpoint(eager=True)
+    games = materialize(built["games"])
     stamp = F.to_timestamp(F.lit(loaded_at))
     store.append("games", games.withColumn("loaded_at", stamp))
     store.append("scores", games.where(F.col("hscore").isNotNull())

@@ -99,6 +99,16 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", rows: int | None = N
     _sized(df, rows).write.mode("overwrite").format(fmt).save(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared folder.
+
+    The result no longer depends on its lineage: reading tables that are
+    appended to later cannot change it, and a lost executor recomputes
+    nothing.  The eager checkpoint computes and writes in one job.
+    """
+    return df.checkpoint(eager=True)
+
+
 class TableStore:
     """Append-only tables under ``root``, optionally layered on a read-only seed.
 
