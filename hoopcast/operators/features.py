@@ -156,3 +156,33 @@ def complete(*cols: str) -> F.Column:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
+
+
+FORM_GAMES = 10
+"""How many of a team's latest games its recent form covers."""
+
+
+def team_form(history: DataFrame, n: int = FORM_GAMES) -> DataFrame:
+    """Per (side, team): games, points for and against per game over its last ``n``.
+
+    A team's games on a side are ranked newest first (game_date, then
+    game_id, then points, descending), a total order for what is averaged.  The rank filter lets Spark keep at most ``n``
+    rows per team in each partition before the shuffle, so a team with a
+    large share of the rows costs no more than ``n`` rows per partition.
+    """
+    sides = F.explode(F.array(
+        F.struct(F.lit("home").alias("side"), F.col("home").alias("team"),
+                 F.col("hscore").alias("pf"), F.col("ascore").alias("pa")),
+        F.struct(F.lit("away").alias("side"), F.col("away").alias("team"),
+                 F.col("ascore").alias("pf"), F.col("hscore").alias("pa")),
+    )).alias("s")
+    rows = history.select("game_id", "game_date", sides) \
+        .select("game_id", "game_date", "s.*")
+    newest = Window.partitionBy("side", "team").orderBy(
+        F.col("game_date").desc(), F.col("game_id").desc(),
+        F.col("pf").desc_nulls_last(), F.col("pa").desc_nulls_last())
+    recent = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= n)
+    return recent.groupBy("side", "team").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg(F.col("pf").cast("double")).alias("points_for_avg"),
+        F.avg(F.col("pa").cast("double")).alias("points_against_avg"))

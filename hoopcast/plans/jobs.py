@@ -498,6 +498,23 @@ def team_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 TEAM_WIN_RATE_SQL = _SQL_TEAM_STATS + "\nSELECT side, team, rate FROM t"
 
 
+def team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's points for and against per game over its last 10 games per side."""
+    return FT.team_form(FT.distinct_rows(Tables(spark, tables_dir).scores))
+
+
+TEAM_FORM_SQL = f"""WITH d AS ({_SQL_DISTINCT_RESULTS}),
+s AS (SELECT 'home' AS side, home AS team, game_id, game_date, hscore AS pf, ascore AS pa FROM d
+      UNION ALL
+      SELECT 'away', away, game_id, game_date, ascore, hscore FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY side, team
+                                   ORDER BY game_date DESC, game_id DESC,
+                                   pf DESC NULLS LAST, pa DESC NULLS LAST) AS rk FROM s)
+SELECT side, team, count(*) AS games, avg(CAST(pf AS DOUBLE)) AS points_for_avg,
+       avg(CAST(pa AS DOUBLE)) AS points_against_avg
+FROM r WHERE rk <= 10 GROUP BY side, team"""
+
+
 def _window_run(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
     window = FT.training_window(FT.distinct_rows(t.scores)).cache()
