@@ -2,7 +2,9 @@
 
 Encoding a word costs far more than looking it up, and words repeat.  Both
 kinds of vocabulary used here end a token at every single space between two
-visible characters, so a text's ids are those of its words in turn.
+visible characters, so a text's ids are those of its words in turn.  They also
+keep a run of letters apart from the marks after it, so a plain word goes
+straight to the vocabulary's merge model.
 """
 
 from __future__ import annotations
@@ -10,11 +12,15 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")  # letters, then ASCII marks but no apostrophe
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = dict(zip([b for b in range(256) if b not in _VISIBLE], range(256, 512)))
+"""How byte-level vocabularies write bytes: visible ones as they are, the others as characters from 256 on."""
 REMEMBERED = 600_000
 """Most words that a worker remembers; it then starts afresh."""
 
@@ -27,36 +33,47 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 class _Words(dict):
     """word -> ids as bytes; a word not seen before is encoded on the way."""
 
-    def __init__(self, encode, prefix: str):
+    def __init__(self, encoder: TextEncoder, prefix: str):
         super().__init__()
-        self.encode, self.prefix = encode, prefix
+        self.encoder, self.prefix = encoder, prefix
 
     def __missing__(self, word: str) -> bytes:
         if self.prefix and (not word or word[0].isspace() or word[-1].isspace()):
             raise LookupError("white space of more than one space")
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[word] = self.encode(self.prefix + word)
+        ids = self[word] = self.encoder.word(self.prefix, word)
         return ids
 
 
 class TextEncoder:
-    """Encodes texts to little-endian ids of ``dtype``.
+    """Encodes texts to little-endian 32-bit ids.
 
     ``spaces``: "dropped" for vocabularies that ignore white space, "kept" for
     those whose words carry the space before them.
     """
 
-    def __init__(self, path: str, spaces: str, dtype: str = "<u4"):
+    def __init__(self, path: str, spaces: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control tokens written in a text are plain text
-        self.dtype = np.dtype(dtype)
+        self.model, rules = self.tokenizer.model, self.tokenizer.normalizer
+        self.lower = rules is not None and rules.normalize_str("A") == "a"
         self.kept = {"kept": True, "dropped": False}[spaces]
-        self.first = _Words(self.whole, "")
-        self.later = _Words(self.whole, " ") if self.kept else self.first
+        self.first = _Words(self, "")
+        self.later = _Words(self, " ") if self.kept else self.first
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def word(self, prefix: str, word: str) -> bytes:
+        if not (plain := PLAIN.fullmatch(word)):
+            return self.whole(prefix + word)
+        letters, mark = plain.groups()
+        letters = letters.lower() if self.lower else letters
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(SPELLING)
+        ids = array("I", [token.id for token in self.model.tokenize(prefix.translate(SPELLING) + letters)]).tobytes()
+        return ids + self.first[mark] if mark else ids
 
     def encode(self, text: str) -> bytes:
         words = text.split(" ")
@@ -73,7 +90,7 @@ class TextEncoder:
 
 
 @functools.cache
-def encoder(path: str, spaces: str, dtype: str = "<u4") -> TextEncoder:
+def encoder(path: str, spaces: str) -> TextEncoder:
     """This process's encoder for a vocabulary file; it keeps its words between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(path, spaces, dtype)
+    return TextEncoder(path, spaces)
