@@ -65,6 +65,15 @@ class TextEncoder:
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    @staticmethod
+    def latin(text: str) -> bool:
+        """Whether lower-casing may come before the vocabulary's own normalisation: no marks that combine with letters."""
+        try:
+            text.encode("latin-1")
+            return True
+        except UnicodeEncodeError:
+            return False
+
     def word(self, prefix: str, word: str) -> bytes:
         if not (plain := PLAIN.fullmatch(word)):
             return self.whole(prefix + word)
@@ -76,6 +85,8 @@ class TextEncoder:
         return ids + self.first[mark] if mark else ids
 
     def encode(self, text: str) -> bytes:
+        if self.lower and self.latin(text):  # capitals would only make more words to remember
+            text = text.lower()
         words = text.split(" ")
         if not self.kept:
             return b"".join(map(self.first.__getitem__, words))
