@@ -14,6 +14,7 @@ are never shuffled.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,8 @@ REMEMBERED = 500_000
 
 def word(raw: str) -> str:
     """A word as it is compared: lower-case letters, digits and underscores only."""
-    return "".join(c for c in raw.lower() if c.isalnum() or c == "_")
+    low = raw.lower()
+    return low if low.isalnum() else re.sub(r"\W+", "", low)
 
 
 class _Ids(dict):
