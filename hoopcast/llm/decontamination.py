@@ -29,7 +29,7 @@ WINDOW, SIMILARITY = 13, 0.8
 LEAST_WORDS = 5
 """Shorter benchmark items say too little to tell a leak; they are passed over."""
 BLOCK_CHARS = 8_000_000
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def word(raw: str) -> str:

@@ -31,7 +31,7 @@ WORDS, PAIRS = 1 << 16, 1 << 12
 TOXIC, CLEAN, MOST_CHARS = 1200, 3600, 8_000
 """Documents to learn from, and how long they may be."""
 STEPS, BATCH = 420, 64
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
