@@ -10,8 +10,8 @@ Scale notes.  "First row per key" is a grouped ``min`` over a struct of the
 ordering columns, so Spark combines a key's copies on each executor before
 the shuffle: a page polled far more often than the rest (one URL may hold
 a tenth of all rows) costs a partial aggregate, not a hot task.  New ids
-are numbered per UTC day of tip-off with a running sum over the small
-per-day counts (see :mod:`hoopcast.operators.ranking`).  Every delta is
+are numbered in key order, range by range, with a running sum over the
+ranges' counts (see :mod:`hoopcast.operators.ranking`).  Every delta is
 checkpointed once to the shared folder before it is appended, so
 reading a table that the same job appends to never changes the delta, and
 a lost executor recomputes nothing that was already written.
@@ -30,11 +30,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.functions.time import as_instant, to_day
+from hoopcast.functions.time import as_instant
 from hoopcast.operators import listing as L
 from hoopcast.operators.forecast import FORECAST_COLUMNS, prepare, score, upcoming
 from hoopcast.operators.joins import bounded_broadcast
-from hoopcast.operators.ranking import numbered
+from hoopcast.operators.ranking import ranked
 from hoopcast.schemas import KEY, SCORE_FIELDS
 from hoopcast.sources.pages import scan_pages
 from hoopcast.sources.tables import TableStore, materialize
@@ -69,8 +69,7 @@ def max_game_id(games: DataFrame) -> int:
 def assign_game_ids(keys: DataFrame, start: int) -> DataFrame:
     """Number keys from ``start`` without gaps in (game_date, home, away) order."""
     order = [F.col("game_date"), F.col("home"), F.col("away")]
-    ids = numbered(keys, F.unix_date(to_day(F.col("game_date"))), order,
-                   name="game_id", start=F.lit(start).cast("long"))
+    ids = ranked(keys, order, name="game_id", start=F.lit(start).cast("long"))
     return ids.withColumn("game_id", F.col("game_id").cast("long"))
 
 
@@ -145,7 +144,8 @@ class Batch:
 
     @staticmethod
     def parse(pages_with_kind: DataFrame, order=BATCH_ORDER) -> "Batch":
-        return Batch(materialize(L.classified_rows(pages_with_kind)), order)
+        rows = L.classified_rows(pages_with_kind).where("outcome <> 'skipped'")
+        return Batch(materialize(rows.drop("cells", "esd", "url")), order)  # no raw text is stored again
 
     def results(self) -> DataFrame:
         return L.valid_results(self.classified)
@@ -327,8 +327,23 @@ class NightlyLoad:
     def plan_schedule_keys(self, games: DataFrame) -> DataFrame:
         return missing_keys(self.batch.kept_schedule().select(*KEY), games)
 
+    def _unforecast(self, new_games: DataFrame) -> DataFrame:
+        """``new_games`` and those an earlier attempt of this load stored but did not forecast."""
+        run = as_instant(self.as_of)
+        mine = (self.games_near().where(F.col("loaded_at") == run).select("game_id", *KEY)
+                .join(self.batch.kept_schedule().select(*KEY), KEY, "left_semi")
+                .join(self.batch.kept_results().select(*KEY), KEY, "left_anti"))
+        done = self.store.read("predictions").where(F.col("run_date") == run).select("game_id")
+        return (new_games.select("game_id", *KEY).unionByName(mine.select("game_id", *KEY)).distinct()
+                .join(done, "game_id", "left_anti"))
+
     def ingest_schedule(self) -> DataFrame:
-        """Store unseen upcoming games and forecast only those."""
+        """Store unseen upcoming games and forecast those.
+
+        A load that stopped after it stored the games finds them stored when
+        it runs again, so the games to forecast are those stamped by this load
+        and listed by its schedule pages only, less the ones it has forecast.
+        """
         fresh = self.plan_schedule_keys(self.games_near())
         new_games = materialize(
             assign_game_ids(fresh, max_game_id(self.store.read("games")) + 1)
@@ -337,10 +352,11 @@ class NightlyLoad:
         self.report.written["new_games_from_schedule"] = \
             self._append_new("games", self._stamp(new_games), KEY)
         columns = ["game_id", "game_date", "home", "away", "run_date", "win_pred"]
-        if self.report.outputs["new_games_from_schedule"] == 0:
+        targets = materialize(self._unforecast(new_games))
+        if targets.isEmpty():
             out = self._no_forecasts(columns)
         else:
-            out = materialize(score(self.model(), new_games, self.as_of).select(*columns))
+            out = materialize(score(self.model(), targets, self.as_of).select(*columns))
         self.report.outputs["new_game_forecasts"] = out.where("win_pred IS NOT NULL").count()
         self.report.written["new_game_forecasts"] = self._append_forecasts(out)
         return out

@@ -25,7 +25,7 @@ feature get a null forecast.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -79,6 +79,8 @@ class Forecaster:
     n: float
     labels: list[int]
     only_label: int | None = None
+    moments: dict[str, tuple[float, float]] = field(default_factory=dict)
+    """Mean and variance of each feature in the one-class case."""
 
     @property
     def fitted(self) -> bool:
@@ -130,7 +132,10 @@ class Forecaster:
             T.StructField("variance", T.DoubleType()),
         ])
         if self.model is None:
-            return spark.createDataFrame([], schema)
+            spread = 1e-9 * max((v for _, v in self.moments.values()), default=0.0)
+            return spark.createDataFrame(
+                [(self.only_label, name, 1.0, mean, variance + spread)
+                 for name, (mean, variance) in self.moments.items()], schema)
         nb = self.model.stages[1]
         priors = nb.pi.toArray()
         theta = nb.theta.toArray()
@@ -152,6 +157,15 @@ class Forecaster:
         return spark.createDataFrame(rows, schema)
 
 
+def _moments(rows: DataFrame, weight_col: str | None) -> dict[str, tuple[float, float]]:
+    """Each feature's mean and population variance, in one pass each."""
+    weight = F.col(weight_col) if weight_col else F.lit(1.0)
+    means = rows.agg(*[(F.sum(F.col(c) * weight) / F.sum(weight)).alias(c) for c in FEATURES]).first()
+    spread = rows.agg(*[(F.sum((F.col(c) - means[c]) ** 2 * weight) / F.sum(weight)).alias(c)
+                        for c in FEATURES]).first()
+    return {c: (means[c], spread[c]) for c in FEATURES}
+
+
 def fit(train: DataFrame, weight_col: str | None = None) -> Forecaster:
     """Fit the stack on training rows (six features and ``home_win``).
 
@@ -172,7 +186,7 @@ def fit(train: DataFrame, weight_col: str | None = None) -> Forecaster:
         n = float(sum(r["w"] for r in summary if r["w"]))
         if len(labels) < 2:
             only = labels[0] if labels else None
-            return Forecaster(None, n, labels, only)
+            return Forecaster(None, n, labels, only, _moments(rows, weight_col) if labels else {})
         model = _pipeline(n, weight_col).fit(rows)
         return Forecaster(model, n, labels)
     finally:

@@ -45,7 +45,7 @@ def numbered(df: DataFrame, bucket: Column, order: list[Column], name: str = "po
             .drop("_bucket", "_offset"))
 
 
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 100_000
 """Target rows per range partition of :func:`ranked`."""
 
 

@@ -35,7 +35,7 @@ from hoopcast.plans.tables import Tables
 from hoopcast.schemas import KEY
 from hoopcast.sources import pages as P
 from hoopcast.sources.html import extract_rows as _extract
-from hoopcast.sources.tables import TableStore, materialize
+from hoopcast.sources.tables import TableStore, is_file, materialize
 from hoopcast.streaming import refresh as ST
 
 REPORT_AS_OF = "2024-03-15 05:30:00"
@@ -282,9 +282,12 @@ FROM landed_pages lp JOIN fs ON fs.day = CAST(timezone('UTC', lp.fetched_at) AS
 WHERE lp.url = fs.results OR lp.url = fs.page"""
 
 
-def _scanned_batch(t: Tables) -> IG.Batch:
+def _scanned_batch(t: Tables, kind: str | None = None) -> IG.Batch:
+    """The rows of pages in force: of one kind of page, or of both, then parsed once and stored."""
     kept = P.scan_pages(t.landed_pages, t.season_dates, t.game_source, extra=("html",))
-    return IG.Batch(L.classified_rows(kept))
+    if kind is None:
+        return IG.Batch.parse(kept)
+    return IG.Batch(L.classified_rows(kept.where(F.col("kind") == kind)))
 
 
 def new_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,23 +322,23 @@ WHERE NOT EXISTS (SELECT 1 FROM scores s WHERE s.game_id = g.game_id)"""
 def new_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed results matched to stored games that still lack a score."""
     t = Tables(spark, tables_dir)
-    kept = _scanned_batch(t).kept_results()
+    kept = _scanned_batch(t, L.RESULTS).kept_results()
     return IG.match_scores(kept, IG.unscored_games(t.games, t.scores))
 
 
 def attach_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored game id of every valid schedule row (null if none)."""
     t = Tables(spark, tables_dir)
-    rows = _scanned_batch(t).schedule()
+    rows = _scanned_batch(t, L.SCHEDULE).schedule()
     return IG.attach_game_ids(rows, t.games).select("page_id", "row_no", "game_id")
 
 
-def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_table(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """The scores table after appending the new score rows by column name."""
     t = Tables(spark, tables_dir)
     store = t.store("append")
     rows = materialize(new_scores(spark, tables_dir))
-    store.append("scores", rows.withColumn("loaded_at", TM.as_instant(LOAD_AS_OF)))
+    store.append("scores", rows.withColumn("loaded_at", TM.as_instant(as_of)))
     return store.read("scores")
 
 
@@ -534,10 +537,10 @@ SELECT win.position, win.game_id, win.home, win.away,
 FROM win {_SQL_FEATURES_JOIN.format(r='win')}"""
 
 
-def scoring_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scoring_matrix(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """The six team features of each upcoming game."""
     t, _, stats = _window_run(spark, tables_dir)
-    targets = FC.upcoming(t.games, REPORT_AS_OF).select("game_id", "home", "away")
+    targets = FC.upcoming(t.games, as_of).select("game_id", "home", "away")
     return FT.scoring_matrix(targets, stats).select("game_id", "home", "away", *FT.FEATURES)
 
 
@@ -606,23 +609,23 @@ def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.forecaster.coefficients(spark)
 
 
-def predict_home_win(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_home_win(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Home-win probability of every scoring row."""
     t, run = _model_run(spark, tables_dir)
-    targets = FC.upcoming(t.games, REPORT_AS_OF).select("game_id", "game_date", "home", "away")
-    return FC.score(run, targets, REPORT_AS_OF).select("game_id", "win_pred")
+    targets = FC.upcoming(t.games, as_of).select("game_id", "game_date", "home", "away")
+    return FC.score(run, targets, as_of).select("game_id", "win_pred")
 
 
-def forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Home-win probability of each upcoming game, trained on the latest 1,000 results."""
     t = Tables(spark, tables_dir)
-    return FC.forecast(t.scores, FC.upcoming(t.games, REPORT_AS_OF), REPORT_AS_OF)
+    return FC.forecast(t.scores, FC.upcoming(t.games, as_of), as_of)
 
 
-def forecast_all_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_all_history(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """The forecast trained on every distinct stored result."""
     t = Tables(spark, tables_dir)
-    return FC.forecast(t.scores, FC.upcoming(t.games, REPORT_AS_OF), REPORT_AS_OF,
+    return FC.forecast(t.scores, FC.upcoming(t.games, as_of), as_of,
                        window_rows=None)
 
 
@@ -632,10 +635,10 @@ def project_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("game_id", "run_date", "win_pred")
 
 
-def stamp_run_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stamp_run_time(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """The one run instant of every forecast target."""
-    g = FC.upcoming(Tables(spark, tables_dir).games, REPORT_AS_OF)
-    return g.select("game_id", TM.as_instant(REPORT_AS_OF).alias("run_date"))
+    g = FC.upcoming(Tables(spark, tables_dir).games, as_of)
+    return g.select("game_id", TM.as_instant(as_of).alias("run_date"))
 
 
 STAMP_RUN_TIME_SQL = f"""SELECT game_id, TIMESTAMPTZ '{REPORT_AS_OF}+00' AS run_date
@@ -663,20 +666,20 @@ PREDICTIONS_WITH_GAMES_SQL = """SELECT p.game_id, p.run_date, p.win_pred, g.game
 FROM predictions p JOIN games g ON g.game_id = p.game_id"""
 
 
-def filter_upcoming(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_upcoming(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Games dated today or later in UTC."""
     g = Tables(spark, tables_dir).games
-    return FC.upcoming(g, REPORT_AS_OF).select("game_id", "game_date", "home", "away")
+    return FC.upcoming(g, as_of).select("game_id", "game_date", "home", "away")
 
 
 FILTER_UPCOMING_SQL = f"""SELECT game_id, game_date, home, away FROM games
 WHERE {_SQL_UTC_DAY.format(c='game_date')} >= {_SQL_REPORT_DAY}"""
 
 
-def filter_upcoming_local(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_upcoming_local(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Games whose US Eastern date is today (UTC) or later."""
     g = Tables(spark, tables_dir).games.withColumn("local_day", TM.local_day(F.col("game_date")))
-    return g.where(F.col("local_day") >= TM.to_day(TM.as_instant(REPORT_AS_OF))) \
+    return g.where(F.col("local_day") >= TM.to_day(TM.as_instant(as_of))) \
         .select("game_id", "local_day")
 
 
@@ -684,10 +687,10 @@ FILTER_UPCOMING_LOCAL_SQL = f"""SELECT game_id, CAST(timezone('America/New_York'
 FROM games WHERE CAST(timezone('America/New_York', game_date) AS DATE) >= {_SQL_REPORT_DAY}"""
 
 
-def latest_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_prediction(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """The newest forecast of each upcoming game."""
     t = Tables(spark, tables_dir)
-    return R.latest_prediction(t.predictions, t.games, REPORT_AS_OF)
+    return R.latest_prediction(t.predictions, t.games, as_of)
 
 
 LATEST_PREDICTION_SQL = _SQL_LATEST_PRED + "\nSELECT * FROM latest"
@@ -703,10 +706,10 @@ BOARD_ORDER_SQL = _SQL_LATEST_PRED + """
 SELECT CAST(row_number() OVER (ORDER BY game_id) AS INTEGER) AS position, game_id FROM latest"""
 
 
-def forecast_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_board(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """The forecast board in display form."""
     t = Tables(spark, tables_dir)
-    return R.forecast_board(t.predictions, t.games, REPORT_AS_OF)
+    return R.forecast_board(t.predictions, t.games, as_of)
 
 
 FORECAST_BOARD_SQL = _SQL_LATEST_PRED + f""",
@@ -802,56 +805,56 @@ PREGAME_ACCURACY_REPORT_SQL = _SQL_TRAILING_REPORT.format(pre="\n  WHERE p.run_d
     f"\nSELECT description, game_count, {_SQL_ACC_TEXT} AS accuracy, exact_accuracy FROM tr"
 
 
-def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_reports(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Publish the board and the accuracy report; one row per report."""
     t = Tables(spark, tables_dir)
     store = t.store("publish")
-    return N.publish_reports(store, f"{store.root}/published", REPORT_AS_OF)
+    return N.publish_reports(store, f"{store.root}/published", as_of)
 
 
 # ---------------------------------------------------------------- loads
-def _load(spark: SparkSession, tables_dir: str, label: str):
+def _load(spark: SparkSession, tables_dir: str, label: str, as_of: str):
     t = Tables(spark, tables_dir)
     store = t.store(label)
-    batch = IG.open_batch(t.landed_pages, t.season_dates, t.game_source, store, LOAD_AS_OF)
-    return t, store, IG.NightlyLoad(store, batch, LOAD_AS_OF)
+    batch = IG.open_batch(t.landed_pages, t.season_dates, t.game_source, store, as_of)
+    return t, store, IG.NightlyLoad(store, batch, as_of)
 
 
-def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def change_counts(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """Rows each load step would write: the gates of the nightly load."""
-    _, _, load = _load(spark, tables_dir, "gates")
+    _, _, load = _load(spark, tables_dir, "gates", as_of)
     return load.change_counts()
 
 
-def ingest_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_results(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """Store unseen games and missing scores from results pages since the last load."""
-    _, _, load = _load(spark, tables_dir, "results")
+    _, _, load = _load(spark, tables_dir, "results", as_of)
     out = load.ingest_results()
     load.quarantine()
     return out
 
 
-def refresh_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_forecasts(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """After the results load, forecast every upcoming game again if scores arrived."""
-    _, _, load = _load(spark, tables_dir, "refresh")
+    _, _, load = _load(spark, tables_dir, "refresh", as_of)
     load.ingest_results()
     return load.refresh_forecasts()
 
 
-def ingest_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_schedule(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """Store unseen upcoming games from schedule pages and forecast them."""
-    _, _, load = _load(spark, tables_dir, "schedule")
+    _, _, load = _load(spark, tables_dir, "schedule", as_of)
     load.ingest_results()
     load.refresh_forecasts()
     return load.ingest_schedule()
 
 
-def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_run(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """One nightly cycle; the row count of every step."""
     t = Tables(spark, tables_dir)
     store = t.store("daily")
     counts = N.daily_run(store, t.landed_pages, t.season_dates, t.game_source,
-                         LOAD_AS_OF, f"{store.root}/published")
+                         as_of, f"{store.root}/published")
     return N.counts_frame(spark, counts)
 
 
@@ -863,18 +866,20 @@ def replay_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
                             BACKLOG_FIRST_DAY, BACKLOG_LAST_DAY, f"{store.root}/published")
 
 
-def backfill_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_store(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """Games and scores rebuilt from every landed page into an empty store."""
     t = Tables(spark, tables_dir)
     store = TableStore(spark, f"{t.work_dir('backfill')}/store")
     return N.backfill_store(store, t.landed_pages, t.season_dates, t.game_source,
-                            LOAD_AS_OF)
+                            as_of)
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream every landed page through the load; keys it added or newly scored."""
     t = Tables(spark, tables_dir)
     store = t.store("stream")
-    ST.run(spark, tables_dir, store, t.season_dates, t.game_source,
-           checkpoint=f"{store.root}/_stream", glob="landed_pages.parquet")
+    pages = t.path("landed_pages")
+    one_file = is_file(spark, pages)  # a stream reads folders, so a single file is picked out of its own
+    ST.run(spark, tables_dir if one_file else pages, store, t.season_dates, t.game_source,
+           checkpoint=f"{store.root}/_stream", glob="landed_pages.parquet" if one_file else None)
     return materialize(ST.changes(t.games, t.scores, store))

@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,22 +46,65 @@ def check_schema(found: T.StructType, declared: T.StructType, path: str) -> None
             f"{path}: missing {missing}, unexpected {extra}, mistyped {wrong}")
 
 
+def _lacking(names: list[str]):
+    """A task function: of the files it gets, those whose footer lacks one of ``names``."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = []
+            for uri in batch.column(0).to_pylist():
+                store, path = fs.FileSystem.from_uri(uri)
+                if not set(names) <= set(pq.read_schema(path, filesystem=store).names):
+                    short.append(uri)
+            yield pa.RecordBatch.from_arrays([pa.array(short, pa.string())], ["path"])
+    return found
+
+
+def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise :class:`SchemaMismatch` unless every file under ``path`` has the declared schema.
+
+    The first footer tells of most mistakes.  Tasks then merge the footers of
+    a folder, which shows columns of another type or name in any file, and
+    look for files that lack a column, which a merge would fill with nulls.
+    """
+    first = spark.read.parquet(path)
+    check_schema(first.schema, schema, path)
+    files = first.inputFiles()
+    if len(files) < 2:
+        return
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as error:
+        if "MERGE" not in str(error).upper():
+            raise
+        raise SchemaMismatch(f"{path}: files of different types") from error
+    check_schema(merged, schema, path)
+    listed = spark.createDataFrame([(f,) for f in files], "path string").repartition(min(len(files), 64))
+    short = listed.mapInArrow(_lacking(schema.names), "path string").take(3)
+    if short:
+        raise SchemaMismatch(f"{short[0].path}: a column is missing")
+
+
 def scan_table(spark: SparkSession, path: str | list[str],
                schema: T.StructType) -> DataFrame:
     """Read Parquet with its declared schema, failing on a mismatch.
 
-    The schema stored in each path is compared with the declared one before
-    any row is read (for a folder, Spark takes it from one file's footer), so
-    a table with other columns or types makes the read fail instead of being
-    coerced.  Folders this library appends to are always written with the
-    declared schema.
+    Every file's columns and types are compared with the declared ones before
+    any row is read, so a table that departs from them makes the read fail
+    instead of being coerced.  Folders this library appends to are always
+    written with the declared schema.
     """
     paths = [path] if isinstance(path, str) else list(path)
     for p in paths:
-        check_schema(spark.read.parquet(p).schema, schema, p)
+        check_files(spark, p, schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in whatever store Spark reads it from."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(at)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -138,7 +185,7 @@ class TableStore:
         if name not in self._seed_paths:
             seed = self.seed_path(name)
             if seed is not None and table_exists(self.spark, seed):
-                check_schema(self.spark.read.parquet(seed).schema, schemas.TABLES[name], seed)
+                check_files(self.spark, seed, schemas.TABLES[name])
             else:
                 seed = None
             self._seed_paths[name] = seed

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import subprocess
 
+import pytest
 from pyspark.sql import functions as F
 
 from hoopcast.operators import ingest as IG
+from hoopcast.operators import ranking
 from hoopcast.plans import nightly as N
 from hoopcast.sources.tables import TableStore
 
@@ -113,3 +115,45 @@ def test_change_counts_write_nothing(spark):
     assert counts == {"new_games_from_results": 4, "new_scores": 4,
                       "new_games_from_schedule": 2, "upcoming_games": 2, "rejects": 2}
     assert store.read("games").count() == 24
+
+
+@pytest.mark.parametrize("only_schedule", [False, True])
+def test_a_stop_before_the_forecasts_heals_on_rerun(spark, monkeypatch, only_schedule):
+    seed, pages, sd, gs = scenario(spark)
+    if only_schedule:
+        pages = pages.where(F.col("url") == G.SCHEDULE_URL)
+
+    def stored(store):
+        return [sorted(tuple(r) for r in store.read(name).select(*columns).collect()) for name, columns in
+                (("games", ["game_id", *IG.KEY]), ("scores", ["game_id", "hscore", "ascore"]),
+                 ("predictions", ["game_id", "run_date"]))]
+
+    whole, appended, append = fresh_store(spark, seed), [], TableStore.append
+
+    def counted(store, name, df, rows=None):
+        append(store, name, df, rows)
+        appended.append(name)
+        if len(appended) == stop:
+            raise InterruptedError(name)
+
+    monkeypatch.setattr(TableStore, "append", counted)
+    stop = 0
+    N.daily_run(whole, pages, sd, gs, AS_OF, f"{whole.root}/pub")
+    steps, expected = appended[:-1], stored(whole)
+    assert "predictions" in steps
+    last_games = len(steps) - steps[::-1].index("games")
+    for k in range(1, len(steps) + 1) if only_schedule else [last_games]:
+        store, stop = fresh_store(spark, seed), k
+        appended.clear()
+        with pytest.raises(InterruptedError):
+            N.daily_run(store, pages, sd, gs, AS_OF, f"{store.root}/pub")
+        stop = 0
+        N.daily_run(store, pages, sd, gs, AS_OF, f"{store.root}/pub")
+        assert stored(store) == expected, steps[:k]
+
+
+def test_ids_of_one_evening_are_numbered_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 100)
+    keys = spark.range(1000).selectExpr("timestamp'2024-01-01 19:00:00' game_date", "lpad(id, 4, '0') home", "'x' away")
+    rows = IG.assign_game_ids(keys, 7).withColumn("task", F.spark_partition_id()).orderBy("home").collect()
+    assert [r.game_id for r in rows] == list(range(7, 1007))

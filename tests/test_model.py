@@ -123,3 +123,12 @@ def test_team_statistics_quirks(spark):
     assert stats[("home", "H")].points_for_avg == 200.0
     assert stats[("home", "H")].played == 1
     assert stats[("home", "A")].rate == 1.0
+
+
+def test_one_class_has_parameters_of_its_own(spark):
+    x, _ = synthetic(50)
+    rows = {r.feature: r for r in M.fit(frame(spark, x, np.ones(50))).nb_parameters(spark).collect()}
+    assert set(rows) == set(FT.FEATURES)
+    for k, name in enumerate(FT.FEATURES):
+        assert (rows[name].label, rows[name].prior) == (1, 1.0)
+        assert np.isclose(rows[name].mean, x[:, k].mean()) and np.isclose(rows[name].variance, x[:, k].var(), rtol=1e-6)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hoopcast.plans import jobs
 from hoopcast.operators import reports as R
 
 GAMES = "game_id long, game_date timestamp, home string, away string"
@@ -108,3 +109,11 @@ def test_trailing_accuracy_divides_first(spark):
     assert R.format_accuracy(R.trailing_accuracy(R.recent_outcomes(R.latest_outcome(
         R.prediction_outcomes(g, p, s))))).where("game_count = 200").collect()[0] \
         .accuracy_text == "57%"
+
+
+def test_named_jobs_answer_for_another_date(spark, sf001):
+    early = "2024-01-10 05:30:00"
+    due = {r.game_id for r in jobs.filter_upcoming(spark, sf001, as_of=early).collect()}
+    assert due > {r.game_id for r in jobs.filter_upcoming(spark, sf001).collect()}
+    assert {r.game_id for r in jobs.forecast(spark, sf001, as_of=early).collect()} == due
+    assert jobs.forecast_board(spark, sf001, early).count() > jobs.forecast_board(spark, sf001).count()

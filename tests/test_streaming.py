@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import subprocess
 
+from hoopcast.plans import jobs
 from hoopcast.sources.tables import TableStore
 from hoopcast.streaming import refresh as ST
 
@@ -52,3 +54,14 @@ def test_batching_and_restart_do_not_change_the_result(spark):
     assert len(changes) == 6
     assert sum(1 for c in changes if c[3]) == 6          # all six keys were new
     assert sum(1 for c in changes if c[4]) == 4          # four of them were scored
+
+
+def test_pages_in_one_file_or_many_give_the_same_changes(spark, sf0001):
+    """The named job on the smallest tables, their pages once as one file and once as a folder of files."""
+    root = scratch()
+    for name in os.listdir(sf0001):
+        if name != "landed_pages.parquet":
+            os.symlink(f"{sf0001}/{name}", f"{root}/{name}")
+    spark.read.parquet(f"{sf0001}/landed_pages.parquet").repartition(3).write.parquet(f"{root}/landed_pages.parquet")
+    whole, split = ({tuple(r) for r in jobs.incremental_refresh(spark, folder).collect()} for folder in (sf0001, root))
+    assert whole and whole == split

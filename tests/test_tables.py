@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import subprocess
 
 import pytest
@@ -55,3 +57,17 @@ def test_empty_board_keeps_the_published_one(spark):
     assert later["accuracy"].replaced
     assert spark.read.parquet(f"{out}/board").count() == 1
     assert spark.read.parquet(f"{out}/accuracy").count() == 3
+
+
+@pytest.mark.parametrize("odd_first", [True, False])
+@pytest.mark.parametrize("drop,cast", [("away", None), (None, "game_id")])
+def test_scan_fails_whichever_file_is_wrong(spark, odd_first, drop, cast):
+    root = scratch()
+    good = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "A", "B", None)], schemas.GAMES)
+    odd = good.drop(drop) if drop else good.withColumn(cast, good[cast].cast("int"))
+    for k, rows in enumerate([odd, good] if odd_first else [good, odd]):
+        rows.coalesce(1).write.parquet(f"{root}/{k}")
+        os.makedirs(f"{root}/games", exist_ok=True)
+        os.link(*glob.glob(f"{root}/{k}/*.parquet"), f"{root}/games/part-{k}.parquet")
+    with pytest.raises(SchemaMismatch):
+        scan_table(spark, f"{root}/games", schemas.GAMES)
