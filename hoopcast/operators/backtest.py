@@ -35,13 +35,14 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.functions.labels import correct, home_win, predicted_winner
-from hoopcast.operators.features import FEATURES, TIEBREAK_SCORES, WINDOW_ROWS
+from hoopcast.operators.features import FEATURES, TIEBREAK_SCORES, WINDOW_ROWS, complete
 from hoopcast.operators.joins import bounded_broadcast
 from hoopcast.operators.ranking import ranked
+from hoopcast.sources.tables import materialize
 
 VAR_SMOOTHING = 1e-9
 """Share of the largest feature variance added to every naive Bayes variance."""
@@ -50,7 +51,8 @@ _PARAM_FIELDS = (["day_index long", "status string", "only_label int", "n double
                  + [f"log_prior{c} double" for c in (0, 1)]
                  + [f"mean{c}_{j} double" for c in (0, 1) for j in range(6)]
                  + [f"var{c}_{j} double" for c in (0, 1) for j in range(6)]
-                 + ["intercept double"] + [f"w_{j} double" for j in range(7)])
+                 + ["intercept double"] + [f"w_{j} double" for j in range(7)]
+                 + ["plain_intercept double"] + [f"plain_w_{j} double" for j in range(6)])
 PARAM_SCHEMA = ", ".join(_PARAM_FIELDS)
 
 
@@ -109,8 +111,12 @@ def _logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 200) -> np.ndarray:
     return w
 
 
-def fit_window(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit one day's stack on its window rows; one row of parameters."""
+def fit_window(pdf: pd.DataFrame, unstacked: bool = False) -> pd.DataFrame:
+    """Fit one day's stack on its window rows; one row of parameters.
+
+    With ``unstacked`` the logistic regression on the six features alone is
+    fitted as well (the ``plain_`` parameters).
+    """
     day_index = int(pdf["day_index"].iloc[0])
     rows = pdf.dropna(subset=FEATURES)
     row = {name.split()[0]: None for name in _PARAM_FIELDS}
@@ -135,6 +141,10 @@ def fit_window(pdf: pd.DataFrame) -> pd.DataFrame:
     row["intercept"] = float(w[0])
     for j in range(7):
         row[f"w_{j}"] = float(w[j + 1])
+    if unstacked:
+        plain = _logistic(x, y)
+        row["plain_intercept"] = float(plain[0])
+        row |= {f"plain_w_{j}": float(plain[j + 1]) for j in range(6)}
     return pd.DataFrame([row])
 
 
@@ -147,15 +157,18 @@ def _log_joint(c: int):
     return total
 
 
-def _win_pred():
-    z = F.col("intercept")
+def _logistic_chance(intercept: str, weight: str, more: Column | float = 0.0) -> Column:
+    z = F.col(intercept) + more
     for j, name in enumerate(FEATURES):
-        z = z + F.col(f"w_{j}") * F.col(name)
-    nb_class = F.when(_log_joint(1) > _log_joint(0), 1.0).otherwise(0.0)
-    z = z + F.col("w_6") * nb_class
+        z = z + F.col(f"{weight}{j}") * F.col(name)
     return 1.0 / (1.0 + F.exp(-z))
 
 
+def _win_pred() -> Column:
+    nb_class = F.when(_log_joint(1) > _log_joint(0), 1.0).otherwise(0.0)
+    return _logistic_chance("intercept", "w_", F.col("w_6") * nb_class)
+
+
 def _side_stats(window_rows: DataFrame) -> DataFrame:
     sides = F.explode(F.array(
         F.struct(F.lit("home").alias("side"), F.col("home").alias("team"),
@@ -186,13 +199,8 @@ def _with_day_features(rows: DataFrame, stats: DataFrame) -> DataFrame:
         .join(away, ["day_index", "away"], "left")
 
 
-def walk_forward(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
-    """One row per result: day, game_id, win_pred, home_win, correct.
-
-    ``results`` are distinct stored results; ``correct`` is null where the
-    forecast is null (no earlier results, one class only, or a team unseen
-    on that side within the window).
-    """
+def _daily_models(results: DataFrame, window_rows: int, unstacked: bool = False) -> DataFrame:
+    """Every result with its features and the parameters of its day's model."""
     labelled = results.withColumn("day", F.to_date("game_date")) \
         .withColumn("home_win", home_win(F.col("hscore"), F.col("ascore")))
     ascending = [F.col("game_date").asc(), F.col("game_id").asc(),
@@ -201,13 +209,13 @@ def walk_forward(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFram
     rows = ranked(labelled, ascending, name="g")
 
     by_day = Window.orderBy("day")
-    days = (labelled.groupBy("day").agg(F.count(F.lit(1)).alias("cnt"))
-            .withColumn("day_index", F.row_number().over(by_day).cast("long"))
-            .withColumn("start", F.coalesce(F.sum("cnt").over(
-                by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("last", F.col("start") + F.col("cnt"))
-            .withColumn("lo", F.greatest(F.lit(1), F.col("start") - window_rows + 1)))
-    days = days.cache()
+    days = materialize(
+        rows.groupBy("day").agg(F.count(F.lit(1)).alias("cnt"))
+        .withColumn("day_index", F.row_number().over(by_day).cast("long"))
+        .withColumn("start", F.coalesce(F.sum("cnt").over(
+            by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("last", F.col("start") + F.col("cnt"))
+        .withColumn("lo", F.greatest(F.lit(1), F.col("start") - window_rows + 1)))
     members = (days.where(F.col("start") > 0)
                .select(F.col("day_index"), "lo",
                        F.explode(F.sequence(F.greatest(F.lit(1).cast("long"),
@@ -218,29 +226,62 @@ def walk_forward(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFram
     members = members.join(member_days, "member_index").where(F.col("m_last") >= F.col("lo")) \
         .select("day_index", "lo", "member_day")
 
-    window_rows_df = (rows.withColumnRenamed("day", "member_day")
-                      .join(members, "member_day").where(F.col("g") >= F.col("lo"))
-                      .select("day_index", "game_id", "home", "away", "hscore", "ascore",
-                              "hq1", "home_win"))
-    stats = _side_stats(window_rows_df).cache()
-    train = _with_day_features(window_rows_df, stats) \
-        .select("day_index", "home_win", *FEATURES)
-    params = train.groupBy("day_index").applyInPandas(fit_window, PARAM_SCHEMA).cache()
-
-    targets = labelled.join(bounded_broadcast(days.select("day", "day_index")), "day")
-    scored = _with_day_features(targets, stats) \
-        .join(bounded_broadcast(params), "day_index", "left")
-    complete = F.lit(True)
-    for c in FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    p = F.when(complete & (F.col("status") == "fitted"), _win_pred())
-    out = scored.select("day", "game_id", p.alias("win_pred"), "home_win")
+    # Only a day's last rows can be in a later window, so no more of them meet the windows.
+    ends = bounded_broadcast(days.select("day", "last"))
+    recent = rows.join(ends, "day").where(F.col("g") > F.col("last") - window_rows)
+    window = materialize(recent.withColumnRenamed("day", "member_day")
+                         .join(members, "member_day").where(F.col("g") >= F.col("lo"))
+                         .select("day_index", "game_id", "home", "away", "hscore", "ascore",
+                                 "hq1", "home_win"))
+    stats = materialize(_side_stats(window))
+    train = _with_day_features(window, stats).select("day_index", "home_win", *FEATURES)
+    params = materialize(train.groupBy("day_index").applyInPandas(
+        lambda pdf: fit_window(pdf, unstacked), PARAM_SCHEMA))
+
+    targets = rows.join(bounded_broadcast(days.select("day", "day_index")), "day")
+    return _with_day_features(targets, stats).join(bounded_broadcast(params), "day_index", "left")
+
+
+def _fitted() -> Column:
+    return complete(*FEATURES) & (F.col("status") == "fitted")
+
+
+def walk_forward(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """One row per result: day, game_id, win_pred, home_win, correct.
+
+    ``results`` are distinct stored results; ``correct`` is null where the
+    forecast is null (no earlier results, one class only, or a team unseen
+    on that side within the window).
+    """
+    scored = _daily_models(results, window_rows)
+    out = scored.select("day", "game_id", F.when(_fitted(), _win_pred()).alias("win_pred"), "home_win")
     return out.withColumn(
         "correct",
         F.when(F.col("win_pred").isNotNull(),
                correct(predicted_winner(F.col("win_pred")), F.col("home_win"))))
 
 
+def compare_models(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Hit rate and Brier score, walk-forward, of the stacked model, its parts and the plain home share.
+
+    One row per model, over the games that have a forecast: 'stacked',
+    'logistic' (without the naive Bayes class), 'naive_bayes' and
+    'home_share' (the share of home wins among the day's training rows).
+    """
+    chances = {"stacked": _win_pred(),
+               "logistic": _logistic_chance("plain_intercept", "plain_w_"),
+               "naive_bayes": 1.0 / (1.0 + F.exp(_log_joint(0) - _log_joint(1))),
+               "home_share": F.exp("log_prior1")}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("model"), p.alias("p")) for name, p in chances.items()])).alias("m")
+    rows = _daily_models(results, window_rows, unstacked=True).where(_fitted()).select("home_win", each).select("home_win", "m.*")
+    measured = rows.groupBy("model").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg(correct(predicted_winner(F.col("p")), F.col("home_win")).cast("double")).alias("hit_rate"),
+        F.avg((F.col("p") - F.col("home_win")) ** 2).alias("brier"))
+    models = results.sparkSession.createDataFrame([(name,) for name in chances], "model string")
+    return models.join(measured, "model", "left").select("model", F.coalesce("games", F.lit(0)).alias("games"), "hit_rate", "brier")
+
+
 def backtest_accuracy(backtest: DataFrame) -> DataFrame:
     """Walk-forward hit rate per UTC month of play and over all days.
 

@@ -59,16 +59,13 @@ def window_order() -> list:
             F.col("home").asc(), F.col("away").asc()]
 
 
-def training_window(results: DataFrame, n: int | None = WINDOW_ROWS) -> DataFrame:
+def training_window(results: DataFrame, n: int = WINDOW_ROWS) -> DataFrame:
     """The latest ``n`` distinct results league-wide, with their ``position``.
 
     The top-n runs as a per-partition top-k followed by one merge of at
     most ``n`` rows per partition, never a global sort of the table, and
-    only those ``n`` rows are numbered.  ``n=None`` keeps every row; then
-    ``position`` is null, since numbering a whole table would need one task.
+    only those ``n`` rows are numbered.
     """
-    if n is None:
-        return results.select(F.lit(None).cast("int").alias("position"), *RESULT_COLUMNS)
     top = results.orderBy(*window_order()).limit(n)
     position = F.row_number().over(Window.orderBy(*window_order())).cast("int")
     return top.select(position.alias("position"), *RESULT_COLUMNS)
@@ -79,27 +76,34 @@ def labelled(history: DataFrame) -> DataFrame:
     return history.withColumn("home_win", home_win(F.col("hscore"), F.col("ascore")))
 
 
-def team_totals(history: DataFrame) -> DataFrame:
-    """Per (side, team): points_for, points_against, played, home_wins."""
+def pairings(history: DataFrame) -> DataFrame:
+    """Per (home, away, home_win): games, the teams' points and the games with a first home quarter."""
+    return labelled(history).groupBy("home", "away", "home_win").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("hscore").alias("hpoints"),
+        F.sum("ascore").alias("apoints"), F.count("hq1").alias("played"))
+
+
+def team_stats(history: DataFrame) -> DataFrame:
+    """Per (side, team): totals, points_for_avg, points_against_avg, rate (null if played is 0)."""
+    return paired_stats(pairings(history))
+
+
+def paired_stats(pairs: DataFrame) -> DataFrame:
+    """:func:`team_stats` of results that :func:`pairings` has summed up."""
     sides = F.explode(F.array(
         F.struct(F.lit("home").alias("side"), F.col("home").alias("team"),
-                 F.col("hscore").alias("pf"), F.col("ascore").alias("pa")),
+                 F.col("hpoints").alias("pf"), F.col("apoints").alias("pa")),
         F.struct(F.lit("away").alias("side"), F.col("away").alias("team"),
-                 F.col("ascore").alias("pf"), F.col("hscore").alias("pa")),
+                 F.col("apoints").alias("pf"), F.col("hpoints").alias("pa")),
     )).alias("s")
-    rows = labelled(history).select(sides, "hq1", "home_win").select("s.*", "hq1", "home_win")
-    return (rows.groupBy("side", "team")
-            .agg(F.sum("pf").cast("long").alias("points_for"),
-                 F.sum("pa").cast("long").alias("points_against"),
-                 F.count("hq1").alias("played"),
-                 F.sum("home_win").cast("long").alias("home_wins")))
-
-
-def team_stats(history: DataFrame) -> DataFrame:
-    """Per (side, team): points_for_avg, points_against_avg, rate (null if played is 0)."""
-    t = team_totals(history)
+    wins = (F.col("home_win") * F.col("games")).alias("wins")
+    totals = (pairs.select(sides, "played", wins).groupBy("s.side", "s.team")
+              .agg(F.sum("s.pf").cast("long").alias("points_for"),
+                   F.sum("s.pa").cast("long").alias("points_against"),
+                   F.sum("played").alias("played"),
+                   F.sum("wins").cast("long").alias("home_wins")))
     played = F.col("played").cast("double")
-    return t.select(
+    return totals.select(
         "side", "team", "points_for", "points_against", "played", "home_wins",
         F.try_divide(F.col("points_for").cast("double"), played).alias("points_for_avg"),
         F.try_divide(F.col("points_against").cast("double"), played).alias("points_against_avg"),

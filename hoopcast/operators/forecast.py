@@ -18,6 +18,7 @@ from hoopcast.functions.time import as_instant, to_day
 from hoopcast.operators import features as FT
 from hoopcast.operators import model as M
 from hoopcast.operators.joins import fits_broadcast
+from hoopcast.sources.tables import materialize
 
 FORECAST_COLUMNS = ["run_date", "game_id", "game_date", "home", "away", "win_pred"]
 
@@ -29,7 +30,6 @@ def upcoming(games: DataFrame, as_of: str) -> DataFrame:
 
 @dataclass
 class ModelRun:
-    window: DataFrame
     stats: DataFrame
     train: DataFrame
     forecaster: M.Forecaster
@@ -39,23 +39,22 @@ class ModelRun:
 def prepare(scores: DataFrame, window_rows: int | None = FT.WINDOW_ROWS) -> ModelRun:
     """Training window, team statistics and fitted stack over ``scores``.
 
-    With ``window_rows=None`` every distinct stored result is used, and
-    identical training rows are fitted once with their count as weight.
-    The window and statistics are cached: they are small (the window has
-    at most ``window_rows`` rows; statistics one row per team and side).
+    With ``window_rows=None`` every distinct stored result is used.  Features
+    depend only on who met whom, so results are then reduced once to a row
+    per pairing and winner, which is trained on with its games as weight.
     """
     history = FT.distinct_rows(scores)
-    window = FT.training_window(history, window_rows)
-    if window_rows is not None:
-        window = window.cache()
-    stats = FT.team_stats(window).cache()
+    if window_rows is None:
+        pairs = materialize(FT.pairings(history))
+        stats = materialize(FT.paired_stats(pairs))
+        small = fits_broadcast(stats)
+        train = FT.with_features(pairs.withColumn("weight", F.col("games").cast("double")), stats, small)
+        return ModelRun(stats, train, M.fit(train, weight_col="weight"), small)
+    window = materialize(FT.training_window(history, window_rows))
+    stats = materialize(FT.team_stats(window))
     small = fits_broadcast(stats)
     train = FT.training_matrix(window, stats, small)
-    if window_rows is None:
-        forecaster = M.fit(M.grouped_training_rows(train), weight_col="weight")
-    else:
-        forecaster = M.fit(train)
-    return ModelRun(window, stats, train, forecaster, small)
+    return ModelRun(stats, train, M.fit(train), small)
 
 
 def score(run: ModelRun, targets: DataFrame, as_of: str) -> DataFrame:

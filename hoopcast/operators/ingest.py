@@ -174,9 +174,8 @@ class Batch:
 
 @dataclass
 class LoadReport:
-    """Rows each step produced and rows it appended (by table step)."""
+    """Rows each step appended."""
 
-    outputs: dict = field(default_factory=dict)
     written: dict = field(default_factory=dict)
 
 
@@ -222,36 +221,38 @@ class NightlyLoad:
         """
         return self._within("games", "game_date", self.batch.bounds()["game_date"])
 
-    def _stored_keys(self, name: str, df: DataFrame, key: list[str]) -> DataFrame:
-        if name == "games":
-            return self.games_near()
-        if name == "predictions":
-            return self.store.read(name).where(F.col("run_date") == as_instant(self.as_of))
-        if name == "rejects":
-            return self._within(name, "page_id", self.batch.bounds()["page_id"])
-        if name == "scores":
-            ids = df.agg(F.min("game_id"), F.max("game_id")).collect()[0]
-            return self._within(name, "game_id", (ids[0], ids[1]))
-        return self.store.read(name)
-
-    def _append_new(self, name: str, df: DataFrame, key: list[str]) -> int:
-        """Append rows the table does not hold on ``key``; return how many."""
-        stored = self._stored_keys(name, df, key).select(*key)
-        fresh = materialize(df.join(stored, key, "left_anti"))
-        n = fresh.count()
-        if n and self.write:
-            self.store.append(name, fresh, rows=n)
-        return n
-
-    def _append_forecasts(self, forecasts: DataFrame) -> int:
-        rows = forecasts.where(F.col("win_pred").isNotNull()) \
-            .select("game_id", "run_date", "win_pred")
-        return self._append_new("predictions", rows, ["game_id", "run_date"])
+    def _append(self, name: str, df: DataFrame, rows: int) -> int:
+        """Append the ``rows`` rows of a delta that the store is known not to hold."""
+        if rows and self.write:
+            self.store.append(name, df, rows=rows)
+        return rows
+
+    def _append_new(self, name: str, df: DataFrame, stored: DataFrame, key: list[str]) -> int:
+        """Append rows that ``stored`` does not hold on ``key``; return how many."""
+        fresh = materialize(df.join(stored.select(*key), key, "left_anti"))
+        return self._append(name, fresh, fresh.count())
+
+    def _own_forecasts(self) -> DataFrame:
+        return self.store.read("predictions").where(F.col("run_date") == as_instant(self.as_of))
 
     def quarantine(self) -> int:
         """Append this batch's rejects (once per page row)."""
         rej = self._stamp(self.batch.rejects())
-        return self._append_new("rejects", rej, ["page_id", "row_no"])
+        stored = self._within("rejects", "page_id", self.batch.bounds()["page_id"])
+        return self._append_new("rejects", rej, stored, ["page_id", "row_no"])
+
+    def stored_counts(self) -> dict:
+        """Rows that this load has stored by step, earlier attempts at it included."""
+        run = as_instant(self.as_of)
+        mine = materialize(self.games_near().where(F.col("loaded_at") == run).select("game_id", *KEY)
+                           .join(self.batch.kept_results().select(*KEY, F.lit(True).alias("played")), KEY, "left"))
+        forecasts = self._own_forecasts().join(mine.where("played is null").select("game_id", F.lit(True).alias("listed")),
+                                               "game_id", "left")
+        games, played = mine.agg(F.count(F.lit(1)), F.count("played")).first()
+        forecast, listed = forecasts.agg(F.count(F.lit(1)), F.count("listed")).first()
+        scores = self.store.read("scores").where(F.col("loaded_at") == run).count()
+        return {"new_games_from_results": played, "new_scores": scores, "refreshed_forecasts": forecast - listed,
+                "new_games_from_schedule": games - played, "new_game_forecasts": listed}
 
     # -- results -------------------------------------------------------
     def plan_results(self):
@@ -274,12 +275,9 @@ class NightlyLoad:
 
     def ingest_results(self) -> DataFrame:
         new_games, out = self.plan_results()
-        self.report.outputs["new_games_from_results"] = new_games.count()
-        self.report.outputs["new_scores"] = out.count()
         self.report.written["new_games_from_results"] = \
-            self._append_new("games", self._stamp(new_games), KEY)
-        self.scores_written = self._append_new(
-            "scores", self._stamp(out.select(*SCORE_ROW)), ["game_id"])
+            self._append("games", self._stamp(new_games), new_games.count())
+        self.scores_written = self._append("scores", self._stamp(out.select(*SCORE_ROW)), out.count())
         self.report.written["new_scores"] = self.scores_written
         return out
 
@@ -310,7 +308,6 @@ class NightlyLoad:
     def refresh_forecasts(self) -> DataFrame:
         """When scores arrived, forecast every upcoming game again."""
         if not self._refresh_gate():
-            self.report.outputs["refreshed_forecasts"] = 0
             self.report.written["refreshed_forecasts"] = 0
             return self._no_forecasts(FORECAST_COLUMNS)
         targets = upcoming(self.store.read("games"), self.as_of)
@@ -319,8 +316,9 @@ class NightlyLoad:
         else:
             out = materialize(score(self.model(), targets, self.as_of)
                               .select(*FORECAST_COLUMNS))
-        self.report.outputs["refreshed_forecasts"] = out.where("win_pred IS NOT NULL").count()
-        self.report.written["refreshed_forecasts"] = self._append_forecasts(out)
+        self.report.written["refreshed_forecasts"] = self._append_new(
+            "predictions", out.where("win_pred IS NOT NULL").select("game_id", "run_date", "win_pred"),
+            self._own_forecasts(), ["game_id"])
         return out
 
     # -- schedule ------------------------------------------------------
@@ -333,7 +331,7 @@ class NightlyLoad:
         mine = (self.games_near().where(F.col("loaded_at") == run).select("game_id", *KEY)
                 .join(self.batch.kept_schedule().select(*KEY), KEY, "left_semi")
                 .join(self.batch.kept_results().select(*KEY), KEY, "left_anti"))
-        done = self.store.read("predictions").where(F.col("run_date") == run).select("game_id")
+        done = self._own_forecasts().select("game_id")
         return (new_games.select("game_id", *KEY).unionByName(mine.select("game_id", *KEY)).distinct()
                 .join(done, "game_id", "left_anti"))
 
@@ -348,17 +346,16 @@ class NightlyLoad:
         new_games = materialize(
             assign_game_ids(fresh, max_game_id(self.store.read("games")) + 1)
             .select("game_id", *KEY))
-        self.report.outputs["new_games_from_schedule"] = new_games.count()
         self.report.written["new_games_from_schedule"] = \
-            self._append_new("games", self._stamp(new_games), KEY)
+            self._append("games", self._stamp(new_games), new_games.count())
         columns = ["game_id", "game_date", "home", "away", "run_date", "win_pred"]
         targets = materialize(self._unforecast(new_games))
         if targets.isEmpty():
             out = self._no_forecasts(columns)
         else:
             out = materialize(score(self.model(), targets, self.as_of).select(*columns))
-        self.report.outputs["new_game_forecasts"] = out.where("win_pred IS NOT NULL").count()
-        self.report.written["new_game_forecasts"] = self._append_forecasts(out)
+        made = out.where("win_pred IS NOT NULL").select("game_id", "run_date", "win_pred")
+        self.report.written["new_game_forecasts"] = self._append("predictions", made, made.count())
         return out
 
     # -- gates ---------------------------------------------------------

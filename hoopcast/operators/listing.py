@@ -70,19 +70,20 @@ def _passes_status(kind: Column) -> Column:
     return F.when(kind == RESULTS, results_ok).otherwise(schedule_ok)
 
 
-def classify_rows(rows: DataFrame) -> DataFrame:
+def classify_rows(rows: DataFrame, layout: bool = False) -> DataFrame:
     """Candidate rows with ``outcome`` ('valid', 'skipped', 'rejected') and ``reason``.
 
     ``rows`` needs ``kind``.  Candidates are results rows after the header
     and schedule rows with cells.  The first reason that applies wins:
     'cell_count' (not 29 cells); skipped when the status filter fails;
     'missing_esd'; 'bad_esd'; for results only, 'bad_score'.  Typed
-    columns are added: game_date, home, away and the ten scores.
+    columns are added: game_date, home, away and the ten scores.  With
+    ``layout``, header and separator rows stay as well, under that outcome.
     """
     kind = F.col("kind")
     candidate = F.when(kind == RESULTS, F.col("row_no") > 0) \
         .otherwise(F.col("cell_count") > 0)
-    typed = rows.where(candidate).select(
+    typed = (rows if layout else rows.where(candidate)).select(
         "*",
         C.parse_game_time(F.col("esd")).alias("game_date"),
         C.trim_unicode(cell("home")).alias("home"),
@@ -92,13 +93,15 @@ def classify_rows(rows: DataFrame) -> DataFrame:
     bad_score = F.lit(False)
     for n in SCORE_CELLS:
         bad_score = bad_score | F.col(n).isNull()
-    reason = (F.when(F.col("cell_count") != GAME_CELLS, F.lit("cell_count"))
+    reason = (F.when(~candidate, F.lit(None))
+              .when(F.col("cell_count") != GAME_CELLS, F.lit("cell_count"))
               .when(~_passes_status(kind), F.lit(None))
               .when(F.col("esd").isNull(), F.lit("missing_esd"))
               .when(F.col("game_date").isNull(), F.lit("bad_esd"))
               .when((kind == RESULTS) & bad_score, F.lit("bad_score")))
     skipped = (F.col("cell_count") == GAME_CELLS) & ~_passes_status(kind)
-    outcome = (F.when(F.col("reason").isNotNull(), F.lit("rejected"))
+    outcome = (F.when(~candidate, F.lit("layout"))
+               .when(F.col("reason").isNotNull(), F.lit("rejected"))
                .when(skipped, F.lit("skipped"))
                .otherwise(F.lit("valid")))
     return typed.withColumn("reason", reason).withColumn("outcome", outcome)

@@ -191,13 +191,3 @@ def fit(train: DataFrame, weight_col: str | None = None) -> Forecaster:
         return Forecaster(model, n, labels)
     finally:
         rows.unpersist()
-
-
-def grouped_training_rows(train: DataFrame) -> DataFrame:
-    """Identical (features, label) rows collapsed into one with a ``weight``.
-
-    Within one fit the features depend only on the pairing, so this leaves
-    at most two rows per (home, away) pairing however many games there are.
-    """
-    return (train.where(complete(*FEATURES))
-            .groupBy(*FEATURES, LABEL).agg(F.count(F.lit(1)).cast("double").alias("weight")))

@@ -21,6 +21,7 @@ from hoopcast.functions import labels as LB
 from hoopcast.functions.time import as_instant, format_game_time, local_day, to_day
 from hoopcast.operators.forecast import upcoming
 from hoopcast.operators.ranking import id_bucket, numbered
+from hoopcast.sources.tables import materialize
 
 HORIZONS = [50, 100, 200]
 """Trailing horizons of the accuracy report, in games."""
@@ -88,18 +89,20 @@ def prediction_outcomes(games: DataFrame, predictions: DataFrame,
         LB.correct(predicted, result).alias("correct_prediction"))
 
 
-def latest_outcome(outcomes: DataFrame, pregame_only: bool = False) -> DataFrame:
+def latest_outcome(games: DataFrame, predictions: DataFrame, scores: DataFrame,
+                   pregame_only: bool = False) -> DataFrame:
     """One row per scored game: its newest forecast (then higher win_pred, hscore, ascore).
 
+    Forecast versions and score rows are each reduced to one per game before
+    they meet, so a game with many of both costs no more than their number.
     With ``pregame_only`` forecasts made at or after tip-off are dropped first.
     """
     if pregame_only:
-        outcomes = outcomes.where(F.col("predict_date") < F.col("game_date"))
-    keys = ["predict_date", "win_pred", "hscore", "ascore"]
-    rest = [c for c in OUTCOME_COLUMNS if c not in keys and c != "game_id"]
-    best = outcomes.groupBy("game_id").agg(F.max(F.struct(*keys, *rest)).alias("b"))
-    return best.select(*[F.col("game_id") if c == "game_id" else F.col(f"b.{c}")
-                         for c in OUTCOME_COLUMNS])
+        predictions = (predictions.join(games.select("game_id", "game_date"), "game_id")
+                       .where(F.col("run_date") < F.col("game_date")))
+    newest = predictions.groupBy("game_id").agg(F.max(F.struct("run_date", "win_pred")).alias("b"))
+    result = scores.groupBy("game_id").agg(F.max(F.struct("hscore", "ascore")).alias("b"))
+    return prediction_outcomes(games, newest.select("game_id", "b.*"), result.select("game_id", "b.*"))
 
 
 def recent_outcomes(latest: DataFrame, n: int = RECENT_OUTCOMES) -> DataFrame:
@@ -110,11 +113,12 @@ def recent_outcomes(latest: DataFrame, n: int = RECENT_OUTCOMES) -> DataFrame:
                       "game_result", "predicted_winner", "correct_prediction")
 
 
-def trailing_accuracy(recent: DataFrame, horizons=tuple(HORIZONS)) -> DataFrame:
+def trailing_accuracy(recent: DataFrame, horizons=tuple(HORIZONS), by=()) -> DataFrame:
     """Per horizon N: hits among positions 1..N+1, hits / N, and the exact share of 1..N.
 
     The N+1 cut reproduces the inclusive slice of the original report, so
     51 right of 51 reads as 102%; ``exact_accuracy`` is the true share.
+    ``by`` names columns that tell several reports apart.
     """
     aggs = []
     for n in horizons:
@@ -122,15 +126,15 @@ def trailing_accuracy(recent: DataFrame, horizons=tuple(HORIZONS)) -> DataFrame:
                     .alias(f"hits_{n}"))
         aggs.append(F.avg(F.when(F.col("position") <= n, F.col("correct_prediction"))
                           .cast("double")).alias(f"exact_{n}"))
-    totals = recent.agg(*aggs)
+    totals = recent.groupBy(*by).agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(f"Last {n} Games").alias("description"),
                  F.lit(n).cast("int").alias("game_count"),
                  F.coalesce(F.col(f"hits_{n}"), F.lit(0)).cast("long").alias("hits"),
                  F.col(f"exact_{n}").alias("exact_accuracy"))
         for n in horizons])).alias("r")
-    out = totals.select(rows).select("r.*")
-    return out.select("description", "game_count", "hits",
+    out = totals.select(*by, rows).select(*by, "r.*")
+    return out.select(*by, "description", "game_count", "hits",
                       (F.col("hits") / F.col("game_count")).alias("accuracy"),
                       "exact_accuracy")
 
@@ -167,10 +171,10 @@ def recent_from_tables(games: DataFrame, predictions: DataFrame, scores: DataFra
     broadcast); only their forecasts and scores are joined in full.
     """
     ids = F.broadcast(recent_outcome_ids(games, predictions, scores, n, pregame_only))
-    outcomes = prediction_outcomes(games.join(ids, "game_id", "left_semi"),
-                                   predictions.join(ids, "game_id", "left_semi"),
-                                   scores.join(ids, "game_id", "left_semi"))
-    return recent_outcomes(latest_outcome(outcomes, pregame_only), n)
+    latest = latest_outcome(games.join(ids, "game_id", "left_semi"),
+                            predictions.join(ids, "game_id", "left_semi"),
+                            scores.join(ids, "game_id", "left_semi"), pregame_only)
+    return recent_outcomes(latest, n)
 
 
 def accuracy_report(games: DataFrame, predictions: DataFrame, scores: DataFrame,
@@ -183,6 +187,50 @@ def accuracy_report(games: DataFrame, predictions: DataFrame, scores: DataFrame,
                            "exact_accuracy")
 
 
+def accuracy_history(games: DataFrame, predictions: DataFrame, scores: DataFrame) -> DataFrame:
+    """The accuracy report as it stood at the end of every day since the first forecast.
+
+    A day's report knows the forecasts run and the scores loaded by that day
+    (a score without a load stamp was always there).  A game can enter a
+    report only if it is among the highest ids that became known on its own
+    day, so at most that many games per day are followed, however many are
+    stored; what meets the days is bound by the calendar.
+    """
+    longest = max(HORIZONS) + 1
+    always = F.lit("0001-01-01").cast("date")
+    forecasts = (predictions.groupBy("game_id", F.to_date("run_date").alias("known"))
+                 .agg(F.max(F.struct("run_date", "win_pred")).alias("forecast")))
+    results = (scores.groupBy("game_id", F.coalesce(F.to_date("loaded_at"), always).alias("known"))
+               .agg(F.max(F.struct("hscore", "ascore")).alias("result")))
+    first, last = predictions.agg(F.to_date(F.min("run_date")), F.to_date(F.max("run_date"))).first()
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+
+    since = (forecasts.groupBy("game_id").agg(F.min("known").alias("forecast_on"))
+             .join(results.groupBy("game_id").agg(F.min("known").alias("scored_on")), "game_id")
+             .join(games.select("game_id"), "game_id", "left_semi")
+             .select("game_id", F.greatest("forecast_on", "scored_on").alias("since")))
+    newest = F.row_number().over(Window.partitionBy("since").orderBy(F.col("game_id").desc()))
+    followed = since.withColumn("rank", newest).where(F.col("rank") <= longest).where(F.col("since") <= last)
+    position = F.row_number().over(Window.partitionBy("day").orderBy(F.col("game_id").desc()))
+    reported = materialize(
+        followed.select("game_id", F.explode(F.sequence("since", last)).alias("day"))
+        .withColumn("position", position).where(F.col("position") <= longest))
+
+    def as_known(rows: DataFrame, versions: DataFrame, value: str) -> DataFrame:
+        """``rows`` with the greatest ``value`` that was known on their day."""
+        return (rows.join(versions, "game_id").where(F.col("known") <= F.col("day"))
+                .groupBy(*rows.columns).agg(F.max(value).alias(value)))
+
+    outcomes = as_known(as_known(reported, forecasts, "forecast"), results, "result")
+    right = LB.correct(LB.predicted_winner(F.col("forecast.win_pred")),
+                       LB.home_win(F.col("result.hscore"), F.col("result.ascore")))
+    days = predictions.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
+    recent = days.join(outcomes.select("day", "position", right.alias("correct_prediction")), "day", "left")
+    trailing = trailing_accuracy(recent, by=("day",))
+    return trailing.select("day", "description", "game_count",
+                           FMT.format_accuracy(F.col("accuracy")).alias("accuracy"), "exact_accuracy")
+
+
 CALIBRATION_BUCKETS = 10
 """Equal-width probability buckets of the calibration table."""
 

@@ -23,12 +23,14 @@ from hoopcast.functions import cells as C
 from hoopcast.functions import formats as FMT
 from hoopcast.functions import labels as LB
 from hoopcast.functions import time as TM
+from hoopcast.operators import audit as AU
 from hoopcast.operators import backtest as BT
 from hoopcast.operators import features as FT
 from hoopcast.operators import forecast as FC
 from hoopcast.operators import ingest as IG
 from hoopcast.operators import listing as L
 from hoopcast.operators import model as M
+from hoopcast.operators import ratings as RT
 from hoopcast.operators import reports as R
 from hoopcast.plans import nightly as N
 from hoopcast.plans.tables import Tables
@@ -520,8 +522,8 @@ FROM r WHERE rk <= 10 GROUP BY side, team"""
 
 def _window_run(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
-    window = FT.training_window(FT.distinct_rows(t.scores)).cache()
-    stats = FT.team_stats(window).cache()
+    window = materialize(FT.training_window(FT.distinct_rows(t.scores)))
+    stats = materialize(FT.team_stats(window))
     return t, window, stats
 
 
@@ -655,6 +657,22 @@ def backtest_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BT.backtest_accuracy(walk_forward_backtest(spark, tables_dir))
 
 
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stacked model against its parts and against always backing the home side."""
+    return BT.compare_models(FT.distinct_rows(Tables(spark, tables_dir).scores))
+
+
+def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's rating in points, adjusted for opponents and home advantage."""
+    return RT.team_ratings(FT.distinct_rows(Tables(spark, tables_dir).scores))
+
+
+def forecast_margin(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The expected home margin of each upcoming game."""
+    games = FC.upcoming(Tables(spark, tables_dir).games, as_of)
+    return RT.expected_margins(games, team_ratings(spark, tables_dir))
+
+
 # -------------------------------------------------------------- reports
 def predictions_with_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every forecast version with its game."""
@@ -723,14 +741,10 @@ SELECT CAST(row_number() OVER (ORDER BY game_id) AS INTEGER) AS position, game_i
 FROM kept"""
 
 
-def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return R.prediction_outcomes(t.games, t.predictions, t.scores)
-
-
 def prediction_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every forecast version of a scored game with its result."""
-    return _outcomes(spark, tables_dir)
+    t = Tables(spark, tables_dir)
+    return R.prediction_outcomes(t.games, t.predictions, t.scores)
 
 
 PREDICTION_OUTCOMES_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + "\nSELECT * FROM o"
@@ -738,7 +752,8 @@ PREDICTION_OUTCOMES_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + "\nSELECT * F
 
 def latest_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest forecast of each scored game with its result."""
-    return R.latest_outcome(_outcomes(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return R.latest_outcome(t.games, t.predictions, t.scores)
 
 
 LATEST_OUTCOME_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + ",\n" + _SQL_LATEST_OUT + \
@@ -782,9 +797,35 @@ ACCURACY_REPORT_SQL = _SQL_TRAILING_REPORT.format(pre="") + \
     f"\nSELECT description, game_count, {_SQL_ACC_TEXT} AS accuracy, exact_accuracy FROM tr"
 
 
+def accuracy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accuracy report as it stood at the end of every past day."""
+    t = Tables(spark, tables_dir)
+    return R.accuracy_history(t.games, t.predictions, t.scores)
+
+
+ACCURACY_HISTORY_SQL = f"""WITH days AS (
+  SELECT CAST(unnest(range(min(d), max(d) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT {_SQL_UTC_DAY.format(c='run_date')} AS d FROM predictions)),
+known AS (
+  SELECT day, game_id, CAST((hscore > ascore) = (win_pred >= 0.5) AS INTEGER) AS correct,
+         row_number() OVER (PARTITION BY day, game_id ORDER BY run_date DESC, win_pred DESC,
+                            hscore DESC, ascore DESC) AS rk
+  FROM days JOIN predictions ON {_SQL_UTC_DAY.format(c='run_date')} <= day
+  JOIN (SELECT game_id, hscore, ascore, loaded_at FROM scores) s USING (game_id)
+  JOIN (SELECT game_id FROM games) g USING (game_id)
+  WHERE loaded_at IS NULL OR {_SQL_UTC_DAY.format(c='loaded_at')} <= day),
+ro AS (SELECT day, correct, row_number() OVER (PARTITION BY day ORDER BY game_id DESC) AS position
+       FROM known WHERE rk = 1),
+tr AS (SELECT day, n, coalesce(sum(CASE WHEN position <= n + 1 THEN correct END), 0) / n AS accuracy,
+              avg(CASE WHEN position <= n THEN correct END) AS exact_accuracy
+       FROM days CROSS JOIN (VALUES (50), (100), (200)) v(n) LEFT JOIN ro USING (day) GROUP BY day, n)
+SELECT day, 'Last ' || n || ' Games' AS description, CAST(n AS INTEGER) AS game_count,
+       {_SQL_ACC_TEXT} AS accuracy, exact_accuracy FROM tr"""
+
+
 def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest forecasts of scored games by probability bucket against the results."""
-    return R.forecast_calibration(R.latest_outcome(_outcomes(spark, tables_dir)))
+    return R.forecast_calibration(latest_outcome(spark, tables_dir))
 
 
 FORECAST_CALIBRATION_SQL = "WITH " + _SQL_OUTCOMES.format(pre="") + ",\n" + _SQL_LATEST_OUT + """
@@ -812,6 +853,38 @@ def publish_reports(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS
     return N.publish_reports(store, f"{store.root}/published", as_of)
 
 
+# --------------------------------------------------------------- audits
+def _pages_of_kind(t: Tables, kind: str) -> DataFrame:
+    return P.pages_with_kind(t.landed_pages, t.game_source, extra=("html",)).where(F.col("kind") == kind)
+
+
+def source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each source's pages arrived and could be read, for every day of a season phase."""
+    t = Tables(spark, tables_dir)
+    return AU.source_coverage(t.landed_pages, t.season_dates, t.game_source)
+
+
+def withdrawn_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored games without a result that schedule pages show as postponed or moved."""
+    t = Tables(spark, tables_dir)
+    return AU.withdrawn_games(_pages_of_kind(t, P.SCHEDULE), IG.unscored_games(t.games, t.scores))
+
+
+def correct_scores(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF) -> DataFrame:
+    """Stored results in line with the last final result on the pages.
+
+    The corrected scores table and the rejected rows are written to a store
+    of their own; the given tables stay as they are.
+    """
+    t = Tables(spark, tables_dir)
+    batch = IG.Batch.parse(_pages_of_kind(t, P.RESULTS))
+    out = materialize(AU.corrected_results(batch.results(), t.games, t.scores))
+    store = TableStore(spark, f"{t.work_dir('corrections')}/store")
+    store.append("scores", AU.with_corrections(t.scores, out))
+    store.append("rejects", batch.rejects().withColumn("loaded_at", TM.as_instant(as_of)))
+    return out
+
+
 # ---------------------------------------------------------------- loads
 def _load(spark: SparkSession, tables_dir: str, label: str, as_of: str):
     t = Tables(spark, tables_dir)

@@ -63,6 +63,11 @@ def daily_run(store: TableStore, pages: DataFrame, season_dates: DataFrame,
     Write steps report the rows appended, so a repeated run reports zero
     for them; the other steps report the rows they produced.
     """
+    return _cycle(store, pages, season_dates, game_source, as_of, publish_dir)[1]
+
+
+def _cycle(store: TableStore, pages: DataFrame, season_dates: DataFrame,
+           game_source: DataFrame, as_of: str, publish_dir: str) -> tuple[IG.NightlyLoad, dict]:
     batch = IG.open_batch(pages, season_dates, game_source, store, as_of)
     load = IG.NightlyLoad(store, batch, as_of)
     load.ingest_results()
@@ -76,7 +81,7 @@ def daily_run(store: TableStore, pages: DataFrame, season_dates: DataFrame,
     counts["accuracy_rows"] = published["accuracy"]
     counts["rejects"] = batch.rejects().count()
     IG.record_load(store, as_of)
-    return counts
+    return load, counts
 
 
 def counts_frame(spark: SparkSession, counts: dict) -> DataFrame:
@@ -90,8 +95,9 @@ def replay_backlog(store: TableStore, pages: DataFrame, season_dates: DataFrame,
     """One nightly cycle per day from ``first_day`` to ``last_day``, in order.
 
     Finished days are logged in the store's ``backlog_runs`` table, so a
-    replay stopped between days resumes at the first day not done and
-    returns the same rows as an uninterrupted one.
+    stopped replay resumes at the first day not done.  A day counts all rows
+    stored under its stamp, so one that was stopped midway, or before it was
+    logged, gives the same rows as an uninterrupted one.
     """
     spark = store.spark
     log_path = store.path("backlog_runs")
@@ -101,8 +107,9 @@ def replay_backlog(store: TableStore, pages: DataFrame, season_dates: DataFrame,
     day = first_day
     while day <= last_day:
         if day not in done:
-            counts = daily_run(store, pages, season_dates, game_source,
-                               f"{day.isoformat()} {at}", f"{publish_dir}/{day.isoformat()}")
+            load, counts = _cycle(store, pages, season_dates, game_source,
+                                  f"{day.isoformat()} {at}", f"{publish_dir}/{day.isoformat()}")
+            counts |= load.stored_counts()
             rows = [(day, s, int(counts[s])) for s in DAILY_STEPS]
             spark.createDataFrame(rows, "day date, step string, row_count bigint") \
                 .write.mode("append").parquet(log_path)

@@ -87,17 +87,3 @@ TABLES = {
 
 RESULT_COLUMNS = [f.name for f in SCORES.fields if f.name != "loaded_at"]
 """The fourteen columns of a stored result, without the load stamp."""
-
-LISTING_ROWS = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("row_no", T.IntegerType()),
-    T.StructField("esd", T.StringType()),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-])
-
-REJECTS = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("row_no", T.IntegerType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])

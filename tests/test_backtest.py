@@ -7,9 +7,12 @@ import os
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from hoopcast.operators import backtest as BT
 from hoopcast.operators import features as FT
+from hoopcast.operators import forecast as FC
+from test_model import newton
 
 SCORE_ORDER = ["hscore", "ascore", "hq1", "hq2", "hq3", "hq4", "aq1", "aq2", "aq3", "aq4"]
 
@@ -30,6 +33,17 @@ def features_of(window: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def nb_class(x: np.ndarray, y: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Class of ``rows`` under Gaussian naive Bayes trained on ``x`` and ``y``."""
+    joint = []
+    for c in (0, 1):
+        own = pd.DataFrame(x[y == c])
+        variance = own.var(ddof=0) + 1e-9 * x.var(axis=0).max()
+        density = -((rows - own.mean().to_numpy()) ** 2 / variance.to_numpy() + np.log(2 * np.pi * variance.to_numpy())) / 2
+        joint.append(density.sum(axis=1) + np.log((y == c).mean()))
+    return (joint[1] > joint[0]).astype(float)
+
+
 def brute_force(results: pd.DataFrame, window_rows: int) -> dict:
     results = results.copy()
     results["day"] = results.game_date.dt.normalize()
@@ -50,14 +64,13 @@ def brute_force(results: pd.DataFrame, window_rows: int) -> dict:
             preds.update({g: None for g in targets.game_id})
             continue
         x = train[FT.FEATURES].to_numpy(float)
-        nb = BT._gaussian_nb(x, y)
-        w = BT._logistic(np.column_stack([x, BT._nb_predict(x, nb)]), y)
+        w = newton(np.column_stack([x, nb_class(x, y, x)]), y)
         for _, r in scored.iterrows():
             f = r[FT.FEATURES].to_numpy(float)
             if np.isnan(f).any():
                 preds[r.game_id] = None
                 continue
-            z = w[0] + f @ w[1:7] + w[7] * BT._nb_predict(f[None, :], nb)[0]
+            z = w[0] + f @ w[1:7] + w[7] * nb_class(x, y, f[None, :])[0]
             preds[r.game_id] = 1 / (1 + np.exp(-z))
     return preds
 
@@ -81,6 +94,32 @@ def test_walk_forward_matches_brute_force(spark):
     assert isinstance(got[0].day, dt.date)
 
 
+def test_a_day_agrees_with_the_nightly_forecast(spark, sf001):
+    scores = spark.read.parquet(f"{sf001}/scores.parquet")
+    results = FT.distinct_rows(scores)
+    day = dt.date(2024, 2, 10)
+    day = results.where(F.to_date("game_date") >= F.lit(day)).agg(F.min(F.to_date("game_date"))).first()[0]
+    got = {r.game_id: r.win_pred for r in BT.walk_forward(results).where(F.col("day") == F.lit(day)).collect()}
+    want = FC.forecast(scores.where(F.to_date("game_date") < F.lit(day)),
+                       results.where(F.to_date("game_date") == F.lit(day)), str(day)).collect()
+    assert got and {r.game_id for r in want} == set(got)
+    for r in want:
+        assert (got[r.game_id] is None) == (r.win_pred is None)
+        assert r.win_pred is None or abs(got[r.game_id] - r.win_pred) < 1e-5
+
+
+def test_models_are_compared_on_the_same_games(spark, sf001):
+    results = FT.distinct_rows(spark.read.parquet(f"{sf001}/scores.parquet"))
+    found = {r.model: r for r in BT.compare_models(results).collect()}
+    rows = BT.walk_forward(results).where("win_pred is not null").toPandas()
+    assert set(found) == {"stacked", "logistic", "naive_bayes", "home_share"}
+    assert {r.games for r in found.values()} == {len(rows)}
+    assert abs(found["stacked"].hit_rate - rows.correct.mean()) < 1e-12
+    assert abs(found["stacked"].brier - ((rows.win_pred - rows.home_win) ** 2).mean()) < 1e-9
+    none = {r.model: r for r in BT.compare_models(results.limit(0)).collect()}
+    assert len(none) == 4 and {(r.games, r.hit_rate, r.brier) for r in none.values()} == {(0, None, None)}
+
+
 def test_backtest_accuracy_adds_up(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     results = FT.distinct_rows(spark.read.parquet(f"{folder}/scores.parquet"))

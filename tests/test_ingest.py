@@ -157,3 +157,32 @@ def test_ids_of_one_evening_are_numbered_in_several_tasks(spark, monkeypatch):
     keys = spark.range(1000).selectExpr("timestamp'2024-01-01 19:00:00' game_date", "lpad(id, 4, '0') home", "'x' away")
     rows = IG.assign_game_ids(keys, 7).withColumn("task", F.spark_partition_id()).orderBy("home").collect()
     assert [r.game_id for r in rows] == list(range(7, 1007))
+
+
+def test_a_stopped_replay_goes_on_where_it_was(spark, monkeypatch):
+    seed, pages, sd, gs = scenario(spark)
+    bad = G.page([G.row(None, "Mesa Foxes", "River Hawks", score=G.box(99, 98), esd="x")], results=True)
+    late = G.page([G.row(dt.datetime(2024, 1, 12, 23, 0), "Pine Bears", "River Hawks", score=G.box(88, 77))], results=True)
+    pages = pages.unionByName(G.landed(spark, [(11, G.RESULTS_URL, dt.datetime(2024, 1, 12, 5, 0), bad),  # stores no game
+                                               (12, G.RESULTS_URL, dt.datetime(2024, 1, 13, 5, 0), late)]))
+    days = dt.date(2024, 1, 11), dt.date(2024, 1, 13)
+
+    def replay(store):
+        return sorted(tuple(r) for r in N.replay_backlog(store, pages, sd, gs, *days, f"{store.root}/pub").collect())
+
+    expected = replay(fresh_store(spark, seed))
+    assert len(expected) == 3 * len(N.DAILY_STEPS)
+    assert (dt.date(2024, 1, 12), "rejects", 1) in expected and (dt.date(2024, 1, 12), "new_games_from_results", 0) in expected
+    store, record, done = fresh_store(spark, seed), IG.record_load, []
+
+    def stopping(store, as_of):
+        record(store, as_of)
+        done.append(as_of)
+        if len(done) == 2:  # the second day is complete but not logged
+            raise InterruptedError(as_of)
+
+    monkeypatch.setattr(IG, "record_load", stopping)
+    with pytest.raises(InterruptedError):
+        replay(store)
+    assert replay(store) == expected
+    assert len(done) == 4

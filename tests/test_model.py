@@ -85,7 +85,8 @@ def test_grouped_rows_fit_like_the_rows_they_replace(spark):
     x = np.repeat(np.round(x[:40], 1), 5, axis=0)
     y = np.repeat(y[:40], 5)
     plain = M.fit(frame(spark, x, y))
-    grouped = M.fit(M.grouped_training_rows(frame(spark, x, y)), weight_col="weight")
+    rows = frame(spark, x, y).groupBy(*FT.FEATURES, "home_win").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    grouped = M.fit(rows, weight_col="weight")
     a = {r.term: r.coefficient for r in plain.coefficients(spark).collect()}
     b = {r.term: r.coefficient for r in grouped.coefficients(spark).collect()}
     assert grouped.n == plain.n == 200

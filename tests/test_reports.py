@@ -57,7 +57,7 @@ def test_recency_is_insertion_order(spark):
     preds = [(g[0], day, 0.7) for g in games]
     scores = [(g[0], 100, 90) for g in games]
     g, p, s = tables(spark, games, preds, scores)
-    recent = R.recent_outcomes(R.latest_outcome(R.prediction_outcomes(g, p, s))).collect()
+    recent = R.recent_outcomes(R.latest_outcome(g, p, s)).collect()
     assert len(recent) == 1000
     first = min(recent, key=lambda r: r.position)
     assert (first.position, first.game_id) == (1, 2000)
@@ -71,7 +71,7 @@ def test_latest_outcome_tie_breaks_and_ties(spark):
     preds = [(1, run, 0.4), (1, run, 0.6), (1, run - dt.timedelta(days=1), 0.9)]
     scores = [(1, 100, 100), (1, 100, 100)]
     g, p, s = tables(spark, games, preds, scores)
-    latest = R.latest_outcome(R.prediction_outcomes(g, p, s)).collect()
+    latest = R.latest_outcome(g, p, s).collect()
     assert len(latest) == 1
     r = latest[0]
     # a tie scores as a home loss; 0.6 predicts a home win
@@ -104,10 +104,10 @@ def test_trailing_accuracy_divides_first(spark):
     scores = [(i, 100, 90) for i in range(1, 202)]
     g, p, s = tables(spark, games, preds, scores)
     tr = {r.description: r for r in R.trailing_accuracy(
-        R.recent_outcomes(R.latest_outcome(R.prediction_outcomes(g, p, s)))).collect()}
+        R.recent_outcomes(R.latest_outcome(g, p, s))).collect()}
     assert tr["Last 200 Games"].hits == 115
     assert R.format_accuracy(R.trailing_accuracy(R.recent_outcomes(R.latest_outcome(
-        R.prediction_outcomes(g, p, s))))).where("game_count = 200").collect()[0] \
+        g, p, s)))).where("game_count = 200").collect()[0] \
         .accuracy_text == "57%"
 
 
