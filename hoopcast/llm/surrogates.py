@@ -23,7 +23,8 @@ from hoopcast.llm.frames import FILE, ROW
 
 MALE = "Mr|Herr|Monsieur|Señor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
-AFTER = r"(?<=\bpassword=)"
+AFTER = r"(?<=\b(?i:password)=)"
+HEX = "[0-9A-Fa-f]{32,}+"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]++(?:\.[\w-]++)+",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
@@ -31,7 +32,7 @@ PATTERNS = {
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "secret": AFTER + r"[^\s\"']++|\b[0-9a-f]{32,64}\b",
+    "secret": AFTER + rf"[^\s\"']++|\b{HEX}\b",
     "name": rf"(?<!\w)(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?",
 }
 """What an entity of each kind looks like, the first that fits counts."""
@@ -74,7 +75,7 @@ def _units(rows: DataFrame) -> DataFrame:
             .otherwise(F.concat_ws("-", script, F.when(F.col("part") == last, "family").otherwise(gender))))
     entity = (F.when(F.col("kind") == "phone", F.expr("right(regexp_replace(unit, '[^0-9]', ''), 10)"))
               .when(F.col("kind").isin(*GROUPED), digits)
-              .when(F.col("kind").isin("key", "secret"), F.col("unit")).otherwise(F.lower("unit")))
+              .when(F.col("kind").isin("key", "secret") & ~F.col("unit").rlike(f"^{HEX}$"), F.col("unit")).otherwise(F.lower("unit")))
     return split.select("*", entity.alias("entity"), kind.alias("unit_kind")).drop("kind").withColumnRenamed("unit_kind", "kind")
 
 
@@ -110,7 +111,8 @@ def _draw(secret: str) -> Column:
              .when(F.col("kind") == "phone", phone)
              .when(F.col("kind") == "ip", F.concat_ws(".", number(F.lit(0), 223) + 1, number(F.lit(1), 256), number(F.lit(2), 256), number(F.lit(3), 254) + 1))
              .when(F.col("kind") == "key", F.concat(F.lit("AKIA"), F.substr(like(entity), F.lit(5))))
-             .when(entity.rlike("^[0-9a-f]+$") & (F.col("kind") == "secret"), F.substr(noise, F.lit(1), F.length(entity)))
+             .when(entity.rlike("^[0-9a-f]+$") & (F.col("kind") == "secret"),
+                   F.substr(F.repeat(noise, F.ceil(F.length(entity) / 128).cast("int")), F.lit(1), F.length(entity)))
              .when(F.col("kind") == "title", entity))
     for script, (first, middle, endings) in SYLLABLES.items():
         pick = lambda words, at: F.element_at(F.array(*map(F.lit, words.split())), number(at, len(words.split())) + 1)
@@ -149,6 +151,7 @@ def _written(unit: Column, surrogate: Column) -> Column:
         return F.when(c.rlike("[0-9]") & (before >= ahead), F.substr(surrogate, before - ahead + 1, F.lit(1))).otherwise(c)
 
     return (F.when(F.col("kind").isin(*GROUPED), F.array_join(F.transform(F.split(unit, ""), put), ""))
+            .when((F.col("kind") == "secret") & unit.rlike(f"^{HEX}$") & unit.rlike("[A-F]") & (unit == F.upper(unit)), F.upper(surrogate))
             .when(F.col("kind").isin("key", "secret"), surrogate)
             .when(F.col("kind") == "title", unit)
             .when((unit == F.upper(unit)) & (F.length(unit) > 1) & unit.rlike(r"\p{L}"), F.upper(surrogate))

@@ -128,3 +128,19 @@ def test_surrogates_keep_kind_identity_and_layout(spark, work, odd):
     names = re.match(r"Mr\. (\w+) (\w+) and Frau (\w+); Mrs ([A-Z]+) (\w+), Господин ([А-Яа-я]+) ([А-Яа-я]+)\.", text[103])
     assert names[2] == names[3] and "Smith" not in text[103] and "abc123" not in text[103]
     assert text[104] == private[4]
+
+
+def _replaced(spark, work, texts: list[str]) -> list[str]:
+    docs = frames.on_files(documents(spark, list(enumerate(texts))), work)
+    return [r.text for r in surrogates.replace(docs, "key", work).orderBy("doc_id").collect()]
+
+
+def test_secrets_in_either_case_and_of_any_length(spark, work):
+    token = "9233a8ec" * 4  # this and the other secrets are made up for the test
+    texts = [f'TOKEN = "{token.upper()}"', f"token {token}", f"sum {'0a1b' * 32} end", f"{'C4' * 150}", "PASSWORD=Blue7Horse now"]
+    upper, lower, long, longer, password = _replaced(spark, work, texts)
+    assert re.fullmatch(r'TOKEN = "[0-9A-F]{32}"', upper) and token.upper() not in upper
+    assert lower == f"token {upper[9:-1].lower()}"
+    assert re.fullmatch("sum [0-9a-f]{128} end", long) and "0a1b0a1b" not in long
+    assert re.fullmatch("[0-9A-F]{300}", longer) and "C4C4C4" not in longer
+    assert re.fullmatch(r"PASSWORD=[A-Z][a-z]{3}\d[A-Z][a-z]{4} now", password) and "Blue7Horse" not in password
