@@ -37,7 +37,7 @@ PATTERNS = {
 }
 """What an entity of each kind looks like, the first that fits counts."""
 ANY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
-HINT = rf"[@\d]|{MALE}|{FEMALE}"
+HINT = rf"[@\d]|(?i:password)=|[A-Fa-f]{{32}}|{MALE}|{FEMALE}"
 """Every entity holds one of these; texts without are left alone at once."""
 GROUPED = ("card", "phone", "ssn")
 """Kinds whose punctuation is only layout."""

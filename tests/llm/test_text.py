@@ -144,3 +144,11 @@ def test_secrets_in_either_case_and_of_any_length(spark, work):
     assert re.fullmatch("sum [0-9a-f]{128} end", long) and "0a1b0a1b" not in long
     assert re.fullmatch("[0-9A-F]{300}", longer) and "C4C4C4" not in longer
     assert re.fullmatch(r"PASSWORD=[A-Z][a-z]{3}\d[A-Z][a-z]{4} now", password) and "Blue7Horse" not in password
+
+
+def test_secrets_of_letters_alone(spark, work):
+    texts = ["login password=correcthorse", "token " + "abcdef" * 6, "nothing private"]  # made up for the test
+    password, token, plain = _replaced(spark, work, texts)
+    assert re.fullmatch("login password=[a-z]{12}", password) and "correcthorse" not in password
+    assert re.fullmatch("token [0-9a-f]{36}", token) and "abcdefabcdef" not in token
+    assert plain == texts[2]
