@@ -4,6 +4,8 @@ Entities are e-mail addresses, card numbers, phone numbers, IPv4 addresses,
 social security numbers, access keys, secrets and names after a form of
 address.  An entity's surrogate follows from a secret key and the entity
 alone, so every mention, in any document and any spacing, is replaced alike.
+A name that follows a form of address is replaced wherever its document repeats
+it, also without the form of address.
 Surrogates keep the kind: a card number passes its check digit, digits and
 letters stand where they stood, and a name keeps its gender, script and case.
 
@@ -15,7 +17,7 @@ are shuffled, and texts with entities once to receive their replacements.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.llm import frames
@@ -23,6 +25,11 @@ from hoopcast.llm.frames import FILE, ROW
 
 MALE = "Mr|Herr|Monsieur|Señor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
+TITLES = f"{MALE}|{FEMALE}"
+NO_NAMES = ("AND|OR|BUT|NOT|IS|WAS|HAS|HAD|WHO|OF|AT|FOR|FROM|WITH|UND|ODER|IST|WAR|HAT|MIT|AUS|"
+            "ET|OU|EST|DANS|AVEC|ES|FUE|CON|PARA|ИЛИ|НЕ|НА|БЫЛ|БЫЛА")
+"""Words that often stand beside a name; in upper-case text only the word itself tells them from one."""
+WORD = rf"(?!(?:{NO_NAMES})\b)\p{{Lu}}(?:\p{{L}}|['-](?![sS]\b)\p{{L}})++"
 AFTER = r"(?<=\b(?i:password)=)"
 HEX = "[0-9A-Fa-f]{32,}+"
 PATTERNS = {
@@ -33,11 +40,11 @@ PATTERNS = {
     "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "secret": AFTER + rf"[^\s\"']++|\b{HEX}\b",
-    "name": rf"(?<!\w)(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?",
+    "name": rf"(?<!\w)(?:{TITLES}|(?:{TITLES.upper()})(?=\.| \p{{Lu}}{{2}}))\.? {WORD}(?: {WORD})?",
 }
 """What an entity of each kind looks like, the first that fits counts."""
 ANY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
-HINT = rf"[@\d]|(?i:password)=|[A-Fa-f]{{32}}|{MALE}|{FEMALE}"
+HINT = rf"[@\d]|(?i:password)=|[A-Fa-f]{{32}}|{TITLES}|{TITLES.upper()}"
 """Every entity holds one of these; texts without are left alone at once."""
 GROUPED = ("card", "phone", "ssn")
 """Kinds whose punctuation is only layout."""
@@ -52,6 +59,18 @@ SYLLABLES = {  # beginnings, middles and the endings of male, female and family
 }
 
 
+def _names(text: Column) -> Column:
+    """The words, in lower case, that follow a form of address in ``text``."""
+    titled = F.regexp_extract_all(text, F.lit(f"(?U){PATTERNS['name']}"), F.lit(0))
+    return F.array_distinct(F.flatten(F.transform(titled, lambda t: F.slice(F.split(F.lower(t), " "), 2, 2))))
+
+
+def _pattern(names: Column) -> Column:
+    """``ANY``, or one of ``names`` by itself with a capital; longer names come before their beginnings."""
+    alone = F.transform(F.sort_array(names, False), lambda n: F.concat(F.lit(r"|(?<!\w)(?=\p{Lu})(?i:"), n, F.lit(r")(?!\w)")))
+    return F.concat(F.lit(ANY), F.array_join(alone, ""))
+
+
 def _kind(mention: Column) -> Column:
     kind = F.lit("name")
     for name, pattern in reversed(list(PATTERNS.items())[:-1]):
@@ -68,11 +87,14 @@ def _units(rows: DataFrame) -> DataFrame:
     split = rows.select("*", F.posexplode(F.when(F.col("kind") == "name", F.split("mention", " "))
                                           .otherwise(F.array("mention"))).alias("part", "unit"))
     name, last = F.col("kind") == "name", F.size(F.split("mention", " ")) - 1
-    gender = F.when(F.col("mention").rlike(f"^(?:{FEMALE})\\b"), "female").otherwise("male")
+    gender = F.when(F.col("mention").rlike(rf"^(?:{FEMALE}|{FEMALE.upper()})[. ]"), "female").otherwise("male")
+    own = F.when(last > 0, F.when(F.col("part") == last, "family").otherwise(gender))  # null for a name by itself
+    among = F.min(own).over(Window.partitionBy(FILE, ROW, F.lower("unit")))  # "family" comes first
+    role = F.when(own.isNull() | (among == "family"), F.coalesce(among, F.lit("family"))).otherwise(own)
     script = F.when(F.col("unit").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     digits = F.regexp_replace("unit", r"\D", "")
-    kind = (F.when(~name, F.col("kind")).when(F.col("part") == 0, "title")
-            .otherwise(F.concat_ws("-", script, F.when(F.col("part") == last, "family").otherwise(gender))))
+    kind = (F.when(~name, F.col("kind")).when((F.col("part") == 0) & (last > 0), "title")
+            .otherwise(F.concat_ws("-", script, role)))
     entity = (F.when(F.col("kind") == "phone", F.expr("right(regexp_replace(unit, '[^0-9]', ''), 10)"))
               .when(F.col("kind").isin(*GROUPED), digits)
               .when(F.col("kind").isin("key", "secret") & ~F.col("unit").rlike(f"^{HEX}$"), F.col("unit")).otherwise(F.lower("unit")))
@@ -160,9 +182,11 @@ def _written(unit: Column, surrogate: Column) -> Column:
 
 def mentions(docs: DataFrame) -> DataFrame:
     """Every entity as written: the row's address, ``at`` (its number there), ``mention`` and ``kind``."""
-    found = docs.where(F.col("text").rlike(HINT))
-    listed = frames.located(found, F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "mention"))
-    return listed.withColumn("kind", _kind(F.col("mention")))
+    found = frames.located(docs.where(F.col("text").rlike(HINT)), "text", _names(F.col("text")).alias("names"))
+    listed = found.select(FILE, ROW, "names", F.posexplode(F.regexp_extract_all("text", _pattern(F.col("names")), F.lit(0)))
+                          .alias("at", "mention"))
+    alone = F.array_contains("names", F.lower("mention"))
+    return listed.withColumn("kind", F.when(alone, "name").otherwise(_kind(F.col("mention")))).drop("names")
 
 
 def replace(docs: DataFrame, secret: str, work: str) -> DataFrame:
@@ -180,7 +204,7 @@ def replace(docs: DataFrame, secret: str, work: str) -> DataFrame:
             .select(FILE, ROW, F.col("n.new").alias("news")))
     has = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
     whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "replaced"]).alias("doc_")
-    between = F.split("doc_.text", ANY, -1)
+    between = F.split("doc_.text", _pattern(_names(F.col("doc_.text"))), -1)
     text = F.array_join(F.flatten(F.zip_with(between, F.concat("news", F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
     touched = (frames.located(docs.where(has), whole).join(news, [FILE, ROW])
                .select(F.col("doc_").withField("text", text).alias("doc_"), F.size("news").alias("replaced")))

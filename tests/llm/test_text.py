@@ -152,3 +152,15 @@ def test_secrets_of_letters_alone(spark, work):
     assert re.fullmatch("login password=[a-z]{12}", password) and "correcthorse" not in password
     assert re.fullmatch("token [0-9a-f]{36}", token) and "abcdefabcdef" not in token
     assert plain == texts[2]
+
+
+def test_names_are_replaced_wherever_a_document_repeats_them(spark, work):
+    texts = ["Smith rang. Mr. John Smith called. Later Smith paid John's bill, as SMITH's smith said.",  # made up for the test
+             "MR. SMITH AND MRS. MARY JONES CAME. LATER JONES AND SMITH PAID.", "Smith and Jones; MS Office", "Mr. Smith's car"]
+    mixed, upper, bare, owner = _replaced(spark, work, texts)
+    names = re.fullmatch(r"(\w+) rang\. Mr\. (\w+) (\w+) called\. Later (\w+) paid (\w+)'s bill, as ([A-Z]+)'s smith said\.", mixed)
+    family, first = names[1], names[2]
+    assert (names[3], names[4], names[5], names[6]) == (family, family, first, family.upper()) and "Smith" != family != first != "John"
+    loud = re.fullmatch(r"MR\. ([A-Z]+) AND MRS\. ([A-Z]+) ([A-Z]+) CAME\. LATER ([A-Z]+) AND ([A-Z]+) PAID\.", upper)
+    assert loud[1] == loud[5] == family.upper() and loud[3] == loud[4] != "JONES" and loud[2] != "MARY"
+    assert bare == texts[2] and owner == f"Mr. {family}'s car"
