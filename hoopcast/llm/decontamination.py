@@ -5,6 +5,8 @@ its zeros.  Benchmark and corpus positions with equal hashes are aligned, and
 the stretch around them counts as an overlap if ``WINDOW`` aligned words agree
 in at least ``SIMILARITY`` of them.  The two masks find every such window: two
 substituted words, wherever they stand in 13, leave one of the masks a place.
+Items shorter than a window have masks of their own for the same share of
+substitutions.  In scripts written without spaces every character is a word.
 
 The benchmark is the smaller side.  It is taken in blocks of bounded size,
 each sent to all tasks and met with every document where it lies, so texts
@@ -16,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,21 @@ LEAST_WORDS = 5
 """Shorter benchmark items say too little to tell a leak; they are passed over."""
 BLOCK_CHARS = 8_000_000
 REMEMBERED = 200_000
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+                      "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+"""Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters."""
+
+
+def split(text: str) -> list[str]:
+    """The raw words of ``text``."""
+    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
+
+
+def short_masks(words: int) -> list[np.ndarray]:
+    """Places in an item of so many words; whichever words are substituted, one of the masks has none of them."""
+    changed = words - math.ceil(SIMILARITY * words)
+    parts = np.array_split(np.arange(words), changed + 2)
+    return [np.concatenate(kept) for kept in combinations(parts, 2)]
 
 
 def word(raw: str) -> str:
@@ -60,26 +78,25 @@ class Block:
         self.known: dict[str, int] = {}
         self.items, starts, total = [], [], 0
         for item_id, text in items:
-            words = [w for w in map(word, text.split()) if w]
+            words = [w for w in map(word, split(text)) if w]
             if len(words) >= LEAST_WORDS:
                 starts.append(total)
                 total += len(words)
                 self.items.append((item_id, np.array([self.known.setdefault(w, len(self.known) + 1) for w in words])))
         self.starts = np.array(starts, np.int64)
-        seeds = [(np.flatnonzero([c == "1" for c in mask]), WINDOW, None) for mask in MASKS]
-        seeds += [(np.arange(n), n, n) for n in sorted({len(w) for _, w in self.items if len(w) < WINDOW})]
+        masks = [np.flatnonzero([c == "1" for c in mask]) for mask in MASKS]
+        short = {n: short_masks(n) for n in range(LEAST_WORDS, WINDOW)}
+        seeds: dict[tuple, list] = {}
+        for start, (_, ids) in zip(starts, self.items):
+            for places in short.get(len(ids), masks):
+                ones = places - places[0]
+                at = np.arange(len(ids) - ones[-1]) if len(ids) >= WINDOW else places[:1]
+                seeds.setdefault(tuple(ones.tolist()), []).append((self.hashes(ids, at, ones), at + start))
         self.seeds = []
-        for ones, least, exact in seeds:  # items shorter than a window must agree as a whole
-            hashes, places = [], []
-            for start, (_, ids) in zip(starts, self.items):
-                if len(ids) >= least and exact in (None, len(ids)):
-                    at = np.arange(len(ids) - ones[-1])
-                    hashes.append(self.hashes(ids, at, ones))
-                    places.append(at + start)
-            if hashes:
-                found, where = np.concatenate(hashes), np.concatenate(places)
-                order = np.argsort(found, kind="stable")
-                self.seeds.append((ones, found[order], where[order]))
+        for ones, hashed in seeds.items():
+            found, where = map(np.concatenate, zip(*hashed))
+            order = np.argsort(found, kind="stable")
+            self.seeds.append((np.array(ones), found[order], where[order]))
 
     @staticmethod
     def hashes(ids: np.ndarray, at: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -140,7 +157,7 @@ def _documents(block: Block, batches: Iterator[pa.RecordBatch]) -> Iterator[tupl
         found = []
         for _, texts in frames.texts(batch):
             for text in texts:
-                words = np.array([ids[w] for w in text.split()], np.int64)
+                words = np.array([ids[w] for w in split(text)], np.int64)
                 found.append(block.overlaps(words[words >= 0]))
         yield batch, found
 

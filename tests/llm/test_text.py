@@ -164,3 +164,24 @@ def test_names_are_replaced_wherever_a_document_repeats_them(spark, work):
     loud = re.fullmatch(r"MR\. ([A-Z]+) AND MRS\. ([A-Z]+) ([A-Z]+) CAME\. LATER ([A-Z]+) AND ([A-Z]+) PAID\.", upper)
     assert loud[1] == loud[5] == family.upper() and loud[3] == loud[4] != "JONES" and loud[2] != "MARY"
     assert bare == texts[2] and owner == f"Mr. {family}'s car"
+
+
+def test_short_benchmark_items_with_substitutions():
+    for count in range(decontamination.LEAST_WORDS, decontamination.WINDOW):
+        item = [f"w{k}" for k in range(count)]
+        block = decontamination.Block([(1, " ".join(item))])
+        ids = np.array([0, 0, *(block.known[w] for w in item), 0])
+        most = count // 5
+        for changed in combinations(range(count), most):
+            own = ids.copy()
+            own[np.array(changed) + 2] = 0
+            assert [tuple(r) for r in block.overlaps(own)] == [(1, 2, count, count - most)]
+        own[2:2 + most + 1] = 0
+        assert not block.overlaps(own)
+
+
+def test_benchmark_items_in_scripts_without_spaces(spark):
+    item = "水在标准大气压下的沸点是多少度"
+    docs = documents(spark, [(1, f"问题：{item}？答案"), (2, "今天天气很好我们去公园散步吧大家都很高兴")])
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.overlaps(docs, benchmark).collect()] == [(1, 7, 2, 15, 15)]
