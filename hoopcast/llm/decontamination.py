@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect, insort
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -72,17 +73,17 @@ class _Ids(dict):
 
 
 class Block:
-    """Spaced-seed hashes of some benchmark items (item_id, text)."""
+    """Spaced-seed hashes of some benchmark items (the item_ids of a text, text)."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[list[int | None], str]]):
         self.known: dict[str, int] = {}
         self.items, starts, total = [], [], 0
-        for item_id, text in items:
+        for item_ids, text in items:
             words = [w for w in map(word, split(text)) if w]
             if len(words) >= LEAST_WORDS:
                 starts.append(total)
                 total += len(words)
-                self.items.append((item_id, np.array([self.known.setdefault(w, len(self.known) + 1) for w in words])))
+                self.items.append((item_ids, np.array([self.known.setdefault(w, len(self.known) + 1) for w in words])))
         self.starts = np.array(starts, np.int64)
         masks = [np.flatnonzero([c == "1" for c in mask]) for mask in MASKS]
         short = {n: short_masks(n) for n in range(LEAST_WORDS, WINDOW)}
@@ -107,7 +108,10 @@ class Block:
         return total
 
     def overlaps(self, ids: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(item_id, first word, words, equal words) of the longest overlap with each item in a document."""
+        """(item_id, first word, words, equal words) of each separate overlap with each item in a document.
+
+        Where alignments with one item cover the same words, the one with most equal words counts.
+        """
         known, found = ids > 0, {}
         for ones, hashes, places in self.seeds:
             size = len(ids) - int(ones[-1])
@@ -126,29 +130,46 @@ class Block:
                 item = np.searchsorted(self.starts, where, "right") - 1
                 for k, shift in set(zip(item.tolist(), (at[i] - where + self.starts[item]).tolist())):
                     found.setdefault((k, shift), None)
-        best: dict[int, tuple] = {}
+        stretches: dict[int, list[tuple]] = {}
         for k, shift in found:
-            item_id, words = self.items[k]
+            words = self.items[k][1]
             a, b = max(0, -shift), min(len(words), len(ids) - shift)
             equal = words[a:b] == ids[a + shift:b + shift]
             wide = min(WINDOW, len(words))
             sums = np.concatenate([[0], np.cumsum(equal)])
             full = np.flatnonzero(sums[wide:] - sums[:-wide] >= math.ceil(SIMILARITY * wide)) if len(equal) >= wide else []
             if len(full):
-                start, end = int(full[0]), int(full[-1]) + wide
-                row = (int(sums[end] - sums[start]), end - start, -(a + shift + start))
-                best[k] = max(best.get(k, row), row)
-        return [(self.items[k][0], -first, length, same) for k, (same, length, first) in sorted(best.items())]
+                for run in np.split(full, np.flatnonzero(np.diff(full) > wide) + 1):
+                    start, end = int(run[0]), int(run[-1]) + wide
+                    own, first = np.flatnonzero(equal[start:end]), a + shift + start
+                    stretches.setdefault(k, []).append((int(sums[end] - sums[start]), end - start, -first,
+                                                        first + int(own[0]), first + int(own[-1]) + 1))
+        return [(item_id, first, end - first, same) for k, own in sorted(stretches.items())
+                for first, end, same in _separate(own) for item_id in self.items[k][0]]
+
+
+def _separate(stretches: list[tuple[int, ...]]) -> list[tuple[int, int, int]]:
+    """(first, end, equal) of those (equal, length, -first, first equal word, end of the last) apart from better ones.
+
+    Two are apart if the parts from their first to their last equal word are.
+    """
+    kept: list[tuple[int, ...]] = []
+    for same, length, first, low, high in sorted(stretches, reverse=True):
+        row = (low, high, -first, length - first, same)
+        at = bisect(kept, row)
+        if (at == 0 or kept[at - 1][1] <= low) and (at == len(kept) or high <= kept[at][0]):
+            insort(kept, row)
+    return [row[2:] for row in kept]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Block]:
-    """The distinct items in blocks of bounded size; equal texts go by their smallest item_id."""
-    items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    """The distinct items in blocks of bounded size; each with all its item_ids."""
+    items = benchmark.where("text is not null").groupBy("text").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = math.ceil(chars / BLOCK_CHARS)
     for k in range(count):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == k)
-        yield Block(sorted((tuple(r) for r in part.select("item_id", "text").collect()), key=lambda r: (str(r[0]), r[1])))
+        yield Block(sorted(((r.item_ids or [None], r.text) for r in part.collect()), key=lambda r: r[1]))
 
 
 def _documents(block: Block, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[tuple]]]]:
@@ -163,7 +184,7 @@ def _documents(block: Block, batches: Iterator[pa.RecordBatch]) -> Iterator[tupl
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Each document and benchmark item that share a passage: one row per row of ``docs`` and item text.
+    """Each document and benchmark item that share passages: one row per row of ``docs``, item and separate passage.
 
     doc_id, item_id, first_word (its number in the document), words, equal_words.
     Null and empty texts have none.

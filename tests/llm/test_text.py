@@ -90,7 +90,7 @@ def test_benchmark_passages(spark, odd):
     benchmark = spark.createDataFrame([(1, item), (2, item), (3, None), (4, ""), (5, "Short item, of six words"), (6, "the cat")],
                                       "item_id long, text string")
     found = {(r.doc_id, r.item_id): (r.first_word, r.words, r.equal_words) for r in decontamination.overlaps(docs, benchmark).collect()}
-    assert found == {(100, 1): (50, 30, 30), (101, 1): (50, 30, 27), (104, 5): (0, 5, 5)}
+    assert found == {(100, 1): (50, 30, 30), (100, 2): (50, 30, 30), (101, 1): (50, 30, 27), (101, 2): (50, 30, 27), (104, 5): (0, 5, 5)}
     clean = decontamination.clean(docs, benchmark)
     assert clean.schema == docs.schema and clean.count() == len(odd) + 2
     assert decontamination.overlaps(docs, benchmark.limit(0)).count() == 0
@@ -169,7 +169,7 @@ def test_names_are_replaced_wherever_a_document_repeats_them(spark, work):
 def test_short_benchmark_items_with_substitutions():
     for count in range(decontamination.LEAST_WORDS, decontamination.WINDOW):
         item = [f"w{k}" for k in range(count)]
-        block = decontamination.Block([(1, " ".join(item))])
+        block = decontamination.Block([([1], " ".join(item))])
         ids = np.array([0, 0, *(block.known[w] for w in item), 0])
         most = count // 5
         for changed in combinations(range(count), most):
@@ -185,3 +185,15 @@ def test_benchmark_items_in_scripts_without_spaces(spark):
     docs = documents(spark, [(1, f"问题：{item}？答案"), (2, "今天天气很好我们去公园散步吧大家都很高兴")])
     benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
     assert [tuple(r) for r in decontamination.overlaps(docs, benchmark).collect()] == [(1, 7, 2, 15, 15)]
+
+
+def test_every_separate_passage_of_an_item_is_listed():
+    item = [f"w{k}" for k in range(60)]
+    block = decontamination.Block([([1, 4], " ".join(item))])
+    ids, other = np.array([block.known[w] for w in item]), np.zeros(20, int)
+    for between in (other, other[:0]):
+        found = block.overlaps(np.concatenate([ids[:15], between, ids[40:], between, ids[:15]]))
+        assert [(r[0], r[3]) for r in found] == [(i, equal) for equal in (15, 20, 15) for i in (1, 4)]
+    gap = ids.copy()
+    gap[20:40] = 0
+    assert [r[0] for r in block.overlaps(gap)] == [1, 4, 1, 4]
