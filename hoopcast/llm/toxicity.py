@@ -26,6 +26,8 @@ from hoopcast.llm import frames, learning
 
 LENGTH, STRIDE = 32, 24
 """Words in a window, and from one window's start to the next."""
+LONGEST = 24
+"""Characters in a word; longer ones, as in scripts without spaces, are read in pieces."""
 STATE, VECTOR = 8, 10
 WORDS, PAIRS = 1 << 16, 1 << 12
 TOXIC, CLEAN, MOST_CHARS = 1200, 3600, 8_000
@@ -61,6 +63,14 @@ def hashed(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array([zlib.crc32(w) for w in spelled]) % WORDS, pairs, sizes - 1
 
 
+def split(text: str) -> list[str]:
+    """The words of ``text``, long ones in successive pieces."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [w[k:k + LONGEST] for w in words for k in range(0, len(w), LONGEST)]
+
+
 def windows(rows: list[int]) -> np.ndarray:
     """Overlapping windows over a text's word rows; one of padding if it has none."""
     count = max(1, -(-(len(rows) - LENGTH) // STRIDE) + 1)
@@ -173,7 +183,7 @@ def train(examples: list[tuple[str, int]], steps: int = STEPS) -> Network:
     """A network fitted to (text, label) pairs; the same input gives the same network."""
     network, rng = Network(), np.random.default_rng(3)
     words = network.known
-    bags = {label: [windows([words[w] for w in text.split()]) for text, own in examples if own == label] for label in (0, 1)}
+    bags = {label: [windows([words[w] for w in split(text)]) for text, own in examples if own == label] for label in (0, 1)}
     if not bags[0] or not bags[1]:
         network.weights["out"][:] = 0
         network.weights["base"][:] = 4.0 if bags[1] else -4.0
@@ -205,7 +215,7 @@ def score(network: Network, texts: list[str]) -> tuple[np.ndarray]:
     """The toxicity of each whole text, 0 to 1; an empty one is scored as a window of padding."""
     if len(network.known) > REMEMBERED:
         network.forget()
-    rows = [windows(list(map(network.known.__getitem__, t.split()))) for t in texts]
+    rows = [windows(list(map(network.known.__getitem__, split(t)))) for t in texts]
     starts = np.cumsum([0] + [len(r) for r in rows[:-1]])
     return (sigmoid(np.maximum.reduceat(network.logits(np.concatenate(rows)), starts)).astype(np.float64),)
 

@@ -197,3 +197,12 @@ def test_every_separate_passage_of_an_item_is_listed():
     gap = ids.copy()
     gap[20:40] = 0
     assert [r[0] for r in block.overlaps(gap)] == [1, 4, 1, 4]
+
+
+def test_passages_of_texts_without_spaces_are_scored_by_themselves():
+    rng, network = random.Random(6), toxicity.Network()
+    wide, step = toxicity.LENGTH * toxicity.LONGEST, toxicity.STRIDE * toxicity.LONGEST
+    text = "".join(rng.choices("абвгдежзиклмнопрст", k=wide + 5 * step))
+    passages = [text[k * step:k * step + wide] for k in range(6)]
+    alone = toxicity.score(network, passages)[0]
+    assert np.isclose(toxicity.score(network, [text])[0][0], alone.max(), atol=1e-6) and np.ptp(alone) > 1e-4
