@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast import session
-from hoopcast.llm import (decontamination, exact_dedup, frames, language_id, learning, packing, quality, sharding,
-                          simhash, surrogates, token_files, toxicity, wordpieces)
+from hoopcast.llm import (decontamination, exact_dedup, frames, language_id, learning, packing, passages, quality,
+                          sharding, simhash, surrogates, token_files, toxicity, wordpieces)
 
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
 END_ID = 1
@@ -96,3 +96,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     work = session.new_work_dir(spark, "exact")
     found = exact_dedup.copies(frames.on_files(frames.read(spark, folder, "documents"), work), work)
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words, how many of them stand in passages that earlier documents have, and a digest of the rest."""
+    found = passages.without_repeats(frames.read(spark, folder, "documents"), session.new_work_dir(spark, "passages"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
