@@ -20,7 +20,9 @@ A load is safe to repeat with the same ``as_of``: games, scores and
 forecasts are anti-joined against the store before they are appended, and
 the page batch starts after the last load completed *before* ``as_of``, so
 a run stopped between two writes picks up the same pages and writes only
-what is missing.
+what is missing.  Loads are logged when they start and when they are
+complete, so a later load can tell which ones were stopped and finish them
+first, each at its own ``as_of`` (see :func:`unfinished_loads`).
 """
 
 from __future__ import annotations
@@ -121,9 +123,25 @@ def load_start(store: TableStore, as_of: str):
     return games.unionByName(loads).agg(F.max("stamp")).collect()[0][0]
 
 
+def _log(store: TableStore, name: str, as_of: str) -> None:
+    store.append(name, store.spark.range(1).select(as_instant(as_of).alias("as_of")))
+
+
+def start_load(store: TableStore, as_of: str) -> None:
+    """Log that a load is about to write, so that it is finished even if it stops."""
+    _log(store, "started_loads", as_of)
+
+
 def record_load(store: TableStore, as_of: str) -> None:
     """Log a completed load, so the next one starts after its ``as_of``."""
-    store.append("loads", store.spark.range(1).select(as_instant(as_of).alias("as_of")))
+    _log(store, "loads", as_of)
+
+
+def unfinished_loads(store: TableStore, as_of: str) -> list[str]:
+    """The instants, in order, of loads before ``as_of`` that started but were never completed."""
+    started = store.read("started_loads").where(F.col("as_of") < as_instant(as_of)).distinct()
+    stopped = started.join(store.read("loads"), "as_of", "left_anti").orderBy("as_of")
+    return [r[0] for r in stopped.select(F.date_format("as_of", "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()]
 
 
 def batch_pages(pages: DataFrame, season_dates: DataFrame, game_source: DataFrame,

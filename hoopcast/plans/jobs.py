@@ -37,7 +37,7 @@ from hoopcast.plans.tables import Tables
 from hoopcast.schemas import KEY
 from hoopcast.sources import pages as P
 from hoopcast.sources.html import extract_rows as _extract
-from hoopcast.sources.tables import TableStore, is_file, materialize
+from hoopcast.sources.tables import TableStore, materialize
 from hoopcast.streaming import refresh as ST
 
 REPORT_AS_OF = "2024-03-15 05:30:00"
@@ -951,8 +951,5 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream every landed page through the load; keys it added or newly scored."""
     t = Tables(spark, tables_dir)
     store = t.store("stream")
-    pages = t.path("landed_pages")
-    one_file = is_file(spark, pages)  # a stream reads folders, so a single file is picked out of its own
-    ST.run(spark, tables_dir if one_file else pages, store, t.season_dates, t.game_source,
-           checkpoint=f"{store.root}/_stream", glob="landed_pages.parquet" if one_file else None)
-    return materialize(ST.changes(t.games, t.scores, store))
+    ST.run(t.landed_pages, store, t.season_dates, t.game_source, f"{store.root}/_stream")
+    return materialize(ST.changes(store))

@@ -12,7 +12,9 @@ The nightly cycle at ``as_of``:
 
 Appends go in the order games, scores, predictions, each anti-joined
 against the store first, so a cycle stopped between two writes and run
-again with the same ``as_of`` writes only what is missing.  A finished
+again with the same ``as_of`` writes only what is missing.  If it is not
+run again, the next cycle finishes it before its own work, at the stopped
+cycle's ``as_of``: the store ends as if nothing had stopped.  A finished
 cycle is logged in the store's ``loads`` table; the next cycle reads the
 pages fetched after it.
 """
@@ -66,20 +68,30 @@ def daily_run(store: TableStore, pages: DataFrame, season_dates: DataFrame,
     return _cycle(store, pages, season_dates, game_source, as_of, publish_dir)[1]
 
 
-def _cycle(store: TableStore, pages: DataFrame, season_dates: DataFrame,
-           game_source: DataFrame, as_of: str, publish_dir: str) -> tuple[IG.NightlyLoad, dict]:
-    batch = IG.open_batch(pages, season_dates, game_source, store, as_of)
-    load = IG.NightlyLoad(store, batch, as_of)
+def _load(store: TableStore, pages: DataFrame, season_dates: DataFrame,
+          game_source: DataFrame, as_of: str) -> IG.NightlyLoad:
+    """Everything a cycle stores: games, scores, forecasts and rejects."""
+    load = IG.NightlyLoad(store, IG.open_batch(pages, season_dates, game_source, store, as_of), as_of)
+    IG.start_load(store, as_of)
     load.ingest_results()
     load.refresh_forecasts()
     load.ingest_schedule()
     load.quarantine()
+    return load
+
+
+def _cycle(store: TableStore, pages: DataFrame, season_dates: DataFrame,
+           game_source: DataFrame, as_of: str, publish_dir: str) -> tuple[IG.NightlyLoad, dict]:
+    for stopped in IG.unfinished_loads(store, as_of):
+        _load(store, pages, season_dates, game_source, stopped)
+        IG.record_load(store, stopped)
+    load = _load(store, pages, season_dates, game_source, as_of)
     published = {r["report"]: r["row_count"]
                  for r in publish_reports(store, publish_dir, as_of).collect()}
     counts = {step: load.report.written.get(step, 0) for step in WRITE_STEPS}
     counts["board_rows"] = published["board"]
     counts["accuracy_rows"] = published["accuracy"]
-    counts["rejects"] = batch.rejects().count()
+    counts["rejects"] = load.batch.rejects().count()
     IG.record_load(store, as_of)
     return load, counts
 

@@ -83,6 +83,7 @@ TABLES = {
     "predictions": PREDICTIONS,
     "rejects": QUARANTINE,
     "loads": LOADS,
+    "started_loads": LOADS,
 }
 
 RESULT_COLUMNS = [f.name for f in SCORES.fields if f.name != "loaded_at"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,17 +47,45 @@ def check_schema(found: T.StructType, declared: T.StructType, path: str) -> None
             f"{path}: missing {missing}, unexpected {extra}, mistyped {wrong}")
 
 
-def _lacking(names: list[str]):
-    """A task function: of the files it gets, those whose footer lacks one of ``names``."""
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            short = []
-            for uri in batch.column(0).to_pylist():
-                store, path = fs.FileSystem.from_uri(uri)
-                if not set(names) <= set(pq.read_schema(path, filesystem=store).names):
-                    short.append(uri)
-            yield pa.RecordBatch.from_arrays([pa.array(short, pa.string())], ["path"])
-    return found
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+"""URI schemes that PyArrow knows under another name."""
+
+
+def arrow_file(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for ``uri`` and the path there; ValueError if it has none."""
+    scheme, colon, rest = uri.partition("://")
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}{colon}{rest}")
+
+
+def _footer_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's column names, or null where PyArrow cannot open it: its store may be one that only Spark reads."""
+    for batch in batches:
+        found = []
+        for uri in batch.column(0).to_pylist():
+            try:
+                store, path = arrow_file(uri)
+                found.append(pq.read_schema(path, filesystem=store).names)
+            except (OSError, ValueError, NotImplementedError):
+                found.append(None)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["path", "columns"])
+
+
+def _lacking(spark: SparkSession, files: list[str], names: list[str]) -> str | None:
+    """One of ``files`` whose footer lacks one of ``names``, if there is any.
+
+    Tasks read the footers.  Those that only Spark can open are read by Spark,
+    several at a time.
+    """
+    listed = spark.createDataFrame([(f,) for f in files], "path string").repartition(min(len(files), 64))
+    footers = listed.mapInArrow(_footer_columns, "path string, columns array<string>")
+    wanted = F.array(*[F.lit(n) for n in names])
+    suspect = footers.where(F.col("columns").isNull() | (F.size(F.array_except(wanted, "columns")) > 0)).collect()
+    for r in suspect:
+        if r["columns"] is not None:
+            return r["path"]
+    with ThreadPoolExecutor(16) as readers:
+        found = readers.map(lambda r: spark.read.parquet(r["path"]).columns, suspect)
+        return next((r["path"] for r, columns in zip(suspect, found) if not set(names) <= set(columns)), None)
 
 
 def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -65,6 +94,7 @@ def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
     The first footer tells of most mistakes.  Tasks then merge the footers of
     a folder, which shows columns of another type or name in any file, and
     look for files that lack a column, which a merge would fill with nulls.
+    ``path`` may be in any store that Spark reads.
     """
     first = spark.read.parquet(path)
     check_schema(first.schema, schema, path)
@@ -78,10 +108,8 @@ def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
             raise
         raise SchemaMismatch(f"{path}: files of different types") from error
     check_schema(merged, schema, path)
-    listed = spark.createDataFrame([(f,) for f in files], "path string").repartition(min(len(files), 64))
-    short = listed.mapInArrow(_lacking(schema.names), "path string").take(3)
-    if short:
-        raise SchemaMismatch(f"{short[0].path}: a column is missing")
+    if short := _lacking(spark, files, schema.names):
+        raise SchemaMismatch(f"{short}: a column is missing")
 
 
 def scan_table(spark: SparkSession, path: str | list[str],
@@ -99,12 +127,6 @@ def scan_table(spark: SparkSession, path: str | list[str],
     return spark.read.schema(schema).parquet(*paths)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, in whatever store Spark reads it from."""
-    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(at)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -205,5 +227,17 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def given(self, name: str) -> DataFrame:
+        """The seed's rows."""
+        schema, path = schemas.TABLES[name], self._checked_seed(name)
+        return self.spark.createDataFrame([], schema) if path is None else self.spark.read.schema(schema).parquet(path)
+
+    def appended(self, name: str) -> DataFrame:
+        """The rows stored on top of the seed."""
+        schema = schemas.TABLES[name]
+        if not table_exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def append(self, name: str, df: DataFrame, rows: int | None = None) -> None:
         append_table(df, self.path(name), schemas.TABLES[name], rows)

@@ -1,12 +1,17 @@
-"""The nightly load as a Structured Streaming query.
+"""The nightly load as a Structured Streaming query over landed pages.
 
-Landed pages are read as a file stream; every micro-batch runs the same
-load as the nightly cycle through ``foreachBatch``: pages selected by the
-URLs in force on their own date, results ingested, forecasts refreshed
-when scores arrived, schedules ingested, rejects quarantined.  A batch's
-``as_of`` is its highest ``fetched_at``, and within a batch the first copy
-of a game in landing order (page_id, row_no) wins, so the stored games and
-scores do not depend on how the stream is cut into batches.
+Pages are loaded in the order they landed, ``page_id``, whatever files they
+lie in.  So the stream carries notices: a small file for each range of page
+ids that holds pages, written in order.  Every micro-batch takes one notice,
+reads the pages of its range (the filter reaches the Parquet scan) and runs
+the same load as the nightly cycle through ``foreachBatch``: pages selected
+by the URLs in force on their own date, results ingested, forecasts refreshed
+when scores arrived, schedules ingested, rejects quarantined.  A range spans a
+fixed number of ids, which bounds a batch however many pages have landed.
+
+A batch's ``as_of`` is its highest ``fetched_at``, and the first copy of a
+game in landing order (page_id, row_no) wins, so the stored games and scores
+do not depend on how the stream is cut into batches.
 
 Progress lives in the query's checkpoint; every append is anti-joined
 against the store, so a batch replayed after a restart writes nothing
@@ -15,12 +20,18 @@ twice.  There is deliberately no watermark: a late score is still a score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast import schemas
 from hoopcast.operators import ingest as IG
-from hoopcast.sources.tables import TableStore
+from hoopcast.operators.joins import bounded_broadcast
+from hoopcast.schemas import KEY
+from hoopcast.sources.tables import TableStore, table_exists
+
+PAGES_PER_BATCH = 5_000
+"""Page ids that one batch spans, and so the most pages it loads."""
+
+NOTICE = "first_id long, last_id long"
 
 
 def load_batch(store: TableStore, batch_pages: DataFrame, season_dates: DataFrame,
@@ -41,64 +52,64 @@ def load_batch(store: TableStore, batch_pages: DataFrame, season_dates: DataFram
     return load.report.written
 
 
-def start(spark: SparkSession, landing: str, store: TableStore, season_dates: DataFrame,
-          game_source: DataFrame, checkpoint: str, files_per_batch: int | None = None,
-          glob: str | None = None):
-    """Start the stream over the Parquet files landing in ``landing``.
+def announce(pages: DataFrame, notices: str, pages_per_batch: int = PAGES_PER_BATCH) -> int:
+    """Write a notice for each range of ids with pages that no earlier notice covers; return how many.
 
-    Runs until every file present has been processed
-    (``trigger(availableNow=True)``); call again to pick up later files.
+    Ids grow with landing order, so pages that landed since the last call lie
+    after its last id.
+    """
+    spark = pages.sparkSession
+    if table_exists(spark, notices):
+        last = spark.read.schema(NOTICE).parquet(notices).agg(F.max("last_id")).first()[0]
+        pages = pages.where(F.col("page_id") > last)
+    ranges = (pages.groupBy(F.floor(F.col("page_id") / pages_per_batch).alias("range"))
+              .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")).orderBy("range").collect())
+    for r in ranges:  # one file after another: the stream takes files in the order they were written
+        spark.createDataFrame([(r["first_id"], r["last_id"])], NOTICE).coalesce(1).write.mode("append").parquet(notices)
+    return len(ranges)
+
+
+def run(pages: DataFrame, store: TableStore, season_dates: DataFrame, game_source: DataFrame,
+        progress: str, pages_per_batch: int = PAGES_PER_BATCH) -> None:
+    """Load every page of ``pages`` that was not loaded before, then return.
+
+    ``progress`` is a shared folder that holds the notices and the query's
+    checkpoint; call again with it to go on after a stop or after more pages
+    have landed.
     """
-    reader = spark.readStream.schema(schemas.LANDED_PAGES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(landing)
-
-    def each(batch_df: DataFrame, batch_id: int) -> None:
-        load_batch(store, batch_df, season_dates, game_source)
-
-    return (stream.writeStream.foreachBatch(each)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def run(spark: SparkSession, landing: str, store: TableStore, season_dates: DataFrame,
-        game_source: DataFrame, checkpoint: str, files_per_batch: int | None = None,
-        glob: str | None = None) -> None:
-    """Process everything that has landed, then return."""
-    query = start(spark, landing, store, season_dates, game_source, checkpoint,
-                  files_per_batch, glob)
+    spark, notices = pages.sparkSession, f"{progress}/notices"
+    announce(pages, notices, pages_per_batch)
+    if not table_exists(spark, notices):
+        return
+
+    def each(notice: DataFrame, batch_id: int) -> None:
+        # Some stores tell write times only to the second, so notices may swap: batch n loads the n-th range.
+        r = spark.read.schema(NOTICE).parquet(notices).orderBy("first_id").offset(batch_id).first()
+        load_batch(store, pages.where(F.col("page_id").between(r["first_id"], r["last_id"])), season_dates, game_source)
+
+    query = (spark.readStream.schema(NOTICE).option("maxFilesPerTrigger", 1).parquet(notices)
+             .writeStream.foreachBatch(each).option("checkpointLocation", f"{progress}/checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def changes(before_games: DataFrame, before_scores: DataFrame, store: TableStore) -> DataFrame:
-    """Keys the load added or newly scored, compared with the store it started from.
+def changes(store: TableStore) -> DataFrame:
+    """What loads have added to ``store`` on top of the tables it was given.
 
-    One row per key that was absent from ``before_games`` (new_game), or
-    stored only under ids with no score and scored since; hscore and
-    ascore come from the stored score, else null.
+    One row per key that the given tables lack (new_game), or that they hold
+    only under ids with no score and that was scored since; hscore and ascore
+    come from the stored score, else null.  It starts from the appended rows:
+    of the given tables only rows of the keys in question are joined.
     """
-    games = store.read("games")
-    scores = store.read("scores")
-    before_keys = before_games.select(*schemas.KEY).distinct()
-    scored_before = before_scores.select("game_id").distinct()
-    old = before_games.join(scored_before, "game_id", "left_semi").select(*schemas.KEY) \
-        .distinct()
-    new_scores = scores.join(scored_before, "game_id", "left_anti") \
-        .select("game_id", "hscore", "ascore")
-    per_key = (games.join(new_scores, "game_id", "left")
-               .groupBy(*schemas.KEY)
-               .agg(F.min(F.when(F.col("hscore").isNotNull(),
-                                 F.struct("game_id", "hscore", "ascore"))).alias("s")))
-    flagged = (per_key.join(before_keys.withColumn("_old", F.lit(True)), schemas.KEY, "left")
-               .join(old.withColumn("_scored_before", F.lit(True)), schemas.KEY, "left"))
-    new_game = F.col("_old").isNull()
-    scored = F.col("s").isNotNull()
-    keep = new_game | (scored & F.col("_scored_before").isNull())
-    return flagged.where(keep).select(
-        *schemas.KEY, new_game.alias("new_game"), scored.alias("scored"),
-        F.col("s.hscore").alias("hscore"), F.col("s.ascore").alias("ascore"))
+    new_games = store.appended("games").select(*KEY, F.lit(True).alias("new_game")).distinct()
+    scored = store.appended("scores").groupBy(*KEY).agg(F.min(F.struct("game_id", "hscore", "ascore")).alias("s"))
+    changed = new_games.join(scored, KEY, "full").withColumn("new_game", F.coalesce("new_game", F.lit(False)))
+    rescored = bounded_broadcast(changed.where("not new_game").select(*KEY))
+    twins = store.given("games").join(rescored, KEY, "left_semi").select("game_id", *KEY)
+    before = store.given("scores").select("game_id").join(bounded_broadcast(twins.select("game_id")), "game_id", "left_semi")
+    known = twins.join(before, "game_id", "left_semi").select(*KEY)
+    return changed.join(known, KEY, "left_anti").select(
+        *KEY, "new_game", F.col("s").isNotNull().alias("scored"), F.col("s.hscore").alias("hscore"),
+        F.col("s.ascore").alias("ascore"))

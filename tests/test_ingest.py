@@ -186,3 +186,51 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, monkeypatch):
         replay(store)
     assert replay(store) == expected
     assert len(done) == 4
+
+
+def test_a_stopped_load_is_finished_by_the_next_night(spark, monkeypatch):
+    """Stopped after its first or second games append, a night is left without scores or forecasts; the next one
+    leaves what two unbroken nights do."""
+    seed, pages, sd, gs = scenario(spark)
+    late = G.page([G.row(dt.datetime(2024, 1, 11, 20, 0), "Pine Bears", "River Hawks", score=G.box(88, 77)),
+                   G.row(None, "Mesa Foxes", "River Hawks", score=G.box(99, 98), esd="x")], results=True)
+    pages = pages.unionByName(G.landed(spark, [(12, G.RESULTS_URL, dt.datetime(2024, 1, 12, 5, 0), late)]))
+    nights, appended, append = (AS_OF, "2024-01-12 06:00:00"), [], TableStore.append
+
+    def counted(store, name, df, rows=None):
+        append(store, name, df, rows)
+        appended.append(name)
+        if len(appended) == stop:
+            raise InterruptedError(name)
+
+    def run(store, night):
+        N.daily_run(store, pages, sd, gs, night, f"{store.root}/pub")
+
+    def even(model, targets, as_of):
+        return targets.select("game_id", *IG.KEY, F.to_timestamp(F.lit(as_of)).alias("run_date"), F.lit(0.5).alias("win_pred"))
+
+    # Neither the model's numbers nor the reports matter here, and both take long.
+    monkeypatch.setattr(IG, "prepare", lambda scores: None)
+    monkeypatch.setattr(IG, "score", even)
+    monkeypatch.setattr(N, "publish_reports", lambda store, *_: spark.createDataFrame(
+        [("board", 0), ("accuracy", 0)], "report string, row_count long"))
+
+    def stored(store):
+        found = [sorted(map(tuple, store.read(name).collect()), key=str) for name in ("games", "scores", "rejects")]
+        return found, sorted((r.game_id, r.run_date, round(r.win_pred, 6)) for r in store.read("predictions").collect())
+
+    monkeypatch.setattr(TableStore, "append", counted)
+    whole, stop = fresh_store(spark, seed), 0
+    run(whole, nights[0])
+    steps = list(appended)
+    run(whole, nights[1])
+    expected = stored(whole)
+    assert steps[0] == "started_loads" and steps[-1] == "loads" and {"games", "scores", "predictions", "rejects"} <= set(steps)
+    for k in (k for k, name in enumerate(steps, start=1) if name == "games"):
+        store, stop = fresh_store(spark, seed), k
+        appended.clear()
+        with pytest.raises(InterruptedError):
+            run(store, nights[0])
+        stop = 0
+        run(store, nights[1])
+        assert stored(store) == expected, steps[:k]

@@ -71,3 +71,17 @@ def test_scan_fails_whichever_file_is_wrong(spark, odd_first, drop, cast):
         os.link(*glob.glob(f"{root}/{k}/*.parquet"), f"{root}/games/part-{k}.parquet")
     with pytest.raises(SchemaMismatch):
         scan_table(spark, f"{root}/games", schemas.GAMES)
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_tables_of_several_files_are_read_from_any_store(spark, scheme):
+    """A mounted view is a store that Spark reads and PyArrow does not."""
+    root = scratch()
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./in", f"file://{root}")
+    folder = {"file": f"file://{root}", "viewfs": "viewfs://tables/in"}[scheme] + "/games"
+    good = spark.createDataFrame([(k, dt.datetime(2024, 1, 1), "A", "B", None) for k in range(6)], schemas.GAMES).repartition(3)
+    good.write.parquet(f"{root}/games")
+    assert scan_table(spark, folder, schemas.GAMES).count() == 6
+    good.drop("away").coalesce(1).write.mode("append").parquet(f"{root}/games")
+    with pytest.raises(SchemaMismatch):
+        scan_table(spark, folder, schemas.GAMES)
