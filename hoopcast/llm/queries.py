@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' texts with personal data and secrets replaced by surrogates.
 
-    The key comes from the environment variable SURROGATE_KEY; without it,
-    surrogates are still consistent but anyone can recompute them.
+    The key comes from the environment variable SURROGATE_KEY; without it, a
+    random one is drawn, so surrogates are consistent within this run only.
     """
     work = session.new_work_dir(spark, "surrogates")
     docs = frames.on_files(frames.read(spark, folder, "documents"), work)
-    return surrogates.replace(docs, os.environ.get("SURROGATE_KEY", ""), work).select("doc_id", "text", "replaced")
+    return surrogates.replace(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(32), work).select("doc_id", "text", "replaced")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ address.  An entity's surrogate follows from a secret key and the entity
 alone, so every mention, in any document and any spacing, is replaced alike.
 A name that follows a form of address is replaced wherever its document repeats
 it, also without the form of address.
+A number is a card's only if it is grouped like one and passes the check digit.
 Surrogates keep the kind: a card number passes its check digit, digits and
 letters stand where they stood, and a name keeps its gender, script and case.
 
@@ -35,7 +36,8 @@ HEX = "[0-9A-Fa-f]{32,}+"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]++(?:\.[\w-]++)+",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card": r"(?<![\w.-])(?:[3-6]\d{12,18}|2[2-7]\d{14}|(?:[3-6]\d|2[2-7])\d\d(?:(?: \d{4}){3}|(?:-\d{4}){3})|"
+            r"3[47]\d\d(?: \d{6} |-\d{6}-)\d{5})(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
@@ -46,6 +48,8 @@ PATTERNS = {
 ANY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
 HINT = rf"[@\d]|(?i:password)=|[A-Fa-f]{{32}}|{TITLES}|{TITLES.upper()}"
 """Every entity holds one of these; texts without are left alone at once."""
+KEPT = ("title", "number")
+"""Kinds that stay as written: forms of address, and numbers that look like a card's but fail its check digit."""
 GROUPED = ("card", "phone", "ssn")
 """Kinds whose punctuation is only layout."""
 
@@ -71,6 +75,14 @@ def _pattern(names: Column) -> Column:
     return F.concat(F.lit(ANY), F.array_join(alone, ""))
 
 
+def _digit_sum(digits: Column, doubled: int) -> Column:
+    """The sum behind a card's check digit; from the right, every second digit from ``doubled`` (0 or 1) on counts twice."""
+    twice = lambda c: c.cast("int") * 2 % 10 + F.floor(c.cast("int") / 5)
+    values = F.transform(F.split(F.reverse(digits), ""),
+                         lambda c, i: F.when(i % 2 == doubled, twice(c)).otherwise(c.cast("int")).cast("int"))
+    return F.aggregate(values, F.lit(0), lambda a, x: a + x)
+
+
 def _kind(mention: Column) -> Column:
     kind = F.lit("name")
     for name, pattern in reversed(list(PATTERNS.items())[:-1]):
@@ -93,7 +105,7 @@ def _units(rows: DataFrame) -> DataFrame:
     role = F.when(own.isNull() | (among == "family"), F.coalesce(among, F.lit("family"))).otherwise(own)
     script = F.when(F.col("unit").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     digits = F.regexp_replace("unit", r"\D", "")
-    kind = (F.when(~name, F.col("kind")).when((F.col("part") == 0) & (last > 0), "title")
+    kind = (F.when((F.col("kind") == "card") & (_digit_sum(digits, 1) % 10 != 0), "number").when(~name, F.col("kind")).when((F.col("part") == 0) & (last > 0), "title")
             .otherwise(F.concat_ws("-", script, role)))
     entity = (F.when(F.col("kind") == "phone", F.expr("right(regexp_replace(unit, '[^0-9]', ''), 10)"))
               .when(F.col("kind").isin(*GROUPED), digits)
@@ -124,18 +136,16 @@ def _draw(secret: str) -> Column:
     host = F.translate(F.substring(F.sha2(F.concat_ws("|", F.lit(secret), domain), 256), 1, 10), "0123456789", "ghijklmnop")
     body = F.concat(F.substring(entity, 1, 1), F.expr("substring(entity, 2, length(entity) - 2)"))
     digits = F.concat(F.substring(entity, 1, 1), F.substr(like(body), F.lit(2)))
-    doubled = F.aggregate(F.transform(F.split(F.reverse(digits), ""), lambda c, i: F.when(i % 2 == 0, c.cast("int") * 2 % 10 + F.floor(c.cast("int") / 5))
-                          .otherwise(c.cast("int")).cast("int")), F.lit(0), lambda a, x: a + x)
     phone = F.concat(number(F.lit(61), 8) + 2, F.substr(like(entity), F.lit(2), F.lit(2)),
                      number(F.lit(62), 8) + 2, F.substr(like(entity), F.lit(5)))
     drawn = (F.when(F.col("kind") == "email", F.concat(like(F.substring_index(entity, "@", 1)), F.lit("@"), host, F.lit(".example")))
-             .when(F.col("kind") == "card", F.concat(digits, ((10 - doubled % 10) % 10).cast("string")))
+             .when(F.col("kind") == "card", F.concat(digits, ((10 - _digit_sum(digits, 0) % 10) % 10).cast("string")))
              .when(F.col("kind") == "phone", phone)
              .when(F.col("kind") == "ip", F.concat_ws(".", number(F.lit(0), 223) + 1, number(F.lit(1), 256), number(F.lit(2), 256), number(F.lit(3), 254) + 1))
              .when(F.col("kind") == "key", F.concat(F.lit("AKIA"), F.substr(like(entity), F.lit(5))))
              .when(entity.rlike("^[0-9a-f]+$") & (F.col("kind") == "secret"),
                    F.substr(F.repeat(noise, F.ceil(F.length(entity) / 128).cast("int")), F.lit(1), F.length(entity)))
-             .when(F.col("kind") == "title", entity))
+             .when(F.col("kind").isin(*KEPT), entity))
     for script, (first, middle, endings) in SYLLABLES.items():
         pick = lambda words, at: F.element_at(F.array(*map(F.lit, words.split())), number(at, len(words.split())) + 1)
         inner = F.array_join(F.transform(F.sequence(F.lit(1), F.col("attempt") + 1), lambda k: pick(middle, k)), "")
@@ -153,7 +163,7 @@ def assign(entities: DataFrame, secret: str, work: str, most_draws: int = 50) ->
     for k in range(1, most_draws):
         first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity")).alias("first"))
         taken = (drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
-                 .withColumn("clash", (F.col("kind") != "title") & (F.col("real").isNotNull() | (F.col("first.entity") != F.col("entity")))))
+                 .withColumn("clash", ~F.col("kind").isin(*KEPT) & (F.col("real").isNotNull() | (F.col("first.entity") != F.col("entity")))))
         taken = frames.saved(taken.drop("first", "real"), f"{work}/clashes-{k}")
         if taken.where("clash").isEmpty():
             return taken.select("kind", "entity", "surrogate")
@@ -175,7 +185,7 @@ def _written(unit: Column, surrogate: Column) -> Column:
     return (F.when(F.col("kind").isin(*GROUPED), F.array_join(F.transform(F.split(unit, ""), put), ""))
             .when((F.col("kind") == "secret") & unit.rlike(f"^{HEX}$") & unit.rlike("[A-F]") & (unit == F.upper(unit)), F.upper(surrogate))
             .when(F.col("kind").isin("key", "secret"), surrogate)
-            .when(F.col("kind") == "title", unit)
+            .when(F.col("kind").isin(*KEPT), unit)
             .when((unit == F.upper(unit)) & (F.length(unit) > 1) & unit.rlike(r"\p{L}"), F.upper(surrogate))
             .when(unit.rlike(r"^\p{Lu}"), F.initcap(surrogate)).otherwise(surrogate))
 
@@ -198,14 +208,16 @@ def replace(docs: DataFrame, secret: str, work: str) -> DataFrame:
     units = frames.saved(_units(mentions(docs)), f"{work}/mentions")
     chosen = assign(units, secret, work)
     written = units.join(chosen, ["kind", "entity"]).select(
-        FILE, ROW, "at", "part", _written(F.col("unit"), F.col("surrogate")).alias("new"))
-    parts = written.groupBy(FILE, ROW, "at").agg(F.sort_array(F.collect_list(F.struct("part", "new"))).alias("p"))
-    news = (parts.groupBy(FILE, ROW).agg(F.sort_array(F.collect_list(F.struct("at", F.array_join("p.new", " ").alias("new")))).alias("n"))
-            .select(FILE, ROW, F.col("n.new").alias("news")))
+        FILE, ROW, "at", "part", _written(F.col("unit"), F.col("surrogate")).alias("new"), (F.col("kind") != "number").alias("own"))
+    parts = written.groupBy(FILE, ROW, "at").agg(F.sort_array(F.collect_list(F.struct("part", "new"))).alias("p"), F.max("own").alias("own"))
+    news = (parts.groupBy(FILE, ROW)
+            .agg(F.sort_array(F.collect_list(F.struct("at", F.array_join("p.new", " ").alias("new")))).alias("n"),
+                 F.count_if("own").cast("int").alias("replaced_"))
+            .select(FILE, ROW, F.col("n.new").alias("news"), "replaced_"))
     has = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
     whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "replaced"]).alias("doc_")
     between = F.split("doc_.text", _pattern(_names(F.col("doc_.text"))), -1)
     text = F.array_join(F.flatten(F.zip_with(between, F.concat("news", F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
     touched = (frames.located(docs.where(has), whole).join(news, [FILE, ROW])
-               .select(F.col("doc_").withField("text", text).alias("doc_"), F.size("news").alias("replaced")))
+               .select(F.col("doc_").withField("text", text).alias("doc_"), F.col("replaced_").alias("replaced")))
     return touched.select("doc_.*", "replaced").union(docs.where(~has).select(whole).select("doc_.*", F.lit(0).alias("replaced")))

@@ -206,3 +206,17 @@ def test_passages_of_texts_without_spaces_are_scored_by_themselves():
     passages = [text[k * step:k * step + wide] for k in range(6)]
     alone = toxicity.score(network, passages)[0]
     assert np.isclose(toxicity.score(network, [text])[0][0], alone.max(), atol=1e-6) and np.ptp(alone) > 1e-4
+
+
+def test_only_real_card_numbers_are_replaced(spark, work):
+    """Times, years, book numbers and numbers without a valid check digit stay; all numbers are made up for the test."""
+    plain = ["at 1705017600000 ms", "in 2019 2020 2021 2022", "ISBN 978-3-16-148410-0", "run 20240315053000", "no 4111111111111112"]
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005"]
+    texts = [*enumerate(plain), *enumerate((f"pay {c} now" for c in cards), 10), (20, "4111111111111112 or 4111111111111111")]
+    rows = {r.doc_id: r for r in surrogates.replace(frames.on_files(documents(spark, texts), work), "key", work).collect()}
+    assert [(rows[k].text, rows[k].replaced) for k in range(len(plain))] == [(t, 0) for t in plain]
+    digits = [re.sub(r"\D", "", rows[k].text) for k in (10, 11, 12)]
+    assert len(set(digits)) == 1 and digits[0] != "4111111111111111"
+    assert all(c not in rows[k].text and rows[k].replaced == 1 for k, c in enumerate(cards, 10))
+    assert re.fullmatch(r"pay \d{4} \d{6} \d{5} now", rows[13].text)
+    assert rows[20].text == f"4111111111111112 or {digits[0]}" and rows[20].replaced == 1
