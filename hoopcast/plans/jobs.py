@@ -32,6 +32,7 @@ from hoopcast.operators import listing as L
 from hoopcast.operators import model as M
 from hoopcast.operators import ratings as RT
 from hoopcast.operators import reports as R
+from hoopcast.operators import seasons as SE
 from hoopcast.plans import nightly as N
 from hoopcast.plans.tables import Tables
 from hoopcast.schemas import KEY
@@ -885,6 +886,19 @@ def correct_scores(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF
     return out
 
 
+# -------------------------------------------------------------- seasons
+def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The teams of every season phase ranked by their results on all landed pages."""
+    t = Tables(spark, tables_dir)
+    return SE.standings(_classified_by_url(t, P.RESULTS), t.game_source)
+
+
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every game as the pages told it: announced, postponed, scored, corrected."""
+    t = Tables(spark, tables_dir)
+    return SE.history(SE.listed_pages(t.landed_pages, t.game_source))
+
+
 # ---------------------------------------------------------------- loads
 def _load(spark: SparkSession, tables_dir: str, label: str, as_of: str):
     t = Tables(spark, tables_dir)
