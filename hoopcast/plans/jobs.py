@@ -31,6 +31,7 @@ from hoopcast.operators import ingest as IG
 from hoopcast.operators import listing as L
 from hoopcast.operators import model as M
 from hoopcast.operators import ratings as RT
+from hoopcast.operators import repair as RP
 from hoopcast.operators import reports as R
 from hoopcast.operators import seasons as SE
 from hoopcast.plans import nightly as N
@@ -886,6 +887,22 @@ def correct_scores(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF
     return out
 
 
+def repair_store(spark: SparkSession, tables_dir: str, as_of: str = LOAD_AS_OF) -> DataFrame:
+    """Each game once, under its lowest id, with its result if the store or a page has one.
+
+    The repaired tables and the rejected rows are written to a store of their
+    own; the given tables stay as they are.
+    """
+    t = Tables(spark, tables_dir)
+    batch = IG.Batch.parse(_pages_of_kind(t, P.RESULTS))
+    done = RP.repair(batch.results(), t.games, t.scores, t.predictions, TM.as_instant(as_of))
+    store = TableStore(spark, f"{t.work_dir('repair')}/store")
+    for name in ("games", "scores", "predictions"):
+        store.append(name, getattr(done, name))
+    store.append("rejects", batch.rejects().withColumn("loaded_at", TM.as_instant(as_of)))
+    return done.report
+
+
 # -------------------------------------------------------------- seasons
 def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The teams of every season phase ranked by their results on all landed pages."""
