@@ -56,6 +56,15 @@ def scenario(spark):
     return seed, pages, sd, gs
 
 
+def even_forecasts(monkeypatch):
+    """Forecast 0.5 for every game: fitting the model takes long, and some tests do not need its numbers."""
+    def even(model, targets, as_of):
+        return targets.select("game_id", *IG.KEY, F.to_timestamp(F.lit(as_of)).alias("run_date"), F.lit(0.5).alias("win_pred"))
+
+    monkeypatch.setattr(IG, "prepare", lambda scores: None)
+    monkeypatch.setattr(IG, "score", even)
+
+
 def test_daily_run_loads_once_and_repeats_nothing(spark):
     seed, pages, sd, gs = scenario(spark)
     store = fresh_store(spark, seed)
@@ -206,12 +215,7 @@ def test_a_stopped_load_is_finished_by_the_next_night(spark, monkeypatch):
     def run(store, night):
         N.daily_run(store, pages, sd, gs, night, f"{store.root}/pub")
 
-    def even(model, targets, as_of):
-        return targets.select("game_id", *IG.KEY, F.to_timestamp(F.lit(as_of)).alias("run_date"), F.lit(0.5).alias("win_pred"))
-
-    # Neither the model's numbers nor the reports matter here, and both take long.
-    monkeypatch.setattr(IG, "prepare", lambda scores: None)
-    monkeypatch.setattr(IG, "score", even)
+    even_forecasts(monkeypatch)
     monkeypatch.setattr(N, "publish_reports", lambda store, *_: spark.createDataFrame(
         [("board", 0), ("accuracy", 0)], "report string, row_count long"))
 

@@ -13,7 +13,7 @@ from hoopcast.plans import jobs
 from hoopcast.sources.tables import TableStore
 from hoopcast.streaming import refresh as ST
 
-from test_ingest import scenario
+from test_ingest import even_forecasts, scenario
 
 
 def scratch() -> str:
@@ -46,7 +46,8 @@ def run_stream(spark, seed, pages, sd, gs, pages_per_batch, stop_after=None):
     return stored(store), sorted(tuple(r) for r in ST.changes(store).collect())
 
 
-def test_batching_and_restart_do_not_change_the_result(spark):
+def test_batching_and_restart_do_not_change_the_result(spark, monkeypatch):
+    even_forecasts(monkeypatch)
     seed, pages, sd, gs = scenario(spark)
     whole = run_stream(spark, seed, pages.orderBy("fetched_at"), sd, gs, 100)
     one_by_one = run_stream(spark, seed, pages, sd, gs, 1)
@@ -60,6 +61,7 @@ def test_batching_and_restart_do_not_change_the_result(spark):
 
 def test_pages_in_one_file_or_many_give_the_same_changes(spark, sf0001, monkeypatch):
     """The named job on the smallest tables, their pages once as one file and once as a folder of files."""
+    even_forecasts(monkeypatch)
     root = scratch()
     for name in os.listdir(sf0001):
         if name != "landed_pages.parquet":
@@ -71,13 +73,13 @@ def test_pages_in_one_file_or_many_give_the_same_changes(spark, sf0001, monkeypa
     assert {tuple(r) for r in jobs.incremental_refresh(spark, root).collect()} == whole
 
 
-def test_changes_leave_out_keys_that_were_scored_before(spark):
+def test_changes_leave_out_keys_that_were_scored_before(spark, monkeypatch):
     """A game stored under two ids, one of them scored: the load scores the other, which is no news of the game."""
+    even_forecasts(monkeypatch)
     seed, pages, sd, gs = scenario(spark)
-    extra = TableStore(spark, seed)
     game = spark.read.parquet(f"{seed}/games.parquet").where("game_id = 1")
     game.withColumn("game_id", F.lit(900).cast("long")).write.mode("append").parquet(f"{seed}/games.parquet")
-    store = TableStore(spark, f"{extra.root}/store", seed=seed)
+    store = TableStore(spark, f"{seed}/store", seed=seed)
     ST.run(pages, store, sd, gs, f"{store.root}/_stream")
     assert store.appended("scores").where("game_id = 900").count() == 1
     found = ST.changes(store)
