@@ -47,7 +47,7 @@ from hoopcast.sources.tables import materialize
 VAR_SMOOTHING = 1e-9
 """Share of the largest feature variance added to every naive Bayes variance."""
 
-_PARAM_FIELDS = (["day_index long", "status string", "only_label int", "n double"]
+_PARAM_FIELDS = (["model_id long", "status string", "only_label int", "n double"]
                  + [f"log_prior{c} double" for c in (0, 1)]
                  + [f"mean{c}_{j} double" for c in (0, 1) for j in range(6)]
                  + [f"var{c}_{j} double" for c in (0, 1) for j in range(6)]
@@ -112,15 +112,15 @@ def _logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 200) -> np.ndarray:
 
 
 def fit_window(pdf: pd.DataFrame, unstacked: bool = False) -> pd.DataFrame:
-    """Fit one day's stack on its window rows; one row of parameters.
+    """Fit one model's stack on its window rows; one row of parameters.
 
     With ``unstacked`` the logistic regression on the six features alone is
     fitted as well (the ``plain_`` parameters).
     """
-    day_index = int(pdf["day_index"].iloc[0])
+    model_id = int(pdf["model_id"].iloc[0])
     rows = pdf.dropna(subset=FEATURES)
     row = {name.split()[0]: None for name in _PARAM_FIELDS}
-    row["day_index"] = day_index
+    row["model_id"] = model_id
     row["n"] = float(len(rows))
     labels = sorted(set(rows["home_win"].astype(int)))
     if len(labels) < 2:
@@ -148,6 +148,11 @@ def fit_window(pdf: pd.DataFrame, unstacked: bool = False) -> pd.DataFrame:
     return pd.DataFrame([row])
 
 
+def fit_windows(train: DataFrame, unstacked: bool = False) -> DataFrame:
+    """The parameters of every model in ``train`` (model_id, home_win and the six features)."""
+    return train.groupBy("model_id").applyInPandas(lambda pdf: fit_window(pdf, unstacked), PARAM_SCHEMA)
+
+
 def _log_joint(c: int):
     total = F.col(f"log_prior{c}")
     for j, name in enumerate(FEATURES):
@@ -164,39 +169,42 @@ def _logistic_chance(intercept: str, weight: str, more: Column | float = 0.0) ->
     return 1.0 / (1.0 + F.exp(-z))
 
 
-def _win_pred() -> Column:
+def win_pred() -> Column:
+    """The stacked model's home-win chance of a row with features and parameters; null where one is missing."""
     nb_class = F.when(_log_joint(1) > _log_joint(0), 1.0).otherwise(0.0)
-    return _logistic_chance("intercept", "w_", F.col("w_6") * nb_class)
+    return F.when(_fitted(), _logistic_chance("intercept", "w_", F.col("w_6") * nb_class))
 
 
-def _side_stats(window_rows: DataFrame) -> DataFrame:
+def side_stats(window_rows: DataFrame) -> DataFrame:
+    """Each model's team statistics over its own window rows."""
     sides = F.explode(F.array(
         F.struct(F.lit("home").alias("side"), F.col("home").alias("team"),
                  F.col("hscore").alias("pf"), F.col("ascore").alias("pa")),
         F.struct(F.lit("away").alias("side"), F.col("away").alias("team"),
                  F.col("ascore").alias("pf"), F.col("hscore").alias("pa")))).alias("s")
-    rows = window_rows.select("day_index", sides, "hq1", "home_win") \
-        .select("day_index", "s.*", "hq1", "home_win")
+    rows = window_rows.select("model_id", sides, "hq1", "home_win") \
+        .select("model_id", "s.*", "hq1", "home_win")
     played = F.count("hq1").cast("double")
-    return rows.groupBy("day_index", "side", "team").agg(
+    return rows.groupBy("model_id", "side", "team").agg(
         F.try_divide(F.sum("pf").cast("double"), played).alias("points_for_avg"),
         F.try_divide(F.sum("pa").cast("double"), played).alias("points_against_avg"),
         F.try_divide(F.sum("home_win").cast("double"), played).alias("rate"))
 
 
-def _with_day_features(rows: DataFrame, stats: DataFrame) -> DataFrame:
+def with_model_features(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """``rows`` with the six team features as their own model sees them."""
     home = stats.where("side = 'home'").select(
-        "day_index", F.col("team").alias("home"),
+        "model_id", F.col("team").alias("home"),
         F.col("points_for_avg").alias("home_points_for"),
         F.col("points_against_avg").alias("home_points_against"),
         F.col("rate").alias("home_win_rate"))
     away = stats.where("side = 'away'").select(
-        "day_index", F.col("team").alias("away"),
+        "model_id", F.col("team").alias("away"),
         F.col("points_for_avg").alias("away_points_for"),
         F.col("points_against_avg").alias("away_points_against"),
         F.col("rate").alias("away_loss_rate"))
-    return rows.join(home, ["day_index", "home"], "left") \
-        .join(away, ["day_index", "away"], "left")
+    return rows.join(home, ["model_id", "home"], "left") \
+        .join(away, ["model_id", "away"], "left")
 
 
 def _daily_models(results: DataFrame, window_rows: int, unstacked: bool = False) -> DataFrame:
@@ -211,35 +219,34 @@ def _daily_models(results: DataFrame, window_rows: int, unstacked: bool = False)
     by_day = Window.orderBy("day")
     days = materialize(
         rows.groupBy("day").agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("day_index", F.row_number().over(by_day).cast("long"))
+        .withColumn("model_id", F.row_number().over(by_day).cast("long"))
         .withColumn("start", F.coalesce(F.sum("cnt").over(
             by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("last", F.col("start") + F.col("cnt"))
         .withColumn("lo", F.greatest(F.lit(1), F.col("start") - window_rows + 1)))
     members = (days.where(F.col("start") > 0)
-               .select(F.col("day_index"), "lo",
+               .select(F.col("model_id"), "lo",
                        F.explode(F.sequence(F.greatest(F.lit(1).cast("long"),
-                                                       F.col("day_index") - window_rows),
-                                            F.col("day_index") - 1)).alias("member_index")))
-    member_days = days.select(F.col("day_index").alias("member_index"),
+                                                       F.col("model_id") - window_rows),
+                                            F.col("model_id") - 1)).alias("member_index")))
+    member_days = days.select(F.col("model_id").alias("member_index"),
                               F.col("day").alias("member_day"), F.col("last").alias("m_last"))
     members = members.join(member_days, "member_index").where(F.col("m_last") >= F.col("lo")) \
-        .select("day_index", "lo", "member_day")
+        .select("model_id", "lo", "member_day")
 
     # Only a day's last rows can be in a later window, so no more of them meet the windows.
     ends = bounded_broadcast(days.select("day", "last"))
     recent = rows.join(ends, "day").where(F.col("g") > F.col("last") - window_rows)
     window = materialize(recent.withColumnRenamed("day", "member_day")
                          .join(members, "member_day").where(F.col("g") >= F.col("lo"))
-                         .select("day_index", "game_id", "home", "away", "hscore", "ascore",
+                         .select("model_id", "game_id", "home", "away", "hscore", "ascore",
                                  "hq1", "home_win"))
-    stats = materialize(_side_stats(window))
-    train = _with_day_features(window, stats).select("day_index", "home_win", *FEATURES)
-    params = materialize(train.groupBy("day_index").applyInPandas(
-        lambda pdf: fit_window(pdf, unstacked), PARAM_SCHEMA))
+    stats = materialize(side_stats(window))
+    train = with_model_features(window, stats).select("model_id", "home_win", *FEATURES)
+    params = materialize(fit_windows(train, unstacked))
 
-    targets = rows.join(bounded_broadcast(days.select("day", "day_index")), "day")
-    return _with_day_features(targets, stats).join(bounded_broadcast(params), "day_index", "left")
+    targets = rows.join(bounded_broadcast(days.select("day", "model_id")), "day")
+    return with_model_features(targets, stats).join(bounded_broadcast(params), "model_id", "left")
 
 
 def _fitted() -> Column:
@@ -254,7 +261,7 @@ def walk_forward(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFram
     on that side within the window).
     """
     scored = _daily_models(results, window_rows)
-    out = scored.select("day", "game_id", F.when(_fitted(), _win_pred()).alias("win_pred"), "home_win")
+    out = scored.select("day", "game_id", win_pred().alias("win_pred"), "home_win")
     return out.withColumn(
         "correct",
         F.when(F.col("win_pred").isNotNull(),
@@ -268,7 +275,7 @@ def compare_models(results: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFr
     'logistic' (without the naive Bayes class), 'naive_bayes' and
     'home_share' (the share of home wins among the day's training rows).
     """
-    chances = {"stacked": _win_pred(),
+    chances = {"stacked": win_pred(),
                "logistic": _logistic_chance("plain_intercept", "plain_w_"),
                "naive_bayes": 1.0 / (1.0 + F.exp(_log_joint(0) - _log_joint(1))),
                "home_share": F.exp("log_prior1")}

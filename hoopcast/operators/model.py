@@ -48,14 +48,19 @@ MAX_ITER = 500
 TOL = 1e-12
 
 
+def logistic(n: float) -> LogisticRegression:
+    """A regression of ``_label`` on ``features`` that penalises ``n`` games' summed log-loss as step 4 does."""
+    return LogisticRegression(featuresCol="features", labelCol="_label", family="binomial",
+                              regParam=1.0 / (PENALTY_C * n), elasticNetParam=0.0,
+                              standardization=False, fitIntercept=True,
+                              maxIter=MAX_ITER, tol=TOL)
+
+
 def _pipeline(n: float, weight_col: str | None) -> Pipeline:
     nb = NaiveBayes(modelType="gaussian", featuresCol="nb_features", labelCol="_label",
                     predictionCol="nb_class", rawPredictionCol="nb_raw",
                     probabilityCol="nb_probability")
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", family="binomial",
-                            regParam=1.0 / (PENALTY_C * n), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True,
-                            maxIter=MAX_ITER, tol=TOL)
+    lr = logistic(n)
     if weight_col:
         nb.setWeightCol(weight_col)
         lr.setWeightCol(weight_col)

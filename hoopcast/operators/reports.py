@@ -12,7 +12,7 @@ many versions never has them all in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.functions import cells as C
@@ -187,7 +187,38 @@ def accuracy_report(games: DataFrame, predictions: DataFrame, scores: DataFrame,
                            "exact_accuracy")
 
 
-def accuracy_history(games: DataFrame, predictions: DataFrame, scores: DataFrame) -> DataFrame:
+BLOCK_DAYS = 32
+"""Days over which :func:`accuracy_history` follows a game before its place is decided anew."""
+
+
+def _highest(rows: DataFrame, by: str, n: int) -> DataFrame:
+    """The ``n`` rows with the highest game_id per value of ``by``, with their position from 1."""
+    order = Window.partitionBy(by).orderBy(F.col("game_id").desc())
+    return rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+
+
+def _reported_games(since: DataFrame, first: Column, last: Column, n: int, block_days: int) -> DataFrame:
+    """(day, game_id, position): the ``n`` highest ids of the games known by each day from ``first`` to ``last``.
+
+    ``since`` has each game and the day it became known.  Days are taken in
+    blocks: only the ``n`` highest ids of all earlier blocks go on into one,
+    so a game is repeated for the days of a block, not for all later days.
+    """
+    block = F.floor(F.datediff("since", first) / block_days)
+    known = materialize(_highest(since.where(F.col("since") <= last), "since", n)
+                        .select("game_id", "since", block.alias("block")))
+    final = F.floor(F.datediff(last, first) / block_days)
+    later = (_highest(known, "block", n).where(F.col("block") < final)
+             .select("game_id", F.explode(F.sequence(F.col("block") + 1, final)).alias("block")))
+    start = F.date_add(first, (F.col("block") * block_days).cast("int"))
+    carried = _highest(later, "block", n).select("game_id", start.alias("since"), "block")
+    end = F.least(last, F.date_add(start, block_days - 1))
+    days = known.unionByName(carried).select("game_id", F.explode(F.sequence("since", end)).alias("day"))
+    return _highest(days, "day", n)
+
+
+def accuracy_history(games: DataFrame, predictions: DataFrame, scores: DataFrame,
+                     block_days: int = BLOCK_DAYS) -> DataFrame:
     """The accuracy report as it stood at the end of every day since the first forecast.
 
     A day's report knows the forecasts run and the scores loaded by that day
@@ -209,12 +240,7 @@ def accuracy_history(games: DataFrame, predictions: DataFrame, scores: DataFrame
              .join(results.groupBy("game_id").agg(F.min("known").alias("scored_on")), "game_id")
              .join(games.select("game_id"), "game_id", "left_semi")
              .select("game_id", F.greatest("forecast_on", "scored_on").alias("since")))
-    newest = F.row_number().over(Window.partitionBy("since").orderBy(F.col("game_id").desc()))
-    followed = since.withColumn("rank", newest).where(F.col("rank") <= longest).where(F.col("since") <= last)
-    position = F.row_number().over(Window.partitionBy("day").orderBy(F.col("game_id").desc()))
-    reported = materialize(
-        followed.select("game_id", F.explode(F.sequence("since", last)).alias("day"))
-        .withColumn("position", position).where(F.col("position") <= longest))
+    reported = materialize(_reported_games(since, first, last, longest, block_days))
 
     def as_known(rows: DataFrame, versions: DataFrame, value: str) -> DataFrame:
         """``rows`` with the greatest ``value`` that was known on their day."""

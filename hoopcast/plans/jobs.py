@@ -28,6 +28,7 @@ from hoopcast.operators import backtest as BT
 from hoopcast.operators import features as FT
 from hoopcast.operators import forecast as FC
 from hoopcast.operators import ingest as IG
+from hoopcast.operators import leagues as LG
 from hoopcast.operators import listing as L
 from hoopcast.operators import model as M
 from hoopcast.operators import ratings as RT
@@ -40,6 +41,7 @@ from hoopcast.schemas import KEY
 from hoopcast.sources import pages as P
 from hoopcast.sources.html import extract_rows as _extract
 from hoopcast.sources.tables import TableStore, materialize
+from hoopcast.streaming import live as LV
 from hoopcast.streaming import refresh as ST
 
 REPORT_AS_OF = "2024-03-15 05:30:00"
@@ -659,6 +661,12 @@ def backtest_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BT.backtest_accuracy(walk_forward_backtest(spark, tables_dir))
 
 
+def league_forecasts(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The home-win probability of each upcoming game by a model of its own league."""
+    t = Tables(spark, tables_dir)
+    return LG.league_forecasts(t.scores, t.games, FC.upcoming(t.games, as_of))
+
+
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stacked model against its parts and against always backing the home side."""
     return BT.compare_models(FT.distinct_rows(Tables(spark, tables_dir).scores))
@@ -984,3 +992,9 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = t.store("stream")
     ST.run(t.landed_pages, store, t.season_dates, t.game_source, f"{store.root}/_stream")
     return materialize(ST.changes(store))
+
+
+def live_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every landed page; the home-win chance of each game in progress on it."""
+    t = Tables(spark, tables_dir)
+    return LV.run(spark, t.path("landed_pages"), t.game_source, LV.lead_models(t.scores), t.work_dir("live"))

@@ -117,3 +117,23 @@ def test_named_jobs_answer_for_another_date(spark, sf001):
     assert due > {r.game_id for r in jobs.filter_upcoming(spark, sf001).collect()}
     assert {r.game_id for r in jobs.forecast(spark, sf001, as_of=early).collect()} == due
     assert jobs.forecast_board(spark, sf001, early).count() > jobs.forecast_board(spark, sf001).count()
+
+
+def test_history_repeats_each_day_s_report(spark):
+    """A game a day and late scores over 70 days, reported in blocks of 7, 32 and 100 days."""
+    first = dt.datetime(2024, 1, 1, 12)
+    day = dt.timedelta(days=1)
+    ids = [(i * 37) % 211 for i in range(1, 211)]
+    games = [(i, first, "H", "A") for i in ids]
+    preds = [(i, first + (k // 3) * day, 0.2 + 0.6 * (i % 2)) for k, i in enumerate(ids)]
+    preds += [(i, first + (k // 3 + 9) * day, 0.9) for k, i in enumerate(ids) if i % 5 == 0 and k < 180]
+    scores = [(i, 100, 90 + i % 20, None if i % 7 == 0 else first + (k // 3 + i % 4) * day) for k, i in enumerate(ids)]
+    g, p, _ = tables(spark, games, preds, [])
+    s = spark.createDataFrame(scores, f"{SCORES}, loaded_at timestamp")
+    found = {n: {tuple(r) for r in R.accuracy_history(g, p, s, n).collect()} for n in (7, 32, 100)}
+    assert found[7] == found[32] == found[100] and len(found[7]) == 3 * 70
+    for k in (0, 6, 7, 31, 32, 50, 69):
+        end = (first + k * day).date()
+        known = R.accuracy_report(g, p.where(f"date(run_date) <= '{end}'"),
+                                  s.where(f"loaded_at is null or date(loaded_at) <= '{end}'"))
+        assert {tuple(r) for r in known.collect()} == {r[1:] for r in found[7] if r[0] == end}
