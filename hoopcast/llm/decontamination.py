@@ -30,9 +30,10 @@ from hoopcast.llm import frames
 
 MASKS = ["11010111", "11010010011"]
 WINDOW, SIMILARITY = 13, 0.8
-LEAST_WORDS = 5
-"""Shorter benchmark items say too little to tell a leak; they are passed over."""
-BLOCK_CHARS = 8_000_000
+LEAST_WORDS = 3
+"""Shorter benchmark items are passed over unless asked for: a word or two stand in many texts by chance."""
+BLOCK_CHARS = 32_000_000
+"""Benchmark text met in one pass over the corpus; it takes some 200 MB in each Python worker."""
 REMEMBERED = 200_000
 UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
@@ -75,24 +76,25 @@ class _Ids(dict):
 class Block:
     """Spaced-seed hashes of some benchmark items (the item_ids of a text, text)."""
 
-    def __init__(self, items: list[tuple[list[int | None], str]]):
+    def __init__(self, items: list[tuple[list[int | None], str]], least_words: int = LEAST_WORDS):
         self.known: dict[str, int] = {}
         self.items, starts, total = [], [], 0
         for item_ids, text in items:
             words = [w for w in map(word, split(text)) if w]
-            if len(words) >= LEAST_WORDS:
+            if len(words) >= max(1, least_words):
                 starts.append(total)
                 total += len(words)
-                self.items.append((item_ids, np.array([self.known.setdefault(w, len(self.known) + 1) for w in words])))
+                ids = [self.known.setdefault(w, len(self.known) + 1) for w in words]
+                self.items.append((item_ids, np.array(ids, np.int32)))
         self.starts = np.array(starts, np.int64)
         masks = [np.flatnonzero([c == "1" for c in mask]) for mask in MASKS]
-        short = {n: short_masks(n) for n in range(LEAST_WORDS, WINDOW)}
+        short = {n: short_masks(n) for n in range(1, WINDOW)}
         seeds: dict[tuple, list] = {}
         for start, (_, ids) in zip(starts, self.items):
             for places in short.get(len(ids), masks):
                 ones = places - places[0]
                 at = np.arange(len(ids) - ones[-1]) if len(ids) >= WINDOW else places[:1]
-                seeds.setdefault(tuple(ones.tolist()), []).append((self.hashes(ids, at, ones), at + start))
+                seeds.setdefault(tuple(ones.tolist()), []).append((self.hashes(ids, at, ones), (at + start).astype(np.uint32)))
         self.seeds = []
         for ones, hashed in seeds.items():
             found, where = map(np.concatenate, zip(*hashed))
@@ -162,14 +164,14 @@ def _separate(stretches: list[tuple[int, ...]]) -> list[tuple[int, int, int]]:
     return [row[2:] for row in kept]
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Block]:
+def _blocks(benchmark: DataFrame, least_words: int) -> Iterator[Block]:
     """The distinct items in blocks of bounded size; each with all its item_ids."""
-    items = benchmark.where("text is not null").groupBy("text").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    items = benchmark.where("text is not null").groupBy("text").agg(F.sort_array(F.collect_set(F.struct("item_id"))).alias("named"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = math.ceil(chars / BLOCK_CHARS)
     for k in range(count):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == k)
-        yield Block(sorted(((r.item_ids or [None], r.text) for r in part.collect()), key=lambda r: r[1]))
+        yield Block(sorted((([n.item_id for n in r.named], r.text) for r in part.collect()), key=lambda r: r[1]), least_words)
 
 
 def _documents(block: Block, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[tuple]]]]:
@@ -183,16 +185,17 @@ def _documents(block: Block, batches: Iterator[pa.RecordBatch]) -> Iterator[tupl
         yield batch, found
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Each document and benchmark item that share passages: one row per row of ``docs``, item and separate passage.
 
     doc_id, item_id, first_word (its number in the document), words, equal_words.
-    Null and empty texts have none.
+    Null and empty texts have none.  Items of fewer than ``least_words`` words
+    are passed over; 1 finds every item.
     """
     spark, schema = docs.sparkSession, "doc_id long, item_id long, first_word long, words long, equal_words long"
     names = [f.split()[0] for f in schema.split(", ")]
     result = spark.createDataFrame([], schema)
-    for block in _blocks(benchmark):
+    for block in _blocks(benchmark, least_words):
         sent = spark.sparkContext.broadcast(block)
 
         def found(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -205,9 +208,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return result
 
 
-def clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage, all columns kept."""
-    for block in _blocks(benchmark):
+def clean(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the documents that ``overlaps`` would list, all columns kept."""
+    for block in _blocks(benchmark, least_words):
         sent = docs.sparkSession.sparkContext.broadcast(block)
 
         def kept(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:

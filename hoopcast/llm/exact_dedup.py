@@ -98,8 +98,8 @@ def copies(docs: DataFrame, work: str, digest: Callable[[Column], Column] = sha2
 
     def fetched(digests: DataFrame) -> DataFrame:
         """The rows under these digests with their full normalised text."""
-        rows = landed.join(digests, "digest", "left_semi").select(FILE, ROW, "digest")
-        return frames.at(frames.located(docs, "doc_id", text.alias("same")), rows)
+        rows = landed.join(digests, "digest", "left_semi")
+        return frames.at(frames.located(docs, "doc_id", text.alias("same")), rows).withColumn("digest", digest(F.col("same")))
 
     counted = fetched(groups.where("copies > 1").select("digest")).groupBy("digest", "same").count()
     unequal = frames.saved(counted.groupBy("digest").count().where("count > 1").select("digest"), f"{work}/unequal")

@@ -1,8 +1,9 @@
 """What the text operators share: work folders, row addresses, filtering by address.
 
-A row of a frame read from files is addressed by its file and its position in
-that file.  Addresses stay the same however often Spark reads the rows, and
-they tell apart rows that repeat a ``doc_id`` or have none.
+A row of a frame read from files is addressed by its file, as the 64-bit hash
+of the path, and its position in that file.  Addresses stay the same however
+often Spark reads the rows, and they tell apart rows that repeat a ``doc_id``
+or have none.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from hoopcast.operators.joins import bounded_broadcast
 
 FILE, ROW = "row_file_", "row_index_"
 """Names of the address columns in the operators' own tables."""
+ADDRESS_BYTES, BROADCAST_BYTES = 16, 32 << 20
+"""Size of an address, and of all that are sent to every task."""
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -48,22 +51,23 @@ def on_files(docs: DataFrame, folder: str) -> DataFrame:
 def located(docs: DataFrame, *columns) -> DataFrame:
     """The ``columns`` and the row address of a frame that ``on_files`` returned."""
     meta = docs.metadataColumn("_metadata")
-    return docs.select(*columns, meta["file_path"].alias(FILE), meta["row_index"].alias(ROW))
+    return docs.select(*columns, F.xxhash64(meta["file_path"]).alias(FILE), meta["row_index"].alias(ROW))
 
 
 def at(rows: DataFrame, addresses: DataFrame, how: str = "inner") -> DataFrame:
-    """``rows`` joined with ``addresses`` on the row address.
+    """``rows`` joined with the row addresses in ``addresses``, without its other columns.
 
-    The addresses are broadcast while they are few enough (the bound is
+    The addresses are broadcast up to ``BROADCAST_BYTES`` (their number is
     checked), so wide rows stay where they are; beyond it both sides shuffle.
     """
-    return rows.join(bounded_broadcast(addresses), [FILE, ROW], how)
+    few = bounded_broadcast(addresses.select(FILE, ROW), BROADCAST_BYTES // ADDRESS_BYTES)
+    return rows.join(few, [FILE, ROW], how)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` with all its columns, less the rows at the addresses in ``dropped``."""
     whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc_")
-    return at(located(docs, whole), dropped.select(FILE, ROW), "left_anti").select("doc_.*")
+    return at(located(docs, whole), dropped, "left_anti").select("doc_.*")
 
 
 def texts(batch: pa.RecordBatch, column: str = "text", rows: int = 256) -> Iterator[tuple[int, list[str]]]:

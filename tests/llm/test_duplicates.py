@@ -41,8 +41,8 @@ def test_deduplicate_keeps_one_whole_row_each(spark, work, odd):
 def test_the_stream_remembers_earlier_files(spark, work):
     rows = [[(1, "a"), (2, "b")], [(3, "a"), (0, "b")]]
     for k, part in enumerate(rows):
-        digests = spark.createDataFrame([(i, f"file{k}", i, t.encode()) for i, t in part],
-                                        f"doc_id long, {frames.FILE} string, {frames.ROW} long, digest binary")
+        digests = spark.createDataFrame([(i, k, i, t.encode()) for i, t in part],
+                                        f"doc_id long, {frames.FILE} long, {frames.ROW} long, digest binary")
         digests.coalesce(1).write.mode("append").parquet(f"{work}/digests")
         found = {bytes(r.digest): (r.keeper.doc_id, r.copies) for r in
                  exact_dedup.stream_digests(spark, f"{work}/digests", work, files_per_batch=1).collect()}

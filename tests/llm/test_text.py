@@ -96,6 +96,19 @@ def test_benchmark_passages(spark, odd):
     assert decontamination.overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_unnamed_ones(spark):
+    docs = documents(spark, [(1, "We saw The Quick, fox! today"), (2, "the quick red fox"), (3, "fox"), (4, None)])
+    rows = [(7, "the quick fox"), (None, "the quick fox"), (8, "fox"), (None, None)]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+
+    def found(*least_words: int) -> set[tuple]:
+        return {(r.doc_id, r.item_id, r.first_word, r.words) for r in decontamination.overlaps(docs, benchmark, *least_words).collect()}
+
+    named = {(1, 7, 2, 3), (1, None, 2, 3)}
+    assert found() == named
+    assert found(1) == named | {(1, 8, 4, 1), (2, 8, 3, 1), (3, 8, 0, 1)}
+
+
 def test_shards_are_even_and_stable(spark, odd):
     names = [f"s{k}" for k in range(20)]
     before, after = sharding.fill(names, 5003), sharding.fill(names[:-1], 5003)
@@ -174,7 +187,7 @@ def test_short_benchmark_items_with_substitutions():
         most = count // 5
         for changed in combinations(range(count), most):
             own = ids.copy()
-            own[np.array(changed) + 2] = 0
+            own[np.array(changed, int) + 2] = 0
             assert [tuple(r) for r in block.overlaps(own)] == [(1, 2, count, count - most)]
         own[2:2 + most + 1] = 0
         assert not block.overlaps(own)
