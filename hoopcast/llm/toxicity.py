@@ -221,7 +221,7 @@ def score(network: Network, texts: list[str]) -> tuple[np.ndarray]:
 
 
 def predict(docs: DataFrame, network: Network) -> DataFrame:
-    """doc_id and score of every document."""
+    """doc_id and score (0 to 1) of every document; null and empty texts are scored as a window of padding."""
     return learning.scored(docs, network, score, "score double")
 
 
