@@ -6,7 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pyarrow as pa
+
 from hoopcast.operators import listing as L
+from hoopcast.sources import html as H
 from hoopcast.sources.html import extract_rows, parse_listing
 
 
@@ -109,6 +112,17 @@ def test_extract_rows_keeps_requested_columns(spark):
     assert extract_rows(pages.where(F.col("page_id") == 8)).count() == 0
 
 
+def test_rows_of_many_pages_are_handed_on_in_small_batches(monkeypatch):
+    """Four pages of three rows and an empty page arrive as one batch; no batch of rows holds more than its bound."""
+    monkeypatch.setattr(H, "TEXT_PER_BATCH", 20)
+    rows = "".join(f'<div class="clear" data-esd="{n}"><div>nine text</div></div>' for n in range(3))
+    pages = pa.RecordBatch.from_pydict({"page_id": [1, 2, 3, 4, 5], "html": [wrap(rows), wrap(rows), None, wrap(rows), wrap(rows)]})
+    found = list(H._row_batches(iter([pages]), ["page_id"]))
+    assert [b.num_rows for b in found] == [2] * 6
+    assert [tuple(r.values()) for b in found for r in b.to_pylist()] == \
+        [(page, n, str(n), ["nine text"]) for page in (1, 2, 4, 5) for n in range(3)]
+
+
 def test_plain_and_stdlib_paths_agree_on_landed_pages():
     import os
 
