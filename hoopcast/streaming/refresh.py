@@ -6,8 +6,10 @@ ids that holds pages, written in order.  Every micro-batch takes one notice,
 reads the pages of its range (the filter reaches the Parquet scan) and runs
 the same load as the nightly cycle through ``foreachBatch``: pages selected
 by the URLs in force on their own date, results ingested, forecasts refreshed
-when scores arrived, schedules ingested, rejects quarantined.  A range spans a
-fixed number of ids, which bounds a batch however many pages have landed.
+when scores arrived, schedules ingested, rejects quarantined.  A load takes
+about a hundred short Spark jobs whatever it loads, so a large backlog is cut
+into a few wide ranges rather than many narrow ones: each is parsed and joined
+on the whole cluster, and the time grows with the pages, not with the loads.
 
 A batch's ``as_of`` is its highest ``fetched_at``, and the first copy of a
 game in landing order (page_id, row_no) wins, so the stored games and scores
@@ -29,7 +31,10 @@ from hoopcast.schemas import KEY
 from hoopcast.sources.tables import TableStore, table_exists
 
 PAGES_PER_BATCH = 5_000
-"""Page ids that one batch spans, and so the most pages it loads."""
+"""Page ids that one batch spans at least, unless the caller sets how many."""
+
+BATCHES = 4
+"""The most batches that a backlog is cut into, unless the caller sets how many ids one spans."""
 
 NOTICE = "first_id long, last_id long"
 
@@ -52,17 +57,22 @@ def load_batch(store: TableStore, batch_pages: DataFrame, season_dates: DataFram
     return load.report.written
 
 
-def announce(pages: DataFrame, notices: str, pages_per_batch: int = PAGES_PER_BATCH) -> int:
+def announce(pages: DataFrame, notices: str, pages_per_batch: int | None = None) -> int:
     """Write a notice for each range of ids with pages that no earlier notice covers; return how many.
 
     Ids grow with landing order, so pages that landed since the last call lie
-    after its last id.
+    after its last id.  A range spans ``pages_per_batch`` ids; by default as
+    many as cut these pages into at most ``BATCHES`` ranges.
     """
     spark = pages.sparkSession
     if table_exists(spark, notices):
         last = spark.read.schema(NOTICE).parquet(notices).agg(F.max("last_id")).first()[0]
         pages = pages.where(F.col("page_id") > last)
-    ranges = (pages.groupBy(F.floor(F.col("page_id") / pages_per_batch).alias("range"))
+    first, last = pages.agg(F.min("page_id"), F.max("page_id")).first()
+    if first is None:
+        return 0
+    span = pages_per_batch or max(PAGES_PER_BATCH, -(-(last - first + 1) // BATCHES))
+    ranges = (pages.groupBy(F.floor((F.col("page_id") - first) / span).alias("range"))
               .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")).orderBy("range").collect())
     for r in ranges:  # one file after another: the stream takes files in the order they were written
         spark.createDataFrame([(r["first_id"], r["last_id"])], NOTICE).coalesce(1).write.mode("append").parquet(notices)
@@ -70,7 +80,7 @@ def announce(pages: DataFrame, notices: str, pages_per_batch: int = PAGES_PER_BA
 
 
 def run(pages: DataFrame, store: TableStore, season_dates: DataFrame, game_source: DataFrame,
-        progress: str, pages_per_batch: int = PAGES_PER_BATCH) -> None:
+        progress: str, pages_per_batch: int | None = None) -> None:
     """Load every page of ``pages`` that was not loaded before, then return.
 
     ``progress`` is a shared folder that holds the notices and the query's

@@ -84,3 +84,16 @@ def test_changes_leave_out_keys_that_were_scored_before(spark, monkeypatch):
     assert store.appended("scores").where("game_id = 900").count() == 1
     found = ST.changes(store)
     assert found.count() == 6 and found.where("not new_game").count() == 0
+
+
+def test_a_large_backlog_is_cut_into_few_batches(spark):
+    """Forty pages far apart: the loads' fixed cost is paid a few times, every page is in one range, in order."""
+    root = scratch()
+    pages = spark.range(40).select((F.col("id") * ST.PAGES_PER_BATCH + 7).alias("page_id"))
+    assert ST.announce(pages.where("page_id < 100000"), f"{root}/notices") == ST.BATCHES
+    assert ST.announce(pages, f"{root}/notices") == ST.BATCHES
+    assert ST.announce(pages, f"{root}/notices") == 0
+    ranges = sorted(tuple(r) for r in spark.read.parquet(f"{root}/notices").collect())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    ids = [r.page_id for r in pages.collect()]
+    assert [sum(a <= i <= b for a, b in ranges) for i in ids] == [1] * 40
