name_cells: read neighbouring text-only elements of a page together

Symptom: name_cells spends nearly all its CPU in the Python page parser, 1,726 of 1,965 seconds per GB of stored pages.
Evidence: The parser took one loop step for every tag and every text, about three for each of a game row's 29 cells and for each menu link.
Fix: A run of elements that hold nothing but text is now matched at once, up to 100 of them; in a row its divs become cells, elsewhere it is skipped. Markup of any other shape is read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1699 -> 944 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 137 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8625 -> 4003 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 270 -> 119 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1494 -> 934 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 121 -> 71 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -143,14 +143,21 @@ class ListingParser(HTMLParser):
             cell.append(data)
 
 
-# The plain markup, one token per match: a run of text, an end tag, a start
-# tag whose attributes are bare or double-quoted, or a doctype.
+# The plain markup, one token per match: the text up to the next tag, then an
+# end tag, a start tag whose attributes are bare or double-quoted, a doctype,
+# or the end of the page.
+_ATTRS = r"(?:\s+[A-Za-z_][-A-Za-z0-9_:.]*(?:=\"[^\"<>]*\")?)*"
 _PLAIN_TOKEN = re.compile(
-    r"([^<]+)"
-    r"|</([A-Za-z][A-Za-z0-9]*)\s*>"
-    r"|<([A-Za-z][A-Za-z0-9]*)"
-    r"((?:\s+[A-Za-z_][-A-Za-z0-9_:.]*(?:=\"[^\"<>]*\")?)*)\s*(/?)>"
-    r"|<!DOCTYPE[^<>]*>")
+    r"([^<]*)"
+    r"(?:</([A-Za-z][A-Za-z0-9]*)\s*>"
+    rf"|<([A-Za-z][A-Za-z0-9]*)({_ATTRS})\s*(/?)>"
+    r"|<!DOCTYPE[^<>]*>"
+    r"|\Z)")
+# Neighbouring elements that hold nothing but text, such as the cells of a game
+# or the links of a menu, and the text of those that are cells.  A match takes
+# a kilobyte for each element, hence the upper bound.
+_TEXT_ELEMENTS = re.compile(rf"(?:[^<]*<([a-z][a-z0-9]*){_ATTRS}\s*>[^<]*</\1\s*>){{1,100}}")
+_CELL_TEXT = re.compile(r">([^<]*)</div\s*>")
 _PLAIN_ATTR = re.compile(r"([A-Za-z_][-A-Za-z0-9_:.]*)(=\"[^\"]*\")?")
 _RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in ("script", "style")}
 
@@ -170,29 +177,42 @@ def _attr_value(raw: str):
 def _rows_plain(text: str) -> list:
     """The same rows as :class:`ListingParser`, for pages in the plain markup.
 
+    A cell is its text, or a list of texts if it holds other elements.
+
     The tree rules are inlined in one loop over the token matches; a page
-    that the grammar does not cover raises :class:`_NotPlain`.
+    that the grammar does not cover raises :class:`_NotPlain`.  Elements that
+    hold only text are most of a page, and are taken together wherever they
+    can be neither rows nor part of an open cell: inside a row each ``div``
+    among them is a cell, anywhere else they mean nothing.
     """
     rows = []
-    stack = []            # (tag, classes, row or None, cell or None)
+    stack = []            # (tag, is a listing, row or None, cell or None)
+    in_listing = False    # whether the innermost open element is a listing
     open_rows = []
     open_cells = []
     hidden = 0
     pos = 0
     n = len(text)
     while pos < n:
+        if not (in_listing or open_cells or hidden):
+            m = _TEXT_ELEMENTS.match(text, pos)
+            if m is not None:
+                if open_rows:
+                    texts = [unescape(cell) if "&" in cell else cell
+                             for cell in _CELL_TEXT.findall(text, pos, m.end())]
+                    for open_row in open_rows:
+                        open_row[1].extend(texts)
+                pos = m.end()
         m = _PLAIN_TOKEN.match(text, pos)
         if m is None:
             raise _NotPlain
         pos = m.end()
         chunk, end_tag, tag, attrs, slash = m.groups()
-        if chunk is not None:
-            if open_cells and not hidden:
-                if "&" in chunk:
-                    chunk = unescape(chunk)
-                for cell in open_cells:
-                    cell.append(chunk)
-            continue
+        if chunk and open_cells and not hidden:
+            if "&" in chunk:
+                chunk = unescape(chunk)
+            for cell in open_cells:
+                cell.append(chunk)
         if end_tag is not None:
             end_tag = end_tag.lower()
             for i in range(len(stack) - 1, -1, -1):
@@ -205,6 +225,7 @@ def _rows_plain(text: str) -> list:
                         if e_tag in HIDDEN_TEXT_ELEMENTS:
                             hidden -= 1
                     del stack[i:]
+                    in_listing = bool(stack) and stack[-1][1]
                     break
             continue
         if tag is None:
@@ -221,7 +242,7 @@ def _rows_plain(text: str) -> list:
                     value = _attr_value(raw)
                     esd = "" if value is None else value
         row = None
-        if ROW_CLASS in classes and stack and LISTING_CLASS in stack[-1][1]:
+        if in_listing and ROW_CLASS in classes:
             row = [esd, []]
             rows.append(row)
         cell = None
@@ -238,7 +259,8 @@ def _rows_plain(text: str) -> list:
             # the raw body is never cell text; the element closes at once
             pos = close.end()
             continue
-        stack.append((tag, classes, row, cell))
+        in_listing = LISTING_CLASS in classes
+        stack.append((tag, in_listing, row, cell))
         if row is not None:
             open_rows.append(row)
         if cell is not None:
@@ -260,7 +282,8 @@ def parse_listing(html: str | None) -> list[tuple[str | None, list[str]]]:
         parser.feed(text)
         parser.close()
         found = parser.rows
-    return [(esd, ["".join(parts) for parts in cells]) for esd, cells in found]
+    return [(esd, [cell if isinstance(cell, str) else "".join(cell) for cell in cells])
+            for esd, cells in found]
 
 
 def parse_listing_stdlib(html: str | None) -> list[tuple[str | None, list[str]]]:

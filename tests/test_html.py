@@ -135,6 +135,30 @@ def test_plain_and_stdlib_paths_agree_on_landed_pages():
             assert parse_listing(html) == parse_listing_stdlib(html)
 
 
+def test_neighbouring_text_elements_keep_the_tree_rules():
+    """Elements that hold only text are read together; each page is plain markup, so both readers must agree on it."""
+    cells = "".join(f"<div>{n}</div>" for n in range(250))
+    pages = {
+        f'<div class="clear">{cells}</div>': [(None, [str(n) for n in range(250)])],
+        '<div class="clear" data-esd="1">x > y<div>a > b</div> <span>no</span><DIV>&amp;</DIV><div></div></div>':
+            [("1", ["a > b", "&", ""])],
+        '<div class="clear" data-esd="2">text</div><p class="clear"></p><div>no row</div>': [("2", []), (None, [])],
+        '<div class="clear"><div> <b>a</b>&lt;<div>b</div> </div><div>c</div></div>': [(None, [" a<b ", "b", "c"])],
+        '<div class="clear"><template><div>t</div></template><div>u</div></div>': [(None, ["", "u"])],
+        '<div class="clear content"><div>a</div><div class="clear"><div>b</div></div></div>':
+            [(None, ["a", "b", "b"]), (None, ["b"])],
+    }
+    for body, rows in pages.items():
+        html = f'<p>head</p><a href="/">menu</a>{wrap(body)}<script>end</script>'
+        H._rows_plain(html)  # raises if the page is not plain
+        assert parse_listing(html) == H.parse_listing_stdlib(html) == rows
+
+
+def test_text_elements_are_taken_together():
+    html = "<div>1</div> <div class=\"score\">2</div><span>3</span></div>"
+    assert H._TEXT_ELEMENTS.match(html).group() == html.removesuffix("</div>")
+
+
 def test_markup_outside_the_plain_grammar_is_still_read():
     # a comment, single quotes and a bare '<' send the page to the stdlib path
     html = ("<div class='content'><!-- x --><div class='clear' data-esd=1>"
