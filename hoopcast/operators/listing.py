reject_rows: stop cleaning a row's cells again for every test

Symptom: reject_rows spends 946 JVM CPU seconds per GB of stored pages, about four times what name_cells needs on the same pages.
Evidence: Spark moves the filter on rejected rows below the step that cleans the cells, and the optimized plan repeats that cleaning, over all 29 cells, for each row count and twice for each of ten scores.
Fix: Cells are counted before they are cleaned, all scores are tested in one pass over the row, and rejects are picked by their reason, so a row's cells are cleaned at most three times by the filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2046 -> 851 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 167 -> 63 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10519 -> 3972 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 327 -> 119 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2083 -> 862 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 171 -> 63 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -43,8 +43,9 @@ def clean_rows(pages: DataFrame, keep=("page_id",)) -> DataFrame:
     Adds ``cell_count``.  ``keep`` names page columns to carry along.
     """
     rows = extract_rows(pages, keep=keep)
-    return (rows.withColumn("cells", C.strip_mojibake(F.col("cells")))
-            .withColumn("cell_count", F.size("cells")))
+    # Counted before the rule, so that filters on the count do not apply it.
+    return (rows.withColumn("cell_count", F.size("cells"))
+            .withColumn("cells", C.strip_mojibake(F.col("cells"))))
 
 
 def name_cells(rows: DataFrame, keep=()) -> DataFrame:
@@ -70,6 +71,17 @@ def _passes_status(kind: Column) -> Column:
     return F.when(kind == RESULTS, results_ok).otherwise(schedule_ok)
 
 
+def _has_bad_score() -> Column:
+    """Whether any score cell of a game row is not an integer.
+
+    Spark repeats the cleaning of the cells wherever a filter names them, so
+    all ten scores are tested in one pass over the array.
+    """
+    positions = [CELL_POSITIONS[n] for n in SCORE_CELLS]
+    bad = F.filter("cells", lambda text, at: at.isin(positions) & C.cast_score(text).isNull())
+    return F.size(bad) > 0
+
+
 def classify_rows(rows: DataFrame, layout: bool = False) -> DataFrame:
     """Candidate rows with ``outcome`` ('valid', 'skipped', 'rejected') and ``reason``.
 
@@ -90,15 +102,12 @@ def classify_rows(rows: DataFrame, layout: bool = False) -> DataFrame:
         C.trim_unicode(cell("away")).alias("away"),
         *[C.cast_score(cell(n)).alias(n) for n in SCORE_CELLS],
     )
-    bad_score = F.lit(False)
-    for n in SCORE_CELLS:
-        bad_score = bad_score | F.col(n).isNull()
     reason = (F.when(~candidate, F.lit(None))
               .when(F.col("cell_count") != GAME_CELLS, F.lit("cell_count"))
               .when(~_passes_status(kind), F.lit(None))
               .when(F.col("esd").isNull(), F.lit("missing_esd"))
               .when(F.col("game_date").isNull(), F.lit("bad_esd"))
-              .when((kind == RESULTS) & bad_score, F.lit("bad_score")))
+              .when((kind == RESULTS) & _has_bad_score(), F.lit("bad_score")))
     skipped = (F.col("cell_count") == GAME_CELLS) & ~_passes_status(kind)
     outcome = (F.when(~candidate, F.lit("layout"))
                .when(F.col("reason").isNotNull(), F.lit("rejected"))
@@ -130,7 +139,7 @@ def valid_schedule(classified: DataFrame) -> DataFrame:
 
 def rejects(classified: DataFrame) -> DataFrame:
     """Rows that cannot be loaded: page_id, row_no, kind, reason."""
-    return (classified.where(F.col("outcome") == "rejected")
+    return (classified.where(F.col("reason").isNotNull())
             .select("page_id", "row_no", "kind", "reason"))
 
 

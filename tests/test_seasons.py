@@ -72,6 +72,33 @@ def test_reasons_for_rejects(spark):
     assert sorted((r.page_id, r.row_no, r.reason) for r in found.collect()) == [(4, 2, "missing_esd"), (4, 3, "bad_score")]
 
 
+def test_rejects_of_odd_rows(spark):
+    """The first reason counts, and only the ten score cells of a results row must be integers."""
+    def listed(page, kind, row_no, esd="20240111190000", cells=29, **texts):
+        found = [""] * cells
+        for name, text in {**dict.fromkeys(L.SCORE_CELLS, " +7\u00a0" if kind == "results" else ""), **texts}.items():
+            if L.CELL_POSITIONS[name] < cells:
+                found[L.CELL_POSITIONS[name]] = text
+        return page, kind, row_no, esd, found, cells
+
+    rows = spark.createDataFrame([
+        listed(1, "results", 1), listed(2, "results", 0, cells=1), listed(3, "results", 1, cells=0), listed(4, "schedule", 0, cells=0),
+        listed(5, "schedule", 1, cells=30), listed(6, "results", 1, home="12a"), listed(7, "results", 1, aq4="12a"),
+        listed(8, "results", 1, hq2=None), listed(9, "results", 1, hscore=None), listed(10, "results", 1, ascore="2147483648"),
+        listed(11, "results", 1, hscore="None", aq1="x"), listed(12, "schedule", 1, aq1="x"), listed(13, "results", 1, esd=None, aq1="x"),
+        listed(14, "schedule", 1, esd="20240231190000"), listed(15, "schedule", 1, esd=None, status="Postp."), listed(16, "results", 1, hq1="1 2")],
+        "page_id long, kind string, row_no int, esd string, cells array<string>, cell_count int")
+    assert {r.page_id: r.reason for r in L.rejects(L.classify_rows(rows)).collect()} == {
+        3: "cell_count", 5: "cell_count", 7: "bad_score", 8: "bad_score", 10: "bad_score", 13: "missing_esd", 14: "bad_esd", 16: "bad_score"}
+
+
+def test_rejects_clean_the_cells_a_few_times_only(spark):
+    """The plan names the cleaned cells for the status, the scores and the result, not once for every score."""
+    _, source = G.season_tables(spark)
+    found = L.rejects(L.classified_rows(pages_with_kind(season(spark), source, extra=("html",))))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("transform(") <= 6
+
+
 def test_rows_get_every_id_of_their_game(spark):
     games = spark.createDataFrame([(1, TIP, "A", "B"), (2, TIP, "A", "B"), (3, TIP, "AB", "")],
                                   "game_id long, game_date timestamp, home string, away string")
