source_coverage: read each score with one regular expression

Symptom: source_coverage spends 413 JVM CPU seconds per GB of stored pages, most of it in the stage that parses pages and judges their rows.
Evidence: The plan trims every score cell with one regular expression and tests it with another, then trims it again to convert it, for ten scores a row.
Fix: One expression now finds the integer between any white space, and its result is converted; the same texts count as integers as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1890 -> 937 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 144 -> 56 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 9456 -> 4259 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 6.15 GB, longest task 261 -> 122 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 1652 -> 922 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 125 -> 58 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -15,6 +15,9 @@ MOJIBAKE_PAIR = "Ã\u009f"
 # Java regex for runs of Unicode White_Space at either end of a string.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+# An integer between any Unicode White_Space.
+_INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*$"
+
 # The 14-digit tip-off stamp of a listing row: yyyyMMddHHmmss, in UTC.
 ESD_FORMAT = "yyyyMMddHHmmss"
 
@@ -56,8 +59,7 @@ def parse_game_time(esd: Column) -> Column:
 
 def cast_score(text: Column) -> Column:
     """A trimmed base-10 integer with optional sign that fits INT, else null."""
-    trimmed = trim_unicode(text)
-    return F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("int"))
+    return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
 
 
 def stamp_scrape_date(ts: Column) -> Column:

@@ -54,6 +54,15 @@ def test_cast_score(spark, raw, want):
     assert one(spark, C.cast_score, raw) == want
 
 
+def test_cast_score_reads_its_text_once(spark):
+    """The text may be a costly expression, so the plan names it once; odd white space and digits count as before."""
+    texts = {"\u3000-7\u0085\n": -7, "7\u200b": None, "\u0663": None, "1\n2": None, "+": None, " \t": None, "-2147483649": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.select("t", C.cast_score(F.upper("t")).alias("n"))
+    assert {r.t: r.n for r in found.collect()} == texts
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("upper(") == 1
+
+
 @pytest.mark.parametrize("status,dropped", [
     ("Postp.", True), ("Postponed", True), ("Postp", False), ("postp.", False),
     (None, False), ("FT", False),
